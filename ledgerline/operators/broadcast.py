@@ -1,0 +1,28 @@
+"""Broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped whole to every executor.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast join only after checking the table's size.
+
+    Counting stops after ``max_rows + 1`` rows, so the check costs at most a
+    scan of that many rows. A larger table is returned unhinted and joins by
+    shuffle (or by AQE's own run-time choice).
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
+
+
+def collect_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list:
+    """Rows of a small table, refusing one that is larger than ``max_rows``."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"table has more than {max_rows} rows; it cannot be inlined")
+    return rows
