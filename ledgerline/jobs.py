@@ -16,9 +16,19 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import align as align_ops
 from ledgerline.operators import enrich, staging
-from ledgerline.plans import analysis, dimensions, fact, monitoring, publish, quality, reports
+from ledgerline.plans import (
+    analysis,
+    dimensions,
+    fact,
+    incremental,
+    ingest,
+    monitoring,
+    publish,
+    quality,
+    reports,
+)
 from ledgerline.schemas import CALLS
-from ledgerline.sources.parquet import load_table, load_tables
+from ledgerline.sources.parquet import load_table, load_tables, table_path
 from ledgerline.sources.warehouse import Warehouse
 
 DIM_USERS = "gold.dim_users"
@@ -152,13 +162,11 @@ def upsert_dim_users(
     """Replay the customer export as two loads: the dimension is built from
     versions exported before ``cutoff``, then the later versions are merged
     into it. The stored dimension equals a full rebuild."""
-    from ledgerline.plans.incremental import upsert_dimension_table
-
     wh = warehouse or Warehouse.scratch(spark)
     users = load_table(spark, tables_dir, "users")
     mark = F.lit(cutoff)
     _write_dimension(spark, dimensions.dim_users(users.filter(F.col("updated_at") < mark)), wh, DIM_USERS)
-    return upsert_dimension_table(spark, wh, DIM_USERS, users.filter(F.col("updated_at") >= mark))
+    return incremental.upsert_dimension_table(spark, wh, DIM_USERS, users.filter(F.col("updated_at") >= mark))
 
 
 # --- reports -------------------------------------------------------------------
@@ -385,3 +393,62 @@ def reload_fact_months(
         publish.write_month_partitioned(_fact(spark, tables_dir), path)
     return publish.reload_fact_months(spark, _tables(spark, tables_dir), wh, start, end)
 
+
+
+# --- landing and incremental loads ----------------------------------------------------
+
+
+def ingest_raw_parquet(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Land the calls file in ``raw.calls`` and return its 10,000-row batch audit."""
+    wh = warehouse or Warehouse.scratch(spark)
+    return ingest.ingest_parquet(spark, table_path(tables_dir, "calls"), "calls", wh)
+
+
+def ingest_raw_repeatable(
+    spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None, load_id: str = "internet"
+) -> DataFrame:
+    """Load the data-session file into ``raw.internet`` under a load id; a
+    rerun with the same id replaces that load instead of adding to it."""
+    wh = warehouse or Warehouse.scratch(spark)
+    return ingest.load_repeatable(spark, load_table(spark, tables_dir, "internet"), wh, "internet", load_id)
+
+
+WATERMARK_CUTOFFS = (
+    dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc),
+    dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc),
+)
+
+
+def ingest_since_watermark(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the message feed in runs by arrival time: two fixed cutoffs, then
+    one at the latest arrival, each run taking only rows past the stored mark."""
+    wh = warehouse or Warehouse.scratch(spark)
+    source = load_table(spark, tables_dir, "messages")
+    latest = source.agg(F.max("loaded_at")).collect()[0][0]
+    out = source.limit(0)
+    cutoffs = [c for c in WATERMARK_CUTOFFS]
+    if latest is not None:
+        cutoffs.append(latest if latest.tzinfo else latest.replace(tzinfo=dt.timezone.utc))
+    for cutoff in sorted(cutoffs):
+        out = incremental.ingest_since_watermark(spark, wh, source, "raw.messages", cutoff)
+    return out
+
+
+MERGE_CUTOFF = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+
+
+def merge_staged_usage(
+    spark: SparkSession,
+    tables_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: dt.datetime = MERGE_CUTOFF,
+) -> DataFrame:
+    """Stage the calls that arrived before ``cutoff``, then merge the later
+    arrivals into the staged table as one increment."""
+    wh = warehouse or Warehouse.scratch(spark)
+    calls = load_table(spark, tables_dir, "calls")
+    mark = F.lit(cutoff)
+    incremental.merge_staged_calls(spark, wh, calls.filter(F.col("loaded_at") < mark), f"calls<{cutoff.isoformat()}")
+    return incremental.merge_staged_calls(
+        spark, wh, calls.filter(F.col("loaded_at") >= mark), f"calls>={cutoff.isoformat()}"
+    )

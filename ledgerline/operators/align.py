@@ -23,11 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import as_decimal, coalesce_keys, month_start, strict_cast
+from ledgerline.operators.staging import STAGED_FEEDS_SQL_CTE
 from ledgerline.schemas import ALIGNED_COLUMNS, CALLS, INTERNET, KEYS, MESSAGES, Feed
 
-_PARTS = ["_calls", "_minutes", "_messages", "_sessions", "_mb"]
-
-
 def _feed_rows(df: DataFrame, feed: Feed) -> DataFrame:
     """One feed projected onto the shared union layout."""
     one = F.lit(1)
@@ -134,3 +132,32 @@ def align_staged_feeds(
     return join_internet(join_calls_messages(stg_calls, stg_messages), stg_internet).select(
         *KEYS, "total_calls", "total_call_minutes", "total_messages", "total_mb_used"
     )
+
+
+# The warehouse model's alignment as literal full outer joins (DuckDB), over
+# the staged feeds of ``STAGED_FEEDS_SQL_CTE``.
+ALIGNED_SQL_CTE = """
+aligned AS (
+  SELECT COALESCE(c.user_id, m.user_id, i.user_id) AS user_id,
+         COALESCE(c.month_year, m.month_year, i.month_year) AS month_year,
+         c.total_calls, c.total_call_minutes, m.total_messages, i.total_mb_used,
+         c.total_calls IS NOT NULL AS has_calls,
+         m.total_messages IS NOT NULL AS has_messages,
+         i.present IS NOT NULL AS has_internet
+  FROM stg_calls c
+  FULL OUTER JOIN stg_messages m
+    ON c.user_id = m.user_id AND c.month_year = m.month_year
+  FULL OUTER JOIN (SELECT *, true AS present FROM stg_internet) i
+    ON COALESCE(c.user_id, m.user_id) = i.user_id
+   AND COALESCE(c.month_year, m.month_year) = i.month_year
+)"""
+
+ALIGN_USAGE_FEEDS_SQL = f"""
+WITH {STAGED_FEEDS_SQL_CTE}, {ALIGNED_SQL_CTE}
+SELECT user_id, month_year, total_calls, total_call_minutes, total_messages, total_mb_used
+FROM aligned"""
+
+FEED_COMBINATION_COUNTS_SQL = f"""
+WITH {STAGED_FEEDS_SQL_CTE}, {ALIGNED_SQL_CTE}
+SELECT has_calls, has_messages, has_internet, count(*) AS user_months
+FROM aligned GROUP BY 1, 2, 3"""

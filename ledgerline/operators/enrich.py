@@ -69,3 +69,16 @@ def customer_plan_status(users: DataFrame, plans: DataFrame) -> DataFrame:
     return flagged.groupBy("user_id").agg(
         F.max(F.col("plan_name").isNotNull()).alias("has_known_plan")
     )
+
+
+# The monthly model in DuckDB, over ``aligned`` (see ALIGNED_SQL_CTE).
+USAGE_SQL_CTE = """
+usage AS (
+  SELECT a.user_id, a.month_year, a.total_calls, a.total_call_minutes,
+         a.total_messages, a.total_mb_used,
+         p.plan_name, p.monthly_fee, p.minutes_included, p.messages_included,
+         p.mb_included, p.price_per_minute, p.price_per_message, p.price_per_mb
+  FROM aligned a
+  LEFT JOIN users u ON a.user_id = u.user_id
+  JOIN plans p ON u.plan = p.plan_name
+)"""

@@ -69,3 +69,34 @@ def dedupe_usage_records(feed_rows: DataFrame, feed: Feed) -> DataFrame:
     """Current version of each usage record of a feed: exact repeats collapse
     and a later re-send replaces the earlier one. Odd values stay as they are."""
     return latest_versions(feed_rows, [feed.record_id], "loaded_at")
+
+
+# DuckDB statements of the same roll-ups over tables named calls, messages
+# and internet, used by the tests as an independent statement of the result.
+STAGED_FEEDS_SQL_CTE = """
+stg_calls AS (
+  SELECT user_id, CAST(date_trunc('month', call_date) AS DATE) AS month_year,
+         CAST(count(*) AS INTEGER) AS total_calls,
+         CAST(sum(CAST(duration AS DECIMAL(12,2))) AS DECIMAL(12,2)) AS total_call_minutes
+  FROM calls GROUP BY 1, 2
+),
+stg_messages AS (
+  SELECT user_id, CAST(date_trunc('month', message_date) AS DATE) AS month_year,
+         CAST(count(*) AS INTEGER) AS total_messages
+  FROM messages GROUP BY 1, 2
+),
+stg_internet AS (
+  SELECT user_id, CAST(date_trunc('month', session_date) AS DATE) AS month_year,
+         CAST(sum(CAST(mb_used AS DECIMAL(14,2))) AS DECIMAL(14,2)) AS total_mb_used
+  FROM internet GROUP BY 1, 2
+)"""
+
+STAGE_CALLS_SQL = f"WITH {STAGED_FEEDS_SQL_CTE} SELECT * FROM stg_calls"
+STAGE_MESSAGES_SQL = f"WITH {STAGED_FEEDS_SQL_CTE} SELECT * FROM stg_messages"
+STAGE_INTERNET_SQL = f"WITH {STAGED_FEEDS_SQL_CTE} SELECT * FROM stg_internet"
+
+LATEST_CALL_VERSIONS_SQL = """
+SELECT DISTINCT c.* FROM calls c
+JOIN (SELECT call_id, max(loaded_at) AS loaded_at FROM calls GROUP BY call_id) v
+  ON c.call_id = v.call_id AND c.loaded_at = v.loaded_at
+"""

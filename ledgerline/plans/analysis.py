@@ -150,3 +150,50 @@ def cheapest_plan_by_user_month(aligned: DataFrame, plans: DataFrame) -> DataFra
         best["plan_name"].alias("cheapest_plan"),
         best["cost"].alias("cheapest_revenue"),
     )
+
+
+def _aligned_sql(select: str, extra_ctes: str = "") -> str:
+    from ledgerline.plans.fact import _with_fact
+
+    return _with_fact(select, extra_ctes)
+
+
+# DuckDB statements of the analyses with exact results.
+TOP_CALLERS_BY_MONTH_SQL = _aligned_sql(
+    """SELECT month_year, CAST(rank AS INTEGER) AS rank, user_id, total_calls, total_call_minutes
+FROM (SELECT *, row_number() OVER (PARTITION BY month_year
+                                   ORDER BY total_call_minutes DESC NULLS LAST, user_id) AS rank
+      FROM stg_calls WHERE user_id IS NOT NULL AND month_year IS NOT NULL) r
+WHERE rank <= 10"""
+)
+
+_REPRICE_SQL_CTE = """
+repriced AS (
+  SELECT a.user_id, a.month_year, p.plan_name,
+         GREATEST(COALESCE(a.total_call_minutes, 0) - p.minutes_included, 0) AS ex_min,
+         GREATEST(CAST(COALESCE(a.total_messages, 0) AS BIGINT) - p.messages_included, 0) AS ex_msg,
+         GREATEST(COALESCE(a.total_mb_used, 0) - p.mb_included, 0) AS ex_mb,
+         p.monthly_fee, p.price_per_minute, p.price_per_message, p.price_per_mb
+  FROM aligned a, (SELECT DISTINCT * FROM plans) p
+  WHERE a.user_id IS NOT NULL AND a.month_year IS NOT NULL
+),
+repriced_total AS (
+  SELECT user_id, month_year, plan_name,
+         CAST(ex_min AS DECIMAL(12,2)) AS excess_minutes,
+         CAST(ex_msg AS INTEGER) AS excess_messages,
+         CAST(ex_mb AS DECIMAL(14,2)) AS excess_mb,
+         CAST(monthly_fee + ROUND(ex_min * price_per_minute, 2) + ROUND(ex_msg * price_per_message, 2)
+              + ROUND(ex_mb * price_per_mb, 2) AS DECIMAL(12,2)) AS total_revenue
+  FROM repriced
+)"""
+
+REPRICE_USAGE_ALL_PLANS_SQL = _aligned_sql("SELECT * FROM repriced_total", _REPRICE_SQL_CTE)
+
+CHEAPEST_PLAN_BY_USER_MONTH_SQL = _aligned_sql(
+    """SELECT user_id, month_year, plan_name AS cheapest_plan, total_revenue AS cheapest_revenue
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, month_year
+                                   ORDER BY total_revenue, plan_name) AS r
+      FROM repriced_total) x
+WHERE r = 1""",
+    _REPRICE_SQL_CTE,
+)

@@ -146,3 +146,42 @@ def upsert_dim_users(current: DataFrame, batch: DataFrame) -> DataFrame:
     touched = current.join(batch_keys, "user_id", "left_semi").select(*USERS_COLUMNS)
     merged = latest_versions(touched.unionByName(batch_rows), ["user_id"], "updated_at")
     return untouched.select(*USERS_COLUMNS).unionByName(merged)
+
+
+# DuckDB statements of the dimensions and customer history.
+DIM_USERS_SQL = """
+SELECT DISTINCT u.* FROM users u
+JOIN (SELECT user_id, max(updated_at) AS updated_at FROM users GROUP BY user_id) v
+  ON u.user_id = v.user_id AND u.updated_at = v.updated_at"""
+
+DIM_PLANS_SQL = "SELECT DISTINCT * FROM plans"
+
+
+def _dim_date_sql() -> str:
+    from ledgerline.plans.fact import _with_fact
+
+    return _with_fact(
+        """SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key,
+       CAST(d AS DATE) AS calendar_date, CAST(year(d) AS INTEGER) AS year,
+       CAST(month(d) AS INTEGER) AS month
+FROM (SELECT min(month_year) AS lo, max(month_year) AS hi FROM fact) b,
+     generate_series(CAST(b.lo AS TIMESTAMP), CAST(last_day(b.hi) AS TIMESTAMP), INTERVAL 1 DAY) g(d)
+WHERE b.lo IS NOT NULL"""
+    )
+
+
+DIM_DATE_SQL = _dim_date_sql()
+
+USER_PLAN_HISTORY_SQL = """
+SELECT *, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at) IS NULL AS is_current
+FROM (SELECT DISTINCT * FROM users) v"""
+
+PLAN_CHANGES_SQL = """
+SELECT user_id, old_plan, plan AS new_plan, updated_at AS changed_at
+FROM (SELECT user_id, plan, updated_at,
+             lag(plan) OVER (PARTITION BY user_id ORDER BY updated_at) AS old_plan,
+             lag(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at) AS prev_at
+      FROM (SELECT DISTINCT * FROM users) v) w
+WHERE prev_at IS NOT NULL AND old_plan IS DISTINCT FROM plan"""

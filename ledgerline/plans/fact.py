@@ -161,3 +161,92 @@ def build_fact(
 ) -> DataFrame:
     """The filled 17-column monthly usage fact."""
     return conform_types(build_fact_exact(calls, messages, internet, users, plans, start_id))
+
+
+# DuckDB statement of the fact (over ``usage`` of USAGE_SQL_CTE): exact values
+# with their ids first, then the conformed 17 columns.
+FACT_SQL_CTE = """
+priced AS (
+  SELECT user_id, plan_name, month_year,
+         CAST(COALESCE(total_calls, 0) AS BIGINT) AS total_calls,
+         COALESCE(total_call_minutes, 0) AS total_call_minutes,
+         CAST(COALESCE(total_messages, 0) AS BIGINT) AS total_messages,
+         COALESCE(total_mb_used, 0) AS total_mb_used,
+         GREATEST(COALESCE(total_call_minutes, 0) - minutes_included, 0) AS excess_minutes,
+         GREATEST(CAST(COALESCE(total_messages, 0) AS BIGINT) - messages_included, 0) AS excess_messages,
+         GREATEST(COALESCE(total_mb_used, 0) - mb_included, 0) AS excess_mb,
+         monthly_fee, price_per_minute, price_per_message, price_per_mb
+  FROM usage
+),
+billed AS (
+  SELECT *, monthly_fee AS base_revenue,
+         ROUND(excess_minutes * price_per_minute, 2) AS excess_call_revenue,
+         ROUND(excess_messages * price_per_message, 2) AS excess_message_revenue,
+         ROUND(excess_mb * price_per_mb, 2) AS excess_internet_revenue
+  FROM priced
+),
+fact_exact AS (
+  SELECT CAST(row_number() OVER (ORDER BY month_year NULLS FIRST, user_id NULLS FIRST,
+                                 plan_name NULLS FIRST) AS BIGINT) AS fact_id,
+         user_id, plan_name,
+         year(month_year) * 10000 + month(month_year) * 100 + 1 AS date_key,
+         month_year, total_calls, total_call_minutes, total_messages, total_mb_used,
+         excess_minutes, excess_messages, excess_mb, base_revenue,
+         excess_call_revenue, excess_message_revenue, excess_internet_revenue,
+         base_revenue + excess_call_revenue + excess_message_revenue
+           + excess_internet_revenue AS total_revenue
+  FROM billed
+),
+fact AS (
+  SELECT fact_id, CAST(user_id AS INTEGER) AS user_id, plan_name,
+         CAST(date_key AS INTEGER) AS date_key, month_year,
+         CAST(total_calls AS INTEGER) AS total_calls,
+         CAST(total_call_minutes AS DECIMAL(12,2)) AS total_call_minutes,
+         CAST(total_messages AS INTEGER) AS total_messages,
+         CAST(total_mb_used AS DECIMAL(14,2)) AS total_mb_used,
+         CAST(excess_minutes AS DECIMAL(12,2)) AS excess_minutes,
+         CAST(excess_messages AS INTEGER) AS excess_messages,
+         CAST(excess_mb AS DECIMAL(14,2)) AS excess_mb,
+         CAST(base_revenue AS DECIMAL(10,2)) AS base_revenue,
+         CAST(excess_call_revenue AS DECIMAL(10,2)) AS excess_call_revenue,
+         CAST(excess_message_revenue AS DECIMAL(10,2)) AS excess_message_revenue,
+         CAST(excess_internet_revenue AS DECIMAL(10,2)) AS excess_internet_revenue,
+         CAST(total_revenue AS DECIMAL(12,2)) AS total_revenue
+  FROM fact_exact
+)"""
+
+
+def _with_fact(select: str, extra_ctes: str = "") -> str:
+    """A DuckDB statement over the fact's common table expressions."""
+    from ledgerline.operators.align import ALIGNED_SQL_CTE
+    from ledgerline.operators.enrich import USAGE_SQL_CTE
+    from ledgerline.operators.staging import STAGED_FEEDS_SQL_CTE
+
+    ctes = [STAGED_FEEDS_SQL_CTE, ALIGNED_SQL_CTE, USAGE_SQL_CTE, FACT_SQL_CTE]
+    if extra_ctes:
+        ctes.append(extra_ctes)
+    return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n" + select
+
+
+MONTHLY_USAGE_SQL = _with_fact("SELECT * FROM usage")
+
+EXCESS_USAGE_SQL = _with_fact(
+    """SELECT user_id, month_year, plan_name,
+       CAST(excess_minutes AS DECIMAL(12,2)) AS excess_minutes,
+       CAST(excess_messages AS INTEGER) AS excess_messages,
+       CAST(excess_mb AS DECIMAL(14,2)) AS excess_mb
+FROM priced"""
+)
+
+RATE_REVENUE_SQL = _with_fact(
+    """SELECT user_id, month_year, plan_name,
+       CAST(base_revenue AS DECIMAL(10,2)) AS base_revenue,
+       CAST(excess_call_revenue AS DECIMAL(10,2)) AS excess_call_revenue,
+       CAST(excess_message_revenue AS DECIMAL(10,2)) AS excess_message_revenue,
+       CAST(excess_internet_revenue AS DECIMAL(10,2)) AS excess_internet_revenue,
+       CAST(base_revenue + excess_call_revenue + excess_message_revenue
+            + excess_internet_revenue AS DECIMAL(12,2)) AS total_revenue
+FROM billed"""
+)
+
+BUILD_FACT_SQL = _with_fact("SELECT * FROM fact")

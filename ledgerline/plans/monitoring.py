@@ -193,3 +193,111 @@ def feed_combination_counts(aligned_with_origin: DataFrame) -> DataFrame:
     return aligned_with_origin.groupBy("has_calls", "has_messages", "has_internet").agg(
         F.count(F.lit(1)).alias("user_months")
     )
+
+
+def _profile_sql(feed: str, record_id: str, date_col: str, value_col: str | None) -> str:
+    null_value = f"count(*) FILTER (WHERE {value_col} IS NULL)" if value_col else "NULL"
+    return f"""SELECT '{feed}' AS feed, count(*) AS rows,
+       count(DISTINCT {record_id}) AS distinct_records,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {feed}) d) AS exact_repeat_rows,
+       count(*) FILTER (WHERE user_id IS NULL) AS null_user_id,
+       count(*) FILTER (WHERE {date_col} IS NULL) AS null_date,
+       CAST({null_value} AS BIGINT) AS null_value,
+       count(*) FILTER (WHERE user_id IS NOT NULL
+                        AND user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL))
+         AS unknown_user_rows
+FROM {feed}"""
+
+
+# DuckDB statements of the monitoring jobs.
+RAW_FEED_QUALITY_SQL = "\nUNION ALL\n".join(
+    [
+        _profile_sql("calls", "call_id", "call_date", "duration"),
+        _profile_sql("messages", "message_id", "message_date", None),
+        _profile_sql("internet", "session_id", "session_date", "mb_used"),
+    ]
+)
+
+
+def _late_sql(feed: str, date_col: str) -> str:
+    return f"""SELECT '{feed}' AS feed, m AS month_year, count(*) AS rows,
+       count(*) FILTER (WHERE loaded_at >= (CAST(m + INTERVAL 1 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC'))
+         AS late_rows
+FROM (SELECT CAST(date_trunc('month', {date_col}) AS DATE) AS m, loaded_at FROM {feed}
+      WHERE {date_col} IS NOT NULL) x GROUP BY m"""
+
+
+LATE_USAGE_BY_MONTH_SQL = (
+    "SELECT *, CAST(late_rows AS DOUBLE) / rows AS late_share FROM ("
+    + "\nUNION ALL\n".join(
+        [
+            _late_sql("calls", "call_date"),
+            _late_sql("messages", "message_date"),
+            _late_sql("internet", "session_date"),
+        ]
+    )
+    + ") t"
+)
+
+USAGE_AFTER_CHURN_SQL = """
+WITH d AS (
+  SELECT DISTINCT u.user_id, u.churn_date FROM users u
+  JOIN (SELECT user_id, max(updated_at) AS updated_at FROM users GROUP BY user_id) v
+    ON u.user_id = v.user_id AND u.updated_at = v.updated_at
+  WHERE u.churn_date IS NOT NULL
+), usage AS (
+  SELECT 'calls' AS feed, user_id, call_date AS day FROM calls
+  UNION ALL SELECT 'messages', user_id, message_date FROM messages
+  UNION ALL SELECT 'internet', user_id, session_date FROM internet
+)
+SELECT d.user_id, d.churn_date,
+       count(*) FILTER (WHERE feed = 'calls') AS calls_after,
+       count(*) FILTER (WHERE feed = 'messages') AS messages_after,
+       count(*) FILTER (WHERE feed = 'internet') AS sessions_after,
+       max(day) AS last_usage_date
+FROM d JOIN usage x ON x.user_id = d.user_id AND x.day > d.churn_date
+GROUP BY d.user_id, d.churn_date"""
+
+
+def _aligned_sql(select: str, extra_ctes: str = "") -> str:
+    from ledgerline.plans.fact import _with_fact
+
+    return _with_fact(select, extra_ctes)
+
+
+UNBILLED_SQL_CTE = """
+unbilled AS (
+  SELECT a.user_id, a.month_year, a.total_calls, a.total_call_minutes, a.total_messages,
+         a.total_mb_used,
+         CASE WHEN a.user_id IS NULL OR a.user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL)
+              THEN 'unknown_user' ELSE 'no_matching_plan' END AS reason
+  FROM aligned a
+  WHERE a.user_id IS NULL
+     OR a.user_id NOT IN (SELECT u.user_id FROM users u JOIN plans p ON u.plan = p.plan_name)
+)"""
+
+UNBILLED_USAGE_SQL = _aligned_sql("SELECT * FROM unbilled", UNBILLED_SQL_CTE)
+
+
+def _measures_sql(source: str, prefix: str) -> str:
+    return f"""SELECT month_year,
+       CAST(COALESCE(sum(total_calls), 0) AS BIGINT) AS {prefix}_calls,
+       CAST(COALESCE(sum(total_call_minutes), 0) AS DECIMAL(22,2)) AS {prefix}_minutes,
+       CAST(COALESCE(sum(total_messages), 0) AS BIGINT) AS {prefix}_messages,
+       CAST(COALESCE(sum(total_mb_used), 0) AS DECIMAL(24,2)) AS {prefix}_mb
+FROM {source} GROUP BY month_year"""
+
+
+USAGE_RECONCILIATION_SQL = _aligned_sql(
+    f"""SELECT s.month_year, staged_calls, COALESCE(billed_calls, 0) AS billed_calls,
+       COALESCE(unbilled_calls, 0) AS unbilled_calls,
+       staged_minutes, COALESCE(billed_minutes, 0) AS billed_minutes,
+       COALESCE(unbilled_minutes, 0) AS unbilled_minutes,
+       staged_messages, COALESCE(billed_messages, 0) AS billed_messages,
+       COALESCE(unbilled_messages, 0) AS unbilled_messages,
+       staged_mb, COALESCE(billed_mb, 0) AS billed_mb, COALESCE(unbilled_mb, 0) AS unbilled_mb
+FROM ({_measures_sql('aligned', 'staged')}) s
+LEFT JOIN ({_measures_sql('fact', 'billed')}) b ON s.month_year IS NOT DISTINCT FROM b.month_year
+LEFT JOIN ({_measures_sql('unbilled', 'unbilled')}) u ON s.month_year IS NOT DISTINCT FROM u.month_year""",
+    UNBILLED_SQL_CTE,
+)

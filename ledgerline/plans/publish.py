@@ -212,3 +212,20 @@ def reload_fact_months(
 def _in_range_feed(df: DataFrame, date_col: str, start: dt.date, end: dt.date) -> DataFrame:
     """Feed rows whose usage month lies in the range (pushed to the scan)."""
     return df.filter(in_month_range(F.trunc(date_col, "month"), start, end))
+
+
+def _violations_sql(select: str) -> str:
+    from ledgerline.plans.fact import _with_fact
+    from ledgerline.plans.quality import VIOLATIONS_SQL_CTE
+
+    return _with_fact(select, VIOLATIONS_SQL_CTE)
+
+
+# DuckDB statements of what publishing stores: the fact rows no rule names.
+ACCEPTED_FACT_SQL = _violations_sql(
+    "SELECT * FROM fact WHERE fact_id NOT IN (SELECT fact_id FROM violations)"
+)
+
+FACT_MONTH_RANGE_SQL = _violations_sql(
+    "SELECT * FROM fact WHERE month_year >= DATE '2025-01-01' AND month_year < DATE '2025-03-01'"
+)

@@ -237,3 +237,120 @@ def fact_violations(
 def broken_rules(annotated: DataFrame) -> Column:
     """Distinct rule names of a row's violations, ascending."""
     return F.array_sort(F.array_distinct(F.transform("violations", lambda v: v["rule"])))
+
+
+def _fact_sql(select: str, extra_ctes: str = "") -> str:
+    from ledgerline.plans.fact import _with_fact
+
+    return _with_fact(select, extra_ctes)
+
+
+# DuckDB statements of the checks, over ``fact``/``fact_exact`` of FACT_SQL_CTE.
+CHECK_NOT_NULL_SQL = _fact_sql(
+    """SELECT fact_id, month_year, 'user_id' AS column_name FROM fact WHERE user_id IS NULL
+UNION ALL SELECT fact_id, month_year, 'plan_name' FROM fact WHERE plan_name IS NULL
+UNION ALL SELECT fact_id, month_year, 'date_key' FROM fact WHERE date_key IS NULL
+UNION ALL SELECT fact_id, month_year, 'month_year' FROM fact WHERE month_year IS NULL"""
+)
+
+_BOUNDS_SQL_CTE = """
+bounds AS (
+  SELECT fact_id, month_year, 'plan_name' AS column_name, plan_name AS value
+  FROM fact_exact WHERE length(plan_name) > 50
+  UNION ALL SELECT fact_id, month_year, 'user_id', CAST(user_id AS VARCHAR)
+  FROM fact_exact WHERE user_id NOT BETWEEN -2147483648 AND 2147483647
+  UNION ALL SELECT fact_id, month_year, 'date_key', CAST(date_key AS VARCHAR)
+  FROM fact_exact WHERE date_key NOT BETWEEN -2147483648 AND 2147483647
+  UNION ALL SELECT fact_id, month_year, 'total_calls', CAST(total_calls AS VARCHAR)
+  FROM fact_exact WHERE total_calls NOT BETWEEN -2147483648 AND 2147483647
+  UNION ALL SELECT fact_id, month_year, 'total_messages', CAST(total_messages AS VARCHAR)
+  FROM fact_exact WHERE total_messages NOT BETWEEN -2147483648 AND 2147483647
+  UNION ALL SELECT fact_id, month_year, 'excess_messages', CAST(excess_messages AS VARCHAR)
+  FROM fact_exact WHERE excess_messages NOT BETWEEN -2147483648 AND 2147483647
+  UNION ALL SELECT fact_id, month_year, 'total_call_minutes', CAST(total_call_minutes AS VARCHAR)
+  FROM fact_exact WHERE abs(round(total_call_minutes, 2)) >= 1e10
+  UNION ALL SELECT fact_id, month_year, 'total_mb_used', CAST(total_mb_used AS VARCHAR)
+  FROM fact_exact WHERE abs(round(total_mb_used, 2)) >= 1e12
+  UNION ALL SELECT fact_id, month_year, 'excess_minutes', CAST(excess_minutes AS VARCHAR)
+  FROM fact_exact WHERE abs(round(excess_minutes, 2)) >= 1e10
+  UNION ALL SELECT fact_id, month_year, 'excess_mb', CAST(excess_mb AS VARCHAR)
+  FROM fact_exact WHERE abs(round(excess_mb, 2)) >= 1e12
+  UNION ALL SELECT fact_id, month_year, 'base_revenue', CAST(base_revenue AS VARCHAR)
+  FROM fact_exact WHERE abs(round(base_revenue, 2)) >= 1e8
+  UNION ALL SELECT fact_id, month_year, 'excess_call_revenue', CAST(excess_call_revenue AS VARCHAR)
+  FROM fact_exact WHERE abs(round(excess_call_revenue, 2)) >= 1e8
+  UNION ALL SELECT fact_id, month_year, 'excess_message_revenue', CAST(excess_message_revenue AS VARCHAR)
+  FROM fact_exact WHERE abs(round(excess_message_revenue, 2)) >= 1e8
+  UNION ALL SELECT fact_id, month_year, 'excess_internet_revenue', CAST(excess_internet_revenue AS VARCHAR)
+  FROM fact_exact WHERE abs(round(excess_internet_revenue, 2)) >= 1e8
+  UNION ALL SELECT fact_id, month_year, 'total_revenue', CAST(total_revenue AS VARCHAR)
+  FROM fact_exact WHERE abs(round(total_revenue, 2)) >= 1e10
+)"""
+
+CHECK_TYPE_BOUNDS_SQL = _fact_sql("SELECT * FROM bounds", _BOUNDS_SQL_CTE)
+
+CHECK_PRIMARY_KEY_SQL = _fact_sql(
+    """SELECT fact_id, month_year, count(*) AS rows FROM fact GROUP BY fact_id, month_year
+HAVING count(*) > 1 OR fact_id IS NULL OR month_year IS NULL"""
+)
+
+CHECK_USAGE_KEY_UNIQUE_SQL = _fact_sql(
+    """SELECT user_id, month_year, count(*) AS rows FROM fact GROUP BY user_id, month_year
+HAVING count(*) > 1"""
+)
+
+_DIMS_SQL_CTE = """
+dim_users AS (
+  SELECT DISTINCT u.user_id FROM users u
+  JOIN (SELECT user_id, max(updated_at) AS updated_at FROM users GROUP BY user_id) v
+    ON u.user_id = v.user_id AND u.updated_at = v.updated_at
+),
+dim_plans AS (SELECT DISTINCT plan_name FROM plans),
+dim_date AS (
+  SELECT DISTINCT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key
+  FROM (SELECT min(month_year) AS lo, max(month_year) AS hi FROM fact) b,
+       generate_series(CAST(b.lo AS TIMESTAMP), CAST(last_day(b.hi) AS TIMESTAMP), INTERVAL 1 DAY) g(d)
+  WHERE b.lo IS NOT NULL
+),
+fk AS (
+  SELECT fact_id, month_year, user_id, 'user_id' AS column_name, CAST(user_id AS VARCHAR) AS value
+  FROM fact WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM dim_users WHERE user_id IS NOT NULL)
+  UNION ALL
+  SELECT fact_id, month_year, user_id, 'plan_name', plan_name
+  FROM fact WHERE plan_name IS NULL OR plan_name NOT IN (SELECT plan_name FROM dim_plans WHERE plan_name IS NOT NULL)
+  UNION ALL
+  SELECT fact_id, month_year, user_id, 'date_key', CAST(date_key AS VARCHAR)
+  FROM fact WHERE date_key IS NULL OR date_key NOT IN (SELECT date_key FROM dim_date)
+)"""
+
+CHECK_FOREIGN_KEYS_SQL = _fact_sql(
+    "SELECT fact_id, month_year, column_name, value FROM fk", _DIMS_SQL_CTE
+)
+
+CHECK_PARTITION_COVERAGE_SQL = _fact_sql(
+    """SELECT fact_id, user_id, month_year FROM fact
+WHERE month_year IS NULL
+   OR NOT (month_year >= DATE '2025-01-01' AND month_year < DATE '2025-03-01')"""
+)
+
+VIOLATIONS_SQL_CTE = f"""{_BOUNDS_SQL_CTE.strip()},
+{_DIMS_SQL_CTE.strip()},
+violations AS (
+  SELECT 'not_null' AS rule, 'user_id' AS column_name, fact_id, user_id, month_year FROM fact WHERE user_id IS NULL
+  UNION ALL SELECT 'not_null', 'plan_name', fact_id, user_id, month_year FROM fact WHERE plan_name IS NULL
+  UNION ALL SELECT 'not_null', 'date_key', fact_id, user_id, month_year FROM fact WHERE date_key IS NULL
+  UNION ALL SELECT 'not_null', 'month_year', fact_id, user_id, month_year FROM fact WHERE month_year IS NULL
+  UNION ALL SELECT 'type_bounds', b.column_name, b.fact_id, f.user_id, b.month_year
+  FROM bounds b JOIN fact f ON b.fact_id = f.fact_id
+  UNION ALL SELECT 'foreign_key', column_name, fact_id, user_id, month_year FROM fk
+  UNION ALL SELECT 'primary_key', NULL, fact_id, user_id, month_year FROM (
+    SELECT *, count(*) OVER (PARTITION BY fact_id, month_year) AS n FROM fact) p
+  WHERE n > 1 OR fact_id IS NULL OR month_year IS NULL
+  UNION ALL SELECT 'usage_key', NULL, fact_id, user_id, month_year FROM (
+    SELECT *, count(*) OVER (PARTITION BY user_id, month_year) AS n FROM fact) u
+  WHERE n > 1
+)"""
+
+FACT_VIOLATIONS_SQL = _fact_sql(
+    "SELECT rule, column_name, fact_id, user_id, month_year FROM violations", VIOLATIONS_SQL_CTE
+)

@@ -197,3 +197,109 @@ def idle_users(
         .distinct()
     )
     return known.join(active, "user_id", "left_anti").select("user_id", "plan")
+
+
+def _avg6_sql(total: str, count: str) -> str:
+    """Exact mean of cent amounts rounded half up to 6 places (DuckDB)."""
+    return (
+        f"CAST(CASE WHEN {count} > 0 THEN ((CAST({total} * 100 AS HUGEINT) * 20000 + {count})"
+        f" // (2 * {count})) / 1000000.0 END AS DECIMAL(16,6))"
+    )
+
+
+def _revenue_sql(keys: str, where: str = "") -> str:
+    from ledgerline.plans.fact import _with_fact
+
+    return _with_fact(
+        f"""SELECT {keys}, {_avg6_sql('s', 'n')} AS ingreso_promedio,
+       CAST(s AS DECIMAL(22,2)) AS ingreso_total, total_registros
+FROM (SELECT {keys}, sum(total_revenue) AS s, count(total_revenue) AS n,
+             count(*) AS total_registros
+      FROM (SELECT f.*, year(f.month_year) AS year FROM fact f
+            JOIN (SELECT DISTINCT plan_name FROM plans) d ON f.plan_name = d.plan_name) x
+      {where}
+      GROUP BY {keys}) g"""
+    )
+
+
+_IN_2025 = "WHERE month_year >= DATE '2025-01-01' AND month_year < DATE '2026-01-01'"
+
+REVENUE_BY_PLAN_SQL = _revenue_sql("plan_name", _IN_2025)
+TOP_PLANS_SQL = (
+    f"SELECT * FROM ({REVENUE_BY_PLAN_SQL}) r "
+    "ORDER BY ingreso_promedio DESC NULLS LAST, plan_name LIMIT 20"
+)
+REVENUE_BY_PLAN_MONTH_SQL = _revenue_sql("plan_name, month_year")
+REVENUE_BY_PLAN_YEAR_SQL = _revenue_sql("plan_name, year")
+
+
+def _fact_sql(select: str) -> str:
+    from ledgerline.plans.fact import _with_fact
+
+    return _with_fact(select)
+
+
+REVENUE_COMPONENTS_BY_PLAN_SQL = _fact_sql(
+    f"""SELECT plan_name, count(*) AS fact_rows,
+       CAST(sum(base_revenue) AS DECIMAL(20,2)) AS base_revenue,
+       CAST(sum(excess_call_revenue) AS DECIMAL(20,2)) AS excess_call_revenue,
+       CAST(sum(excess_message_revenue) AS DECIMAL(20,2)) AS excess_message_revenue,
+       CAST(sum(excess_internet_revenue) AS DECIMAL(20,2)) AS excess_internet_revenue,
+       CAST(sum(total_revenue) AS DECIMAL(22,2)) AS total_revenue
+FROM fact {_IN_2025} GROUP BY plan_name"""
+)
+
+USAGE_BY_PLAN_MONTH_SQL = _fact_sql(
+    """SELECT plan_name, month_year, count(*) AS user_months,
+       count(DISTINCT user_id) AS distinct_users,
+       CAST(sum(total_calls) AS BIGINT) AS total_calls,
+       CAST(sum(total_call_minutes) AS DECIMAL(22,2)) AS total_call_minutes,
+       CAST(sum(total_messages) AS BIGINT) AS total_messages,
+       CAST(sum(total_mb_used) AS DECIMAL(24,2)) AS total_mb_used
+FROM fact GROUP BY plan_name, month_year"""
+)
+
+OVERAGE_RATES_BY_PLAN_SQL = _fact_sql(
+    """SELECT plan_name, month_year, user_months, over_minutes, over_messages, over_mb,
+       over_minutes / user_months AS share_minutes,
+       over_messages / user_months AS share_messages,
+       over_mb / user_months AS share_mb
+FROM (SELECT plan_name, month_year, count(*) AS user_months,
+             count(*) FILTER (WHERE excess_minutes > 0) AS over_minutes,
+             count(*) FILTER (WHERE excess_messages > 0) AS over_messages,
+             count(*) FILTER (WHERE excess_mb > 0) AS over_mb
+      FROM fact GROUP BY plan_name, month_year) c"""
+)
+
+TOP_USERS_BY_REVENUE_SQL = _fact_sql(
+    f"""SELECT CAST(rank AS INTEGER) AS rank, user_id, revenue, fact_rows FROM (
+  SELECT row_number() OVER (ORDER BY revenue DESC NULLS LAST, user_id) AS rank, *
+  FROM (SELECT user_id, CAST(sum(total_revenue) AS DECIMAL(22,2)) AS revenue,
+               count(*) AS fact_rows
+        FROM fact {_IN_2025} AND user_id IS NOT NULL GROUP BY user_id) u) r
+WHERE rank <= 100"""
+)
+
+MONTHLY_REVENUE_TREND_SQL = _fact_sql(
+    """SELECT m.month_year, m.total_revenue, m.fact_rows,
+       p.total_revenue AS prior_month_revenue,
+       CAST(m.total_revenue - p.total_revenue AS DECIMAL(23,2)) AS revenue_change
+FROM (SELECT month_year, CAST(sum(total_revenue) AS DECIMAL(22,2)) AS total_revenue,
+             count(*) AS fact_rows
+      FROM fact WHERE month_year IS NOT NULL GROUP BY month_year) m
+LEFT JOIN (SELECT month_year, CAST(sum(total_revenue) AS DECIMAL(22,2)) AS total_revenue
+           FROM fact WHERE month_year IS NOT NULL GROUP BY month_year) p
+  ON p.month_year = CAST(m.month_year - INTERVAL 1 MONTH AS DATE)"""
+)
+
+IDLE_USERS_SQL = _fact_sql(
+    """SELECT DISTINCT d.user_id, d.plan
+FROM users d
+JOIN (SELECT user_id, max(updated_at) AS updated_at FROM users GROUP BY user_id) v
+  ON d.user_id = v.user_id AND d.updated_at = v.updated_at
+WHERE d.plan IN (SELECT plan_name FROM plans)
+  AND d.user_id NOT IN (
+    SELECT user_id FROM aligned
+    WHERE user_id IS NOT NULL
+      AND month_year >= DATE '2025-01-01' AND month_year < DATE '2026-01-01')"""
+)
