@@ -18,6 +18,7 @@ from ledgerline.operators import align as align_ops
 from ledgerline.operators import enrich, staging
 from ledgerline.plans import (
     analysis,
+    refresh,
     dimensions,
     fact,
     incremental,
@@ -27,9 +28,11 @@ from ledgerline.plans import (
     quality,
     reports,
 )
-from ledgerline.schemas import CALLS
+from ledgerline.schemas import CALLS, CALLS_SCHEMA
 from ledgerline.sources.parquet import load_table, load_tables, table_path
 from ledgerline.sources.warehouse import Warehouse
+from ledgerline.streaming import ingest as stream_ingest
+from ledgerline.streaming import staging as stream_staging
 
 DIM_USERS = "gold.dim_users"
 DIM_PLANS = "gold.dim_plans"
@@ -452,3 +455,65 @@ def merge_staged_usage(
     return incremental.merge_staged_calls(
         spark, wh, calls.filter(F.col("loaded_at") >= mark), f"calls>={cutoff.isoformat()}"
     )
+
+
+# --- end-to-end refreshes ----------------------------------------------------------------
+
+
+def warehouse_refresh(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Land, stage, build dimensions and fact, check, publish by month and
+    report, from the five input tables."""
+    wh = warehouse or Warehouse.scratch(spark)
+    return refresh.warehouse_refresh(spark, wh, _tables(spark, tables_dir))
+
+
+DAILY_CUTOFF = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+
+
+def daily_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: dt.datetime = DAILY_CUTOFF,
+) -> DataFrame:
+    """Replay the feeds' arrival history as two runs: a full refresh over the
+    rows that arrived before ``cutoff``, then an incremental run over the
+    rest. The final report equals a full refresh over all rows."""
+    wh = warehouse or Warehouse.scratch(spark)
+    t = _tables(spark, tables_dir)
+    mark = F.lit(cutoff)
+    before = {**t, **{f: t[f].filter(F.col("loaded_at") < mark) for f in refresh.FEEDS}}
+    after = {f: t[f].filter(F.col("loaded_at") >= mark) for f in refresh.FEEDS}
+    refresh.warehouse_refresh(spark, wh, before)
+    return refresh.daily_refresh(
+        spark, wh, after, t["users"], t["plans"], f"arrivals since {cutoff.isoformat()}"
+    )
+
+
+# --- streaming -----------------------------------------------------------------------------
+
+
+def stream_ingest_usage(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stream the call files of the tables folder into ``raw.calls``."""
+    wh = warehouse or Warehouse.scratch(spark)
+    return stream_ingest.stream_feed_to_raw(
+        spark,
+        tables_dir,
+        CALLS_SCHEMA,
+        wh.path("raw.calls"),
+        wh.path("state.stream_ingest_calls"),
+        file_glob="calls.parquet",
+    )
+
+
+def stream_stage_usage(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stream the call files into running per user-month totals in
+    ``staging.stg_calls``."""
+    wh = warehouse or Warehouse.scratch(spark)
+    return stream_staging.stream_stage_calls(
+        spark,
+        tables_dir,
+        wh.path("staging.stg_calls"),
+        wh.path("state.stream_stage_calls"),
+        file_glob="calls.parquet",
+    )

@@ -93,6 +93,50 @@ def align_usage_feeds(calls: DataFrame, messages: DataFrame, internet: DataFrame
     return align_usage_feeds_with_origin(calls, messages, internet).select(*ALIGNED_COLUMNS)
 
 
+def align_staged_union(
+    stg_calls: DataFrame, stg_messages: DataFrame, stg_internet: DataFrame
+) -> DataFrame:
+    """The full-join alignment of already staged feeds, as one aggregation.
+
+    Each staged table has one row per key, so grouping their union by the key
+    (with the feed's name added for keys holding a NULL) yields the rows the
+    two full joins yield, after a single shuffle.
+    """
+
+    measures = {
+        "total_calls": "int",
+        "total_call_minutes": "decimal(12,2)",
+        "total_messages": "int",
+        "total_mb_used": "decimal(14,2)",
+    }
+
+    def tagged(df: DataFrame, feed: str) -> DataFrame:
+        null_key_feed = F.when(
+            F.col("user_id").isNull() | F.col("month_year").isNull(), F.lit(feed)
+        )
+        return df.select(
+            "user_id",
+            "month_year",
+            null_key_feed.alias("_null_key_feed"),
+            *[
+                (F.col(name) if name in df.columns else F.lit(None)).cast(kind).alias(name)
+                for name, kind in measures.items()
+            ],
+        )
+
+    union = (
+        tagged(stg_calls, "calls")
+        .unionByName(tagged(stg_messages, "messages"))
+        .unionByName(tagged(stg_internet, "internet"))
+    )
+    # A key has at most one staged row per feed, so each measure has at most
+    # one value per group and max() simply picks it.
+    grouped = union.groupBy("user_id", "month_year", "_null_key_feed").agg(
+        *[F.max(name).alias(name) for name in measures]
+    )
+    return grouped.select(*ALIGNED_COLUMNS)
+
+
 def join_calls_messages(stg_calls: DataFrame, stg_messages: DataFrame) -> DataFrame:
     """Full outer join of staged calls and messages on plain key equality."""
     c, m = stg_calls.alias("c"), stg_messages.alias("m")

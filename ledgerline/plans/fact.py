@@ -186,8 +186,12 @@ billed AS (
   FROM priced
 ),
 fact_exact AS (
-  SELECT CAST(row_number() OVER (ORDER BY month_year NULLS FIRST, user_id NULLS FIRST,
-                                 plan_name NULLS FIRST) AS BIGINT) AS fact_id,
+  SELECT CAST(row_number() OVER (
+           ORDER BY month_year NULLS FIRST, user_id NULLS FIRST, plan_name NULLS FIRST,
+                    total_calls, total_call_minutes, total_messages, total_mb_used,
+                    excess_minutes, excess_messages, excess_mb, base_revenue,
+                    excess_call_revenue, excess_message_revenue, excess_internet_revenue
+         ) AS BIGINT) AS fact_id,
          user_id, plan_name,
          year(month_year) * 10000 + month(month_year) * 100 + 1 AS date_key,
          month_year, total_calls, total_call_minutes, total_messages, total_mb_used,

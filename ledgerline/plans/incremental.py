@@ -17,18 +17,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.broadcast import bounded_broadcast
-from ledgerline.operators.staging import stage_calls
+from ledgerline.operators.staging import stage_calls, stage_internet, stage_messages
 from ledgerline.plans.dimensions import upsert_dim_users
-from ledgerline.schemas import KEYS
+from ledgerline.schemas import KEYS, spark_type
 from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sources.warehouse import Warehouse
 
-STAGED_CALLS = "staging.stg_calls"
 APPLIED_INCREMENTS = "state.applied_increments"
 
-_STAGED_CALLS_DDL = (
-    "user_id bigint, total_calls int, total_call_minutes decimal(12,2), month_year date"
-)
+# Staged table of each feed, its roll-up and how its measures combine: counts
+# add up; sums add up too, but NULL (no non-NULL value yet) is kept apart
+# from 0.
+STAGED_TABLES = {
+    "calls": "staging.stg_calls",
+    "messages": "staging.stg_messages",
+    "internet": "staging.stg_internet",
+}
+STAGE_FUNCTIONS = {"calls": stage_calls, "messages": stage_messages, "internet": stage_internet}
+STAGED_MEASURES = {
+    "calls": {"total_calls": ("count", "int"), "total_call_minutes": ("sum", "decimal(12,2)")},
+    "messages": {"total_messages": ("count", "int")},
+    "internet": {"total_mb_used": ("sum", "decimal(14,2)")},
+}
+STAGED_CALLS = STAGED_TABLES["calls"]
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -59,14 +70,23 @@ def write_staged_months(df: DataFrame, path: str) -> None:
     )
 
 
-def read_staged_calls(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(spark, STAGED_CALLS, _staged_schema(spark)).select(
-        *KEYS, "total_calls", "total_call_minutes"
+def staged_schema(feed: str) -> T.StructType:
+    fields = [T.StructField("user_id", T.LongType())]
+    for name, (_, kind) in STAGED_MEASURES[feed].items():
+        fields.append(T.StructField(name, spark_type(kind)))
+    fields.append(T.StructField("month_year", T.DateType()))
+    return T.StructType(fields)
+
+
+def read_staged(spark: SparkSession, warehouse: Warehouse, feed: str) -> DataFrame:
+    """A staged feed table, columns in staging order."""
+    return warehouse.read(spark, STAGED_TABLES[feed], staged_schema(feed)).select(
+        *KEYS, *STAGED_MEASURES[feed]
     )
 
 
-def _staged_schema(spark: SparkSession):
-    return spark.createDataFrame([], _STAGED_CALLS_DDL).schema
+def read_staged_calls(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    return read_staged(spark, warehouse, "calls")
 
 
 def increment_id(new_rows_label: str) -> str:
@@ -74,16 +94,19 @@ def increment_id(new_rows_label: str) -> str:
     return hashlib.sha256(new_rows_label.encode()).hexdigest()[:32]
 
 
-def _applied(spark: SparkSession, warehouse: Warehouse, target: str, inc_id: str) -> bool:
+def increment_applied(spark: SparkSession, warehouse: Warehouse, target: str, label: str) -> bool:
     ledger = warehouse.read_or_none(spark, APPLIED_INCREMENTS)
     if ledger is None:
         return False
-    return ledger.filter((F.col("target") == target) & (F.col("increment_id") == inc_id)).limit(1).count() > 0
+    found = ledger.filter(
+        (F.col("target") == target) & (F.col("increment_id") == increment_id(label))
+    )
+    return found.limit(1).count() > 0
 
 
-def _record(spark: SparkSession, warehouse: Warehouse, target: str, inc_id: str, label: str) -> None:
+def record_increment(spark: SparkSession, warehouse: Warehouse, target: str, label: str) -> None:
     row = spark.createDataFrame(
-        [(target, inc_id, label, dt.datetime.now(dt.timezone.utc))],
+        [(target, increment_id(label), label, dt.datetime.now(dt.timezone.utc))],
         "target string, increment_id string, label string, applied_at timestamp",
     )
     row.write.mode("append").parquet(warehouse.path(APPLIED_INCREMENTS))
@@ -97,44 +120,55 @@ def _same_key(left: DataFrame, right: DataFrame) -> Column:
     return cond
 
 
-def merge_staged_calls(
+def merge_staged_feed(
     spark: SparkSession,
     warehouse: Warehouse,
-    new_calls: DataFrame,
+    feed: str,
+    new_rows: DataFrame,
     label: str,
-) -> DataFrame:
-    """Upsert newly arrived calls into the staged calls table.
-
-    The increment is rolled up per user and month and added to the stored
-    totals of the same keys (NULL keys match as values); new keys are
-    inserted and untouched months are not rewritten. The increment's id is
-    recorded in a ledger after the write, so applying it again is a no-op.
-    Returns the staged table after the merge.
+) -> list:
+    """Upsert newly arrived rows of a feed into its staged table.
+
+    The increment is rolled up per user and month and combined with the
+    stored totals of the same keys (NULL keys match as values); new keys are
+    inserted, and only the months the increment touches are rewritten. The
+    increment's label is recorded in a ledger after the write, so applying
+    it again is a no-op. Returns the months the increment touched.
     """
-    inc_id = increment_id(label)
-    if _applied(spark, warehouse, STAGED_CALLS, inc_id):
-        return read_staged_calls(spark, warehouse)
-    delta = stage_calls(new_calls)
-    path = warehouse.path(STAGED_CALLS)
-    if not warehouse.exists(spark, STAGED_CALLS):
+    target = STAGED_TABLES[feed]
+    if increment_applied(spark, warehouse, target, label):
+        return []
+    delta = _materialise(STAGE_FUNCTIONS[feed](new_rows))
+    months = [r.month_year for r in delta.select("month_year").distinct().collect()]
+    path = warehouse.path(target)
+    if not warehouse.exists(spark, target):
         write_staged_months(delta, path)
     else:
-        stored = read_staged_calls(spark, warehouse)
-        months = bounded_broadcast(delta.select("month_year").distinct(), max_rows=100_000)
+        stored = read_staged(spark, warehouse, feed)
+        touched = bounded_broadcast(delta.select("month_year").distinct())
         in_months = stored.join(
-            months, stored["month_year"].eqNullSafe(months["month_year"]), "left_semi"
+            touched, stored["month_year"].eqNullSafe(touched["month_year"]), "left_semi"
         )
-        d = delta.alias("d")
-        s = in_months.alias("s")
+        d, s = delta.alias("d"), in_months.alias("s")
         combined = s.join(d, _same_key(s, d), "full").select(
             *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in KEYS],
-            _add("s.total_calls", "d.total_calls").cast("int").alias("total_calls"),
-            _add_nullable("s.total_call_minutes", "d.total_call_minutes")
-            .cast("decimal(12,2)")
-            .alias("total_call_minutes"),
+            *[
+                (_add if how == "count" else _add_nullable)(f"s.{name}", f"d.{name}")
+                .cast(kind)
+                .alias(name)
+                for name, (how, kind) in STAGED_MEASURES[feed].items()
+            ],
         )
         write_staged_months(_materialise(combined), path)
-    _record(spark, warehouse, STAGED_CALLS, inc_id, label)
+    record_increment(spark, warehouse, target, label)
+    return months
+
+
+def merge_staged_calls(
+    spark: SparkSession, warehouse: Warehouse, new_calls: DataFrame, label: str
+) -> DataFrame:
+    """Upsert newly arrived calls into the staged calls table; returns it."""
+    merge_staged_feed(spark, warehouse, "calls", new_calls, label)
     return read_staged_calls(spark, warehouse)
 
 

@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.columns import in_month_range
 from ledgerline.plans.fact import build_fact_exact, conform_types
@@ -57,8 +58,9 @@ def read_fact(spark: SparkSession, warehouse: Warehouse, name: str = FACT_TABLE)
     return warehouse.read(spark, name, FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
-def write_month_partitioned(df: DataFrame, path: str) -> None:
-    """Replace the months present in ``df`` and keep all others.
+def write_month_partitioned(df: DataFrame, path: str, replace_all: bool = False) -> None:
+    """Replace the months present in ``df`` and keep all others, or with
+    ``replace_all`` replace the whole table.
 
     Dynamic overwrite is set on the writer, which applies to a path-based
     write; rows are clustered by month first so each month is written by
@@ -67,22 +69,29 @@ def write_month_partitioned(df: DataFrame, path: str) -> None:
     (
         df.repartition("month_year")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy("month_year")
         .parquet(path)
     )
 
 
-def empty_months(spark: SparkSession, path: str, months: list[dt.date], schema=FACT_SCHEMA) -> None:
+# Folder name Spark gives the partition of a NULL month.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def empty_months(
+    spark: SparkSession, path: str, months: list, schema: T.StructType = FACT_SCHEMA
+) -> None:
     """Leave the given month partitions with no rows.
 
     Each month is overwritten with an empty result, which Spark's overwrite
     replaces the month's files with; other months are not touched.
     """
-    data_schema = type(schema)([f for f in schema.fields if f.name != "month_year"])
+    data_schema = T.StructType([f for f in schema.fields if f.name != "month_year"])
     empty = spark.createDataFrame([], data_schema)
     for month in months:
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/month_year={month.isoformat()}")
+        value = NULL_PARTITION if month is None else month.isoformat()
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/month_year={value}")
 
 
 def filter_month_range(df: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
@@ -142,17 +151,33 @@ def publish_valid_fact(
     warehouse: Warehouse,
     name: str = FACT_TABLE,
     rejects: str = REJECT_TABLE,
+    replace_all: bool = False,
+    emptied_months: list | None = None,
 ) -> DataFrame:
     """Publish rows that meet every constraint; quarantine the others with
     the sorted names of the rules they break. Every input row lands in
-    exactly one of the two tables. Returns the accepted rows read back."""
+    exactly one of the two tables. Returns the accepted rows read back.
+
+    Only the months present are replaced, unless ``replace_all`` replaces
+    both tables whole. Months listed in ``emptied_months`` that end up with
+    no rows in a table are emptied there.
+    """
     annotated = _annotated(fact_exact, dims)
     accepted = annotated.filter(F.size("rules") == 0).select(*FACT_COLUMNS)
     rejected = annotated.filter(F.size("rules") > 0).select(*FACT_COLUMNS, "rules")
     path = create_fact_table(spark, warehouse, name)
-    write_month_partitioned(accepted, path)
-    write_month_partitioned(rejected, warehouse.path(rejects))
+    write_month_partitioned(accepted, path, replace_all)
+    write_month_partitioned(rejected, warehouse.path(rejects), replace_all)
     months = [r.month_year for r in accepted.select("month_year").distinct().collect()]
+    if emptied_months:
+        rejected_months = {r.month_year for r in rejected.select("month_year").distinct().collect()}
+        empty_months(spark, path, [m for m in emptied_months if m not in set(months)])
+        empty_months(
+            spark,
+            warehouse.path(rejects),
+            [m for m in emptied_months if m not in rejected_months],
+            rejected.schema,
+        )
     published = read_fact(spark, warehouse, name)
     return published.filter(F.col("month_year").isin(months)) if months else published.limit(0)
 

@@ -207,7 +207,7 @@ def _avg6_sql(total: str, count: str) -> str:
     )
 
 
-def _revenue_sql(keys: str, where: str = "") -> str:
+def _revenue_sql(keys: str, where: str = "", source: str = "fact", extra_ctes: str = "") -> str:
     from ledgerline.plans.fact import _with_fact
 
     return _with_fact(
@@ -215,10 +215,11 @@ def _revenue_sql(keys: str, where: str = "") -> str:
        CAST(s AS DECIMAL(22,2)) AS ingreso_total, total_registros
 FROM (SELECT {keys}, sum(total_revenue) AS s, count(total_revenue) AS n,
              count(*) AS total_registros
-      FROM (SELECT f.*, year(f.month_year) AS year FROM fact f
+      FROM (SELECT f.*, year(f.month_year) AS year FROM {source} f
             JOIN (SELECT DISTINCT plan_name FROM plans) d ON f.plan_name = d.plan_name) x
       {where}
-      GROUP BY {keys}) g"""
+      GROUP BY {keys}) g""",
+        extra_ctes,
     )
 
 

@@ -8,7 +8,16 @@ import pytest
 from conftest import assert_same_rows, duck, tables_dir
 from ledgerline import jobs
 from ledgerline.operators import align, staging
-from ledgerline.plans import analysis, dimensions, fact, monitoring, publish, quality, reports
+from ledgerline.plans import (
+    analysis,
+    dimensions,
+    fact,
+    monitoring,
+    publish,
+    quality,
+    refresh,
+    reports,
+)
 
 CASES = {
     "stage_calls": staging.STAGE_CALLS_SQL,
@@ -54,6 +63,12 @@ CASES = {
     "cheapest_plan_by_user_month": analysis.CHEAPEST_PLAN_BY_USER_MONTH_SQL,
     "publish_valid_fact": publish.ACCEPTED_FACT_SQL,
     "fact_month_range": publish.FACT_MONTH_RANGE_SQL,
+    "merge_staged_usage": staging.STAGE_CALLS_SQL,
+    "ingest_since_watermark": "SELECT * FROM messages",
+    "stream_ingest_usage": "SELECT * FROM calls",
+    "stream_stage_usage": staging.STAGE_CALLS_SQL,
+    "warehouse_refresh": refresh.REFRESHED_REPORT_SQL,
+    "daily_refresh": refresh.REFRESHED_REPORT_SQL,
 }
 
 
