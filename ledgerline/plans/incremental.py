@@ -62,8 +62,7 @@ def upsert_dimension_table(
 def write_staged_months(df: DataFrame, path: str) -> None:
     """Replace the month partitions present in ``df`` (NULL month included)."""
     (
-        df.repartition("month_year")
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month_year")
         .parquet(path)

@@ -64,8 +64,7 @@ def stage_feeds(spark: SparkSession, warehouse: Warehouse, raw: dict[str, DataFr
     for feed in FEEDS:
         staged = STAGE_FUNCTIONS[feed](raw[feed])
         (
-            staged.repartition("month_year")
-            .write.mode("overwrite")
+            staged.write.mode("overwrite")
             .partitionBy("month_year")
             .parquet(warehouse.path(STAGED_TABLES[feed]))
         )

@@ -62,8 +62,7 @@ def upsert_totals(spark: SparkSession, staging_path: str, changed: DataFrame) ->
         kept = in_months.join(changed, same_key, "left_anti")
         changed = kept.unionByName(changed).checkpoint(eager=True)
     (
-        changed.repartition("month_year")
-        .write.mode("overwrite")
+        changed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month_year")
         .parquet(staging_path)
