@@ -22,38 +22,50 @@ from ledgerline.schemas import ALIGNED_COLUMNS, FEEDS, Feed
 def _feed_profile(rows: DataFrame, feed: Feed, known_users: DataFrame) -> DataFrame:
     """One profile row for a feed.
 
-    Rows are first grouped by their full value, which collapses exact
-    repeats map-side; every count is then taken from that smaller table.
-    Unknown-user rows are counted per user id before the join with the
-    customer ids, so the join sees one row per user.
+    The feed is shuffled once, by record id. Every later grouping (by whole
+    row, then by record) contains the record id, so Spark reuses that
+    partitioning instead of shuffling the feed again. Unknown-user rows are
+    counted per user id (combined map-side) before the join with customer ids.
     """
     cols = rows.columns
-    by_value = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    value_null = (
-        F.sum(F.when(F.col(feed.value_col).isNull(), F.col("_copies")).otherwise(0))
-        if feed.value_col
-        else F.lit(None)
+    keyed = rows.repartition(feed.record_id)
+    by_value = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+
+    def copies_where(cond):
+        return F.sum(F.when(cond, F.col("_copies")).otherwise(0))
+
+    value_null = copies_where(F.col(feed.value_col).isNull()) if feed.value_col else F.lit(None)
+    per_record = by_value.groupBy(feed.record_id).agg(
+        F.sum("_copies").alias("_rows"),
+        F.count(F.lit(1)).alias("_versions"),
+        copies_where(F.col("user_id").isNull()).alias("_null_user"),
+        copies_where(F.col(feed.date_col).isNull()).alias("_null_date"),
+        value_null.cast("bigint").alias("_null_value"),
     )
-    profile = by_value.agg(
-        F.sum("_copies").alias("rows"),
-        F.count_distinct(feed.record_id).alias("distinct_records"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("exact_repeat_rows"),
-        F.sum(F.when(F.col("user_id").isNull(), F.col("_copies")).otherwise(0)).alias("null_user_id"),
-        F.sum(F.when(F.col(feed.date_col).isNull(), F.col("_copies")).otherwise(0)).alias("null_date"),
-        value_null.cast("bigint").alias("null_value"),
+    counts = ["rows", "distinct_records", "exact_repeat_rows", "null_user_id", "null_date"]
+    profile = per_record.agg(
+        F.sum("_rows").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_records"),
+        (F.sum("_rows") - F.sum("_versions")).alias("exact_repeat_rows"),
+        F.sum("_null_user").alias("null_user_id"),
+        F.sum("_null_date").alias("null_date"),
+        F.sum("_null_value").alias("null_value"),
     )
     per_user = (
-        by_value.filter(F.col("user_id").isNotNull())
+        rows.filter(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.sum("_copies").alias("_rows"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
     )
     unknown = per_user.join(known_users, "user_id", "left_anti").agg(
         F.sum("_rows").alias("unknown_user_rows")
     )
-    counts = ["rows", "distinct_records", "exact_repeat_rows", "null_user_id", "null_date"]
     # Both sides are single rows; stacking them and summing each column
     # combines them without a join.
-    stacked = profile.withColumn("unknown_user_rows", F.lit(None).cast("bigint")).unionByName(
+    stacked = profile.select(
+        *[F.col(c).cast("bigint") for c in counts],
+        F.col("null_value").cast("bigint"),
+        F.lit(None).cast("bigint").alias("unknown_user_rows"),
+    ).unionByName(
         unknown.select(
             *[F.lit(None).cast("bigint").alias(c) for c in counts],
             F.lit(None).cast("bigint").alias("null_value"),

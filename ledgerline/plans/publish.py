@@ -236,9 +236,22 @@ def reload_fact_months(
     return read_fact(spark, warehouse, name)
 
 
+def _first_month_at_or_after(day: dt.date) -> dt.date:
+    if day.day == 1:
+        return day
+    return dt.date(day.year + day.month // 12, day.month % 12 + 1, 1)
+
+
 def _in_range_feed(df: DataFrame, date_col: str, start: dt.date, end: dt.date) -> DataFrame:
-    """Feed rows whose usage month lies in the range (pushed to the scan)."""
-    return df.filter(in_month_range(F.trunc(date_col, "month"), start, end))
+    """Feed rows whose usage month's first day lies in ``[start, end)``.
+
+    That is the same as the usage date lying between the first month start
+    at or after ``start`` and the first at or after ``end``, a plain date
+    range that Parquet scans receive as pushed filters.
+    """
+    return df.filter(
+        in_month_range(date_col, _first_month_at_or_after(start), _first_month_at_or_after(end))
+    )
 
 
 def _violations_sql(select: str) -> str:
