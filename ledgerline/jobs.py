@@ -29,7 +29,8 @@ from ledgerline.plans import (
     reports,
 )
 from ledgerline.schemas import CALLS, CALLS_SCHEMA
-from ledgerline.sources.parquet import load_table, load_tables, table_path
+from ledgerline.sources import catalog
+from ledgerline.sources.parquet import load_table, load_tables, scan_parquet as scan_parquet_path, table_path
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming import ingest as stream_ingest
 from ledgerline.streaming import staging as stream_staging
@@ -517,3 +518,113 @@ def stream_stage_usage(spark: SparkSession, tables_dir: str, warehouse: Warehous
         wh.path("state.stream_stage_calls"),
         file_glob="calls.parquet",
     )
+
+
+# --- building blocks, each run over the input tables ---------------------------------------
+
+
+def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row and column of the calls file, with its own schema."""
+    return scan_parquet_path(spark, table_path(tables_dir, "calls"))
+
+
+def scan_named_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged calls registered under the model name ``staging.stg_calls`` and
+    read back by that name."""
+    catalog.register_named_table(stage_calls(spark, tables_dir), "staging", "stg_calls")
+    return catalog.scan_named_table(spark, "staging", "stg_calls")
+
+
+def append_raw(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Append the calls file to ``raw.calls`` and return the raw table."""
+    wh = warehouse or Warehouse.scratch(spark)
+    ingest.append_raw(load_table(spark, tables_dir, "calls"), wh, "calls")
+    return wh.read(spark, "raw.calls")
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per 10,000-row batch of the calls file, in file order."""
+    return ingest.load_audit(load_table(spark, tables_dir, "calls"), "calls")
+
+
+def write_month_partitioned(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store every fact row in its month's partition and read the table back."""
+    wh = warehouse or Warehouse.scratch(spark)
+    path = publish.create_fact_table(spark, wh)
+    publish.write_month_partitioned(_fact(spark, tables_dir), path)
+    return publish.read_fact(spark, wh)
+
+
+def filter_year(spark: SparkSession, tables_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    return reports.filter_year(_fact(spark, tables_dir), year)
+
+
+def filter_month_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish.filter_month_range(_fact(spark, tables_dir), RANGE_START, RANGE_END)
+
+
+def _staged(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return stage_calls(spark, tables_dir), stage_messages(spark, tables_dir), stage_internet(spark, tables_dir)
+
+
+def join_calls_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    calls, messages, _ = _staged(spark, tables_dir)
+    return align_ops.join_calls_messages(calls, messages)
+
+
+def join_internet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return align_ops.align_staged_feeds(*_staged(spark, tables_dir))
+
+
+def join_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return enrich.join_users(_aligned(t), t["users"])
+
+
+def join_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return enrich.join_plans(enrich.join_users(_aligned(t), t["users"]), t["plans"])
+
+
+def project_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.project_usage(join_plans(spark, tables_dir))
+
+
+def join_fact_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.join_fact_plans(_fact(spark, tables_dir), dimensions.dim_plans(load_table(spark, tables_dir, "plans")))
+
+
+def aggregate_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.aggregate_revenue(join_fact_plans(spark, tables_dir))
+
+
+def sort_by_avg_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.sort_by_avg_revenue(aggregate_revenue(spark, tables_dir))
+
+
+def conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact.conform_types(_fact_exact(_tables(spark, tables_dir)))
+
+
+# --- further analyses --------------------------------------------------------------------
+
+
+def plan_switch_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return analysis.plan_switch_savings(_usage(t), t["plans"])
+
+
+def churn_revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return analysis.churn_revenue_at_risk(fact.conform_types(_fact_exact(t)), dimensions.dim_users(t["users"]))
+
+
+def load_with_retry(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the data-session file under a load id, retrying failed writes
+    (3 attempts, 2 s apart); rows of the load are replaced, never doubled."""
+    return ingest_raw_repeatable(spark, tables_dir, warehouse)
+
+
+def ingest_parquet(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Land the calls file in the raw layer and return its batch audit."""
+    return ingest_raw_parquet(spark, tables_dir, warehouse)

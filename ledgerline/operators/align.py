@@ -205,3 +205,10 @@ FEED_COMBINATION_COUNTS_SQL = f"""
 WITH {STAGED_FEEDS_SQL_CTE}, {ALIGNED_SQL_CTE}
 SELECT has_calls, has_messages, has_internet, count(*) AS user_months
 FROM aligned GROUP BY 1, 2, 3"""
+
+JOIN_CALLS_MESSAGES_SQL = f"""
+WITH {STAGED_FEEDS_SQL_CTE}
+SELECT COALESCE(c.user_id, m.user_id) AS user_id, COALESCE(c.month_year, m.month_year) AS month_year,
+       c.total_calls, c.total_call_minutes, m.total_messages
+FROM stg_calls c FULL OUTER JOIN stg_messages m
+  ON c.user_id = m.user_id AND c.month_year = m.month_year"""

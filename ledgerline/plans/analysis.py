@@ -152,6 +152,47 @@ def cheapest_plan_by_user_month(aligned: DataFrame, plans: DataFrame) -> DataFra
     )
 
 
+def plan_switch_savings(usage: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per plan and month: billed user-months, how many would have cost less
+    on another tariff, and the total the subscribers could have saved.
+
+    Each monthly usage row is priced under its own tariff and, from the
+    inlined tariff array, under the cheapest one, in the same pass; only
+    the per (plan, month) totals are shuffled.
+    """
+    from ledgerline.plans.fact import price_usage
+
+    keyed = usage.filter(F.col("user_id").isNotNull() & F.col("month_year").isNotNull())
+    costs = F.transform(_tariff_array(plans), lambda p: _price_under(p)["total_revenue"])
+    priced = price_usage(keyed).withColumn("_cheapest", F.array_min(costs))
+    saving = F.col("total_revenue") - F.col("_cheapest")
+    return priced.groupBy("plan_name", "month_year").agg(
+        F.count(F.lit(1)).alias("user_months"),
+        F.count(F.when(saving > 0, 1)).alias("cheaper_elsewhere"),
+        F.coalesce(F.sum(F.when(saving > 0, saving)), F.lit(0)).cast("decimal(22,2)").alias("potential_saving"),
+    )
+
+
+def churn_revenue_at_risk(fact: DataFrame, dim_users: DataFrame) -> DataFrame:
+    """Per plan and month: subscribers whose line closes during the following
+    month, and the revenue they were billed in this month."""
+    churned = dim_users.filter(F.col("churn_date").isNotNull()).select(
+        F.col("user_id").alias("_uid"), "churn_date"
+    )
+    rows = fact.filter(F.col("month_year").isNotNull()).join(
+        churned, fact["user_id"] == churned["_uid"], "inner"
+    )
+    closing = rows.filter(
+        (F.col("churn_date") >= F.add_months("month_year", 1))
+        & (F.col("churn_date") < F.add_months("month_year", 2))
+    )
+    return closing.groupBy("plan_name", "month_year").agg(
+        F.count_distinct("user_id").alias("closing_users"),
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.sum("total_revenue").cast("decimal(22,2)").alias("revenue_at_risk"),
+    )
+
+
 def _aligned_sql(select: str, extra_ctes: str = "") -> str:
     from ledgerline.plans.fact import _with_fact
 
@@ -197,3 +238,30 @@ FROM (SELECT *, row_number() OVER (PARTITION BY user_id, month_year
 WHERE r = 1""",
     _REPRICE_SQL_CTE,
 )
+
+PLAN_SWITCH_SAVINGS_SQL = _aligned_sql(
+    """SELECT b.plan_name, b.month_year, count(*) AS user_months,
+       count(*) FILTER (WHERE b.total_revenue > c.cheapest) AS cheaper_elsewhere,
+       CAST(COALESCE(sum(b.total_revenue - c.cheapest) FILTER (WHERE b.total_revenue > c.cheapest), 0)
+            AS DECIMAL(22,2)) AS potential_saving
+FROM fact_exact b
+JOIN (SELECT user_id, month_year, min(total_revenue) AS cheapest FROM repriced_total
+      GROUP BY user_id, month_year) c
+  ON b.user_id = c.user_id AND b.month_year = c.month_year
+GROUP BY b.plan_name, b.month_year""",
+    _REPRICE_SQL_CTE,
+)
+
+CHURN_REVENUE_AT_RISK_SQL = _aligned_sql(
+    """SELECT f.plan_name, f.month_year, count(DISTINCT f.user_id) AS closing_users,
+       count(*) AS fact_rows, CAST(sum(f.total_revenue) AS DECIMAL(22,2)) AS revenue_at_risk
+FROM fact f
+JOIN (SELECT DISTINCT u.user_id, u.churn_date FROM users u
+      JOIN (SELECT user_id, max(updated_at) AS updated_at FROM users GROUP BY user_id) v
+        ON u.user_id = v.user_id AND u.updated_at = v.updated_at
+      WHERE u.churn_date IS NOT NULL) d ON f.user_id = d.user_id
+WHERE f.month_year IS NOT NULL
+  AND d.churn_date >= f.month_year + INTERVAL 1 MONTH
+  AND d.churn_date < f.month_year + INTERVAL 2 MONTH
+GROUP BY f.plan_name, f.month_year"""
+)

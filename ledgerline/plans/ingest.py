@@ -124,3 +124,13 @@ def load_repeatable(
     schema = T.StructType([*df.schema.fields, T.StructField("load_id", T.StringType())])
     stored = spark.read.schema(schema).parquet(target)
     return stored.filter(F.col("load_id") == load_id).select(*df.columns, "load_id")
+
+
+# DuckDB statement of the calls file's batch audit: full batches of 10,000
+# rows and a shorter last one.
+CALLS_LOAD_AUDIT_SQL = """
+SELECT 'calls' AS table_name, CAST(b AS INTEGER) AS batch_number,
+       CAST(LEAST(10000, n - (b - 1) * 10000) AS BIGINT) AS batch_rows
+FROM (SELECT count(*) AS n FROM calls) c, range(1, CAST(ceil(n / 10000.0) AS BIGINT) + 1) t(b)"""
+
+INTERNET_LOAD_SQL = "SELECT *, 'internet' AS load_id FROM internet"

@@ -33,7 +33,7 @@ def _revenue_aggregates() -> list[Column]:
 def join_fact_plans(fact: DataFrame, dim_plans: DataFrame) -> DataFrame:
     """Fact rows whose plan name has a plan dimension row (exact match)."""
     names = bounded_broadcast(dim_plans.select("plan_name").distinct())
-    return fact.join(names, "plan_name", "inner")
+    return fact.join(names, "plan_name", "inner").select(*fact.columns)
 
 
 def filter_year(df: DataFrame, year: int, col: str = "month_year") -> DataFrame:
@@ -304,3 +304,17 @@ WHERE d.plan IN (SELECT plan_name FROM plans)
     WHERE user_id IS NOT NULL
       AND month_year >= DATE '2025-01-01' AND month_year < DATE '2026-01-01')"""
 )
+
+REVENUE_BY_PLAN_ALL_YEARS_SQL = _revenue_sql("plan_name")
+
+FACT_IN_2025_SQL = _fact_sql(f"SELECT * FROM fact {_IN_2025}")
+
+FACT_WITH_KNOWN_PLAN_SQL = _fact_sql(
+    "SELECT f.* FROM fact f JOIN (SELECT DISTINCT plan_name FROM plans) d ON f.plan_name = d.plan_name"
+)
+
+USAGE_WITH_CUSTOMER_PLAN_SQL = _fact_sql(
+    """SELECT a.user_id, a.month_year, a.total_calls, a.total_call_minutes, a.total_messages,
+       a.total_mb_used, u.plan
+FROM aligned a LEFT JOIN users u ON a.user_id = u.user_id"""
+)

@@ -12,6 +12,7 @@ from ledgerline.plans import (
     analysis,
     dimensions,
     fact,
+    ingest,
     monitoring,
     publish,
     quality,
@@ -69,6 +70,28 @@ CASES = {
     "stream_stage_usage": staging.STAGE_CALLS_SQL,
     "warehouse_refresh": refresh.REFRESHED_REPORT_SQL,
     "daily_refresh": refresh.REFRESHED_REPORT_SQL,
+    "plan_switch_savings": analysis.PLAN_SWITCH_SAVINGS_SQL,
+    "churn_revenue_at_risk": analysis.CHURN_REVENUE_AT_RISK_SQL,
+    "ingest_raw_parquet": ingest.CALLS_LOAD_AUDIT_SQL,
+    "ingest_raw_repeatable": ingest.INTERNET_LOAD_SQL,
+    "scan_parquet": "SELECT * FROM calls",
+    "scan_named_table": staging.STAGE_CALLS_SQL,
+    "append_raw": "SELECT * FROM calls",
+    "load_audit": ingest.CALLS_LOAD_AUDIT_SQL,
+    "load_with_retry": ingest.INTERNET_LOAD_SQL,
+    "ingest_parquet": ingest.CALLS_LOAD_AUDIT_SQL,
+    "write_month_partitioned": fact.BUILD_FACT_SQL,
+    "filter_year": reports.FACT_IN_2025_SQL,
+    "filter_month_range": publish.FACT_MONTH_RANGE_SQL,
+    "join_calls_messages": align.JOIN_CALLS_MESSAGES_SQL,
+    "join_internet": align.ALIGN_USAGE_FEEDS_SQL,
+    "join_users": reports.USAGE_WITH_CUSTOMER_PLAN_SQL,
+    "join_plans": fact.MONTHLY_USAGE_SQL,
+    "project_usage": fact.MONTHLY_USAGE_SQL,
+    "join_fact_plans": reports.FACT_WITH_KNOWN_PLAN_SQL,
+    "aggregate_revenue": reports.REVENUE_BY_PLAN_ALL_YEARS_SQL,
+    "sort_by_avg_revenue": reports.REVENUE_BY_PLAN_ALL_YEARS_SQL,
+    "conform_types": fact.BUILD_FACT_SQL,
 }
 
 
