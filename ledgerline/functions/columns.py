@@ -92,3 +92,11 @@ def in_month_range(date: str | Column, start: dt.date | str, end: dt.date | str)
 
 def _as_date(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
+def instant_from_micros(micros: int | None) -> dt.datetime | None:
+    """A UTC datetime from microseconds since the epoch (``F.unix_micros``),
+    which, unlike a collected timestamp, does not depend on any time zone."""
+    if micros is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import instant_from_micros
 from ledgerline.operators import align as align_ops
 from ledgerline.operators import enrich, staging
 from ledgerline.plans import (
@@ -428,11 +429,11 @@ def ingest_since_watermark(spark: SparkSession, tables_dir: str, warehouse: Ware
     one at the latest arrival, each run taking only rows past the stored mark."""
     wh = warehouse or Warehouse.scratch(spark)
     source = load_table(spark, tables_dir, "messages")
-    latest = source.agg(F.max("loaded_at")).collect()[0][0]
+    latest = instant_from_micros(source.agg(F.unix_micros(F.max("loaded_at"))).collect()[0][0])
     out = source.limit(0)
-    cutoffs = [c for c in WATERMARK_CUTOFFS]
+    cutoffs = list(WATERMARK_CUTOFFS)
     if latest is not None:
-        cutoffs.append(latest if latest.tzinfo else latest.replace(tzinfo=dt.timezone.utc))
+        cutoffs.append(latest)
     for cutoff in sorted(cutoffs):
         out = incremental.ingest_since_watermark(spark, wh, source, "raw.messages", cutoff)
     return out

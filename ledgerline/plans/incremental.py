@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.columns import instant_from_micros
 from ledgerline.operators.broadcast import bounded_broadcast
 from ledgerline.operators.staging import stage_calls, stage_internet, stage_messages
 from ledgerline.plans.dimensions import upsert_dim_users
@@ -190,7 +191,8 @@ def stored_watermark(spark: SparkSession, warehouse: Warehouse, target: str):
     marks = warehouse.read_or_none(spark, WATERMARKS)
     if marks is None:
         return None
-    return marks.filter(F.col("target") == target).agg(F.max("mark")).collect()[0][0]
+    micros = marks.filter(F.col("target") == target).agg(F.unix_micros(F.max("mark"))).collect()[0][0]
+    return instant_from_micros(micros)
 
 
 def ingest_since_watermark(
@@ -209,8 +211,6 @@ def ingest_since_watermark(
     """
     mark = stored_watermark(spark, warehouse, target)
     cutoff_utc = cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=dt.timezone.utc)
-    if mark is not None and mark.tzinfo is None:
-        mark = mark.replace(tzinfo=dt.timezone.utc)
     if mark is None or mark < cutoff_utc:
         window = F.col("loaded_at") <= F.lit(cutoff_utc)
         if mark is not None:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
+from ledgerline.functions.columns import instant_from_micros
 from ledgerline.plans import incremental, ingest
 from ledgerline.sources.parquet import load_table, table_path
 from ledgerline.sources.warehouse import Warehouse
@@ -83,7 +84,7 @@ def test_repeatable_load_never_duplicates(spark, tmp_path):
 def test_watermark_runs_load_each_row_once(spark, tmp_path):
     wh = Warehouse(str(tmp_path / "wh"))
     messages = load_table(spark, tables_dir("odd"), "messages")
-    latest = messages.agg(F.max("loaded_at")).collect()[0][0].replace(tzinfo=dt.timezone.utc)
+    latest = instant_from_micros(messages.agg(F.unix_micros(F.max("loaded_at"))).collect()[0][0])
     cut = dt.datetime(2025, 1, 15, tzinfo=dt.timezone.utc)
     incremental.ingest_since_watermark(spark, wh, messages, "raw.messages", cut)
     incremental.ingest_since_watermark(spark, wh, messages, "raw.messages", cut)
