@@ -629,3 +629,12 @@ def load_with_retry(spark: SparkSession, tables_dir: str, warehouse: Warehouse |
 def ingest_parquet(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Land the calls file in the raw layer and return its batch audit."""
     return ingest_raw_parquet(spark, tables_dir, warehouse)
+
+
+def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly usage rows as fact measures: usage a feed lacked becomes 0 and
+    the measures not computed yet are filled with their default 0."""
+    usage = _usage(_tables(spark, tables_dir)).select(
+        "user_id", "month_year", "plan_name", "total_calls", "total_call_minutes", "total_messages", "total_mb_used"
+    )
+    return fact.apply_defaults(usage, fill_nulls=True)

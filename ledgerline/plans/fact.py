@@ -254,3 +254,13 @@ FROM billed"""
 )
 
 BUILD_FACT_SQL = _with_fact("SELECT * FROM fact")
+
+USAGE_WITH_DEFAULTS_SQL = _with_fact(
+    """SELECT user_id, month_year, plan_name,
+       COALESCE(total_calls, 0) AS total_calls, COALESCE(total_call_minutes, 0) AS total_call_minutes,
+       COALESCE(total_messages, 0) AS total_messages, COALESCE(total_mb_used, 0) AS total_mb_used,
+       0 AS excess_minutes, 0 AS excess_messages, 0 AS excess_mb, 0 AS base_revenue,
+       0 AS excess_call_revenue, 0 AS excess_message_revenue, 0 AS excess_internet_revenue,
+       0 AS total_revenue
+FROM usage"""
+)

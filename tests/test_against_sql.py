@@ -92,6 +92,7 @@ CASES = {
     "aggregate_revenue": reports.REVENUE_BY_PLAN_ALL_YEARS_SQL,
     "sort_by_avg_revenue": reports.REVENUE_BY_PLAN_ALL_YEARS_SQL,
     "conform_types": fact.BUILD_FACT_SQL,
+    "apply_defaults": fact.USAGE_WITH_DEFAULTS_SQL,
 }
 
 

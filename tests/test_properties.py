@@ -98,3 +98,25 @@ def test_history_current_rows_equal_the_dimension(spark):
     history = jobs.user_plan_history(spark, tables_dir("odd"))
     current = history.filter("is_current").select(*[c for c in history.columns if c not in ("valid_from", "valid_to", "is_current")])
     assert _same(current, jobs.dim_users(spark, tables_dir("odd")))
+
+
+_keys = st.tuples(st.one_of(st.none(), st.integers(1, 3)), st.one_of(st.none(), st.sampled_from(["2025-01-10", "2025-02-10"])))
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    calls=st.lists(st.tuples(_keys, st.one_of(st.none(), st.sampled_from([0.0, 1.25, -2.0]))), max_size=8),
+    messages=st.lists(_keys, max_size=8),
+    sessions=st.lists(st.tuples(_keys, st.one_of(st.none(), st.sampled_from([0.0, 10.5]))), max_size=8),
+)
+def test_alignment_equals_the_joins_on_generated_feeds(spark, calls, messages, sessions):
+    import datetime as dt
+
+    def day(v):
+        return None if v is None else dt.date.fromisoformat(v)
+
+    c = spark.createDataFrame([(u, day(d), x) for (u, d), x in calls], "user_id bigint, call_date date, duration double")
+    m = spark.createDataFrame([(u, day(d)) for u, d in messages], "user_id bigint, message_date date")
+    i = spark.createDataFrame([(u, day(d), x) for (u, d), x in sessions], "user_id bigint, session_date date, mb_used double")
+    literal = align_staged_feeds(stage_calls(c), stage_messages(m), stage_internet(i))
+    assert _same(align_usage_feeds(c, m, i), literal)
