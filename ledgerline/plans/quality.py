@@ -119,10 +119,13 @@ def _with_dimension_flags(
     broadcast after a size check. Dimension keys are deduplicated first so a
     join never multiplies fact rows.
     """
-    users = dim_users.select(F.col("user_id").alias("_dim_user")).distinct()
+    users = dim_users.select(F.col("user_id").cast("bigint").alias("_dim_user")).distinct()
     plans = bounded_broadcast(dim_plans.select(F.col("plan_name").alias("_dim_plan")).distinct())
     dates = bounded_broadcast(dim_date.select(F.col("date_key").alias("_dim_date")).distinct())
-    out = fact.join(users, fact["user_id"] == users["_dim_user"], "left")
+    # The join key is a plain column, so the fact leaves this join hash
+    # partitioned by it and a later window on (user, month) needs no shuffle.
+    keyed = fact.withColumn("_user_key", F.col("user_id").cast("bigint"))
+    out = keyed.join(users, keyed["_user_key"] == users["_dim_user"], "left")
     out = out.join(plans, out["plan_name"] == plans["_dim_plan"], "left")
     out = out.join(dates, out["date_key"] == dates["_dim_date"], "left")
     return (
@@ -198,9 +201,9 @@ def annotate_violations(
         ).alias("_bounds"),
     )
     flagged = _with_dimension_flags(conformed, dim_users, dim_plans, dim_date)
+    usage_rows = F.count(F.lit(1)).over(Window.partitionBy("_user_key", "month_year"))
     pk_rows = F.count(F.lit(1)).over(Window.partitionBy("fact_id", "month_year"))
-    usage_rows = F.count(F.lit(1)).over(Window.partitionBy("user_id", "month_year"))
-    flagged = flagged.withColumn("_pk_rows", pk_rows).withColumn("_usage_rows", usage_rows)
+    flagged = flagged.withColumn("_usage_rows", usage_rows).withColumn("_pk_rows", pk_rows)
     flags = [
         *not_null_flags(flagged),
         *[
