@@ -74,14 +74,19 @@ def staged_schema(feed: str) -> T.StructType:
     fields = [T.StructField("user_id", T.LongType())]
     for name, (_, kind) in STAGED_MEASURES[feed].items():
         fields.append(T.StructField(name, spark_type(kind)))
+    fields.append(T.StructField("increment_id", T.StringType()))
     fields.append(T.StructField("month_year", T.DateType()))
     return T.StructType(fields)
 
 
-def read_staged(spark: SparkSession, warehouse: Warehouse, feed: str) -> DataFrame:
-    """A staged feed table, columns in staging order."""
+def read_staged(
+    spark: SparkSession, warehouse: Warehouse, feed: str, with_increment: bool = False
+) -> DataFrame:
+    """A staged feed table, columns in staging order (plus the id of the
+    increment that last rewrote each month, when asked)."""
+    extra = ["increment_id"] if with_increment else []
     return warehouse.read(spark, STAGED_TABLES[feed], staged_schema(feed)).select(
-        *KEYS, *STAGED_MEASURES[feed]
+        *KEYS, *STAGED_MEASURES[feed], *extra
     )
 
 
@@ -131,25 +136,36 @@ def merge_staged_feed(
 
     The increment is rolled up per user and month and combined with the
     stored totals of the same keys (NULL keys match as values); new keys are
-    inserted, and only the months the increment touches are rewritten. The
-    increment's label is recorded in a ledger after the write, so applying
-    it again is a no-op. Returns the months the increment touched.
+    inserted, and only the months the increment touches are rewritten.
+    Returns the months the increment touches, also when it was applied
+    before.
+
+    Applying an increment twice changes nothing: a rewritten month stores
+    the id of the increment that produced it, so a month already carrying
+    this id is skipped (this covers a failure between the write and the
+    ledger entry), and a completed increment is found in the ledger.
     """
     target = STAGED_TABLES[feed]
-    if increment_applied(spark, warehouse, target, label):
-        return []
+    inc_id = increment_id(label)
     delta = _materialise(STAGE_FUNCTIONS[feed](new_rows))
     months = [r.month_year for r in delta.select("month_year").distinct().collect()]
+    if increment_applied(spark, warehouse, target, label):
+        return months
     path = warehouse.path(target)
     if not warehouse.exists(spark, target):
-        write_staged_months(delta, path)
+        write_staged_months(delta.withColumn("increment_id", F.lit(inc_id)), path)
     else:
-        stored = read_staged(spark, warehouse, feed)
-        touched = bounded_broadcast(delta.select("month_year").distinct())
+        stored = read_staged(spark, warehouse, feed, with_increment=True)
+        done = {
+            r.month_year
+            for r in stored.filter(F.col("increment_id") == inc_id).select("month_year").distinct().collect()
+        }
+        todo = delta.filter(~_month_in(F.col("month_year"), done)) if done else delta
+        touched = bounded_broadcast(todo.select("month_year").distinct())
         in_months = stored.join(
             touched, stored["month_year"].eqNullSafe(touched["month_year"]), "left_semi"
         )
-        d, s = delta.alias("d"), in_months.alias("s")
+        d, s = todo.alias("d"), in_months.alias("s")
         combined = s.join(d, _same_key(s, d), "full").select(
             *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in KEYS],
             *[
@@ -158,12 +174,24 @@ def merge_staged_feed(
                 .alias(name)
                 for name, (how, kind) in STAGED_MEASURES[feed].items()
             ],
+            F.lit(inc_id).alias("increment_id"),
         )
         write_staged_months(_materialise(combined), path)
     record_increment(spark, warehouse, target, label)
     return months
 
 
+def _month_in(month, months: set):
+    """``month`` is one of ``months`` (NULL matching a listed None)."""
+    cond = F.lit(False)
+    values = [m for m in months if m is not None]
+    if values:
+        cond = cond | month.isin(values)
+    if None in months:
+        cond = cond | month.isNull()
+    return cond
+
+
 def merge_staged_calls(
     spark: SparkSession, warehouse: Warehouse, new_calls: DataFrame, label: str
 ) -> DataFrame:

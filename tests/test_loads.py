@@ -105,3 +105,25 @@ def test_merging_staged_calls_equals_full_rebuild_and_repeats_are_noops(spark, t
     merged = incremental.merge_staged_calls(spark, wh, later, "after")
     full = stage_calls(calls)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
+def test_merge_interrupted_before_its_ledger_entry_is_not_applied_twice(spark, tmp_path, monkeypatch):
+    from ledgerline.operators.staging import stage_calls
+
+    wh = Warehouse(str(tmp_path / "wh"))
+    calls = load_table(spark, tables_dir("sf0.001"), "calls")
+    cut = F.lit(dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+    incremental.merge_staged_calls(spark, wh, calls.filter(F.col("loaded_at") < cut), "first")
+    later = calls.filter(F.col("loaded_at") >= cut)
+    real_record = incremental.record_increment
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("lost before the ledger entry")  # made-up failure for the test
+
+    monkeypatch.setattr(incremental, "record_increment", crash)
+    with pytest.raises(RuntimeError):
+        incremental.merge_staged_calls(spark, wh, later, "second")
+    monkeypatch.setattr(incremental, "record_increment", real_record)
+    merged = incremental.merge_staged_calls(spark, wh, later, "second")
+    full = stage_calls(calls)
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
