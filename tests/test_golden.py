@@ -27,18 +27,12 @@ def test_staging_and_alignment_counts(spark, golden_dir):
 def test_fact_rows_match_hand_computed_values(spark, golden_dir):
     fact = jobs.build_fact(spark, golden_dir).orderBy("fact_id").collect()
     assert [r.fact_id for r in fact] == list(range(1, 8))
-    got = [
-        tuple(r[c] for c in FACT_COLUMNS if c not in ("fact_id", "date_key"))
-        for r in fact
+    got = [tuple(r[c] for c in FACT_COLUMNS if c not in ("fact_id", "date_key")) for r in fact]
+    want = [
+        (user, plan, dt.date.fromisoformat(month), *[Decimal(v) if isinstance(v, str) else v for v in values])
+        for user, month, plan, *values in EXPECTED_FACT
     ]
-    want = []
-    for user, month, plan, *values in EXPECTED_FACT:
-        converted = [
-            Decimal(v) if isinstance(v, str) else v for v in values
-        ]
-        want.append((user, plan, dt.date.fromisoformat(month), *converted))
-    reordered = [(g[0], g[1], g[2], *g[3:]) for g in got]
-    assert reordered == want
+    assert got == want
     assert [r.date_key for r in fact] == [20241201, 20250101, 20250101, 20250101, 20250201, 20250201, 20250301]
 
 
