@@ -35,9 +35,11 @@ def assign_sequential_ids(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    # Without an explicit count, AQE sizes the range partitions from the data
+    # (merging neighbours keeps the key order); the checkpoint then fixes them.
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
     ordered = (
-        df.repartitionByRange(n, *order_by)
+        ranged
         .sortWithinPartitions(*order_by, *(tiebreak or []))
         .checkpoint(eager=True)
     )

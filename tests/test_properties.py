@@ -120,3 +120,22 @@ def test_alignment_equals_the_joins_on_generated_feeds(spark, calls, messages, s
     i = spark.createDataFrame([(u, day(d), x) for (u, d), x in sessions], "user_id bigint, session_date date, mb_used double")
     literal = align_staged_feeds(stage_calls(c), stage_messages(m), stage_internet(i))
     assert _same(align_usage_feeds(c, m, i), literal)
+
+
+def test_revenue_quantiles_lie_within_rank_tolerance(spark):
+    fact = jobs.build_fact(spark, tables_dir("sf0.01")).filter(
+        (F.year("month_year") == 2025) & F.col("total_revenue").isNotNull()
+    )
+    by_plan = {}
+    for r in fact.select("plan_name", "total_revenue").collect():
+        by_plan.setdefault(r.plan_name, []).append(r.total_revenue)
+    rows = jobs.approx_revenue_quantiles_by_plan(spark, tables_dir("sf0.01")).collect()
+    assert {r.plan_name for r in rows} == set(by_plan)
+    for r in rows:
+        values = sorted(by_plan[r.plan_name])
+        n = len(values)
+        assert r.fact_rows == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert any(abs(rank - target) <= 0.01 * n + 1 for rank in ranks)
