@@ -12,7 +12,6 @@ from ledgerline.functions.columns import (
     next_month_start_utc,
     round_money,
     strict_cast,
-    utc_instant,
 )
 
 __all__ = [
@@ -28,5 +27,4 @@ __all__ = [
     "next_month_start_utc",
     "round_money",
     "strict_cast",
-    "utc_instant",
 ]

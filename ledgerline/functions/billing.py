@@ -14,29 +14,19 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import col, round_money
 
+
 def excess(total: str | Column, included: str | Column) -> Column:
     """Usage beyond an allowance; NULL usage counts as 0, negatives give 0."""
     return F.greatest(F.coalesce(col(total), F.lit(0)) - col(included), F.lit(0))
 
 
-def excess_minutes(usage_prefix: str = "") -> Column:
-    return excess(f"{usage_prefix}total_call_minutes", "minutes_included")
-
-
-def excess_messages(usage_prefix: str = "") -> Column:
-    return excess(f"{usage_prefix}total_messages", "messages_included")
-
-
-def excess_mb(usage_prefix: str = "") -> Column:
-    return excess(f"{usage_prefix}total_mb_used", "mb_included")
-
-
 def charge(excess_amount: str | Column, unit_price: str | Column) -> Column:
     """Excess times unit price, exact, then rounded half up to cents."""
     return round_money(col(excess_amount) * col(unit_price), 2)
 
 
 def bill_total(*parts: str | Column) -> Column:
+    """Sum of the bill's parts (the fee and the rounded charges)."""
     total = col(parts[0])
     for part in parts[1:]:
         total = total + col(part)

@@ -59,15 +59,6 @@ def round_money(value: str | Column, scale: int = 2) -> Column:
     return F.round(col(value), scale)
 
 
-def utc_instant(moment: dt.datetime | str) -> Column:
-    """A timestamp literal for a UTC wall-clock time, independent of the
-    session time zone."""
-    if isinstance(moment, str):
-        moment = dt.datetime.fromisoformat(moment)
-    if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=dt.timezone.utc)
-    return F.lit(moment.astimezone(dt.timezone.utc)).cast("timestamp")
-
 
 def next_month_start_utc(month: str | Column) -> Column:
     """First instant (UTC) of the month after ``month``."""

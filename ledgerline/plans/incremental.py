@@ -40,7 +40,6 @@ STAGED_MEASURES = {
     "messages": {"total_messages": ("count", "int")},
     "internet": {"total_mb_used": ("sum", "decimal(14,2)")},
 }
-STAGED_CALLS = STAGED_TABLES["calls"]
 
 
 def _materialise(df: DataFrame) -> DataFrame:

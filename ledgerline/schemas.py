@@ -137,7 +137,3 @@ FACT_REQUIRED = ["user_id", "plan_name", "date_key", "month_year"]
 # Longest plan name the warehouse's plan_name column can store.
 PLAN_NAME_MAX_LENGTH = 50
 
-REPORT_DDL = (
-    "plan_name string, ingreso_promedio decimal(16,6), "
-    "ingreso_total decimal(22,2), total_registros bigint"
-)
