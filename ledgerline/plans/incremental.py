@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -210,15 +211,20 @@ def _add_nullable(a: str, b: str) -> Column:
     )
 
 
-WATERMARKS = "state.watermarks"
+def _watermark_path(warehouse: Warehouse, target: str) -> str:
+    """The mark is kept inside the target's folder; Spark skips paths that
+    start with ``_`` when it reads the table, so readers never see it."""
+    return f"{warehouse.path(target)}/_watermark"
 
 
 def stored_watermark(spark: SparkSession, warehouse: Warehouse, target: str):
     """The high-water mark of ``loaded_at`` stored with a target (or None)."""
-    marks = warehouse.read_or_none(spark, WATERMARKS)
-    if marks is None:
+    try:
+        marks = spark.read.parquet(_watermark_path(warehouse, target))
+        marks.schema
+    except AnalysisException:
         return None
-    micros = marks.filter(F.col("target") == target).agg(F.unix_micros(F.max("mark"))).collect()[0][0]
+    micros = marks.agg(F.unix_micros(F.max("mark"))).collect()[0][0]
     return instant_from_micros(micros)
 
 
@@ -252,7 +258,7 @@ def ingest_since_watermark(
         )
         spark.createDataFrame(
             [(target, cutoff_utc)], "target string, mark timestamp"
-        ).write.mode("append").parquet(warehouse.path(WATERMARKS))
+        ).write.mode("append").parquet(_watermark_path(warehouse, target))
     if not warehouse.exists(spark, target):
         return source.limit(0)
     schema = T.StructType([*source.schema.fields, T.StructField("load_id", T.StringType())])
