@@ -638,3 +638,8 @@ def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
         "user_id", "month_year", "plan_name", "total_calls", "total_call_minutes", "total_messages", "total_mb_used"
     )
     return fact.apply_defaults(usage, fill_nulls=True)
+
+
+def arpu_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return analysis.arpu_by_tenure(fact.conform_types(_fact_exact(t)), dimensions.dim_users(t["users"]))

@@ -193,6 +193,25 @@ def churn_revenue_at_risk(fact: DataFrame, dim_users: DataFrame) -> DataFrame:
     )
 
 
+def completed_years(later: Column, earlier: Column) -> Column:
+    """Whole years from ``earlier`` to ``later`` (birthday rule on month and day)."""
+    not_yet = (F.month(later) * 100 + F.dayofmonth(later)) < (F.month(earlier) * 100 + F.dayofmonth(earlier))
+    return (F.year(later) - F.year(earlier) - F.when(not_yet, 1).otherwise(0)).cast("int")
+
+
+def arpu_by_tenure(fact: DataFrame, dim_users: DataFrame) -> DataFrame:
+    """Average monthly bill per plan by completed years since sign-up at the
+    billed month: do long-standing subscribers pay more or less?"""
+    signed = dim_users.select(F.col("user_id").cast("bigint").alias("_uid"), "reg_date")
+    rows = fact.filter(F.col("month_year").isNotNull()).withColumn("_uid", F.col("user_id").cast("bigint"))
+    joined = rows.join(signed, "_uid", "inner")
+    return joined.groupBy("plan_name", completed_years(F.col("month_year"), F.col("reg_date")).alias("tenure_years")).agg(
+        F.count(F.lit(1)).alias("user_months"),
+        F.avg("total_revenue").cast("decimal(16,6)").alias("avg_bill"),
+        F.sum("total_revenue").cast("decimal(22,2)").alias("total_revenue"),
+    )
+
+
 def _aligned_sql(select: str, extra_ctes: str = "") -> str:
     from ledgerline.plans.fact import _with_fact
 
@@ -265,3 +284,23 @@ WHERE f.month_year IS NOT NULL
   AND d.churn_date < f.month_year + INTERVAL 2 MONTH
 GROUP BY f.plan_name, f.month_year"""
 )
+
+ARPU_BY_TENURE_SQL = _aligned_sql(
+    """SELECT plan_name, tenure_years, count(*) AS user_months,
+       CAST(CASE WHEN count(total_revenue) > 0 THEN
+         ((CAST(sum(total_revenue) * 100 AS HUGEINT) * 20000 + count(total_revenue))
+          // (2 * count(total_revenue))) / 1000000.0 END AS DECIMAL(16,6)) AS avg_bill,
+       CAST(sum(total_revenue) AS DECIMAL(22,2)) AS total_revenue
+FROM (SELECT f.plan_name, f.total_revenue,
+             CAST(year(f.month_year) - year(d.reg_date)
+                  - CASE WHEN month(f.month_year) * 100 + day(f.month_year)
+                              < month(d.reg_date) * 100 + day(d.reg_date) THEN 1 ELSE 0 END
+                  AS INTEGER) AS tenure_years
+      FROM fact f
+      JOIN (SELECT DISTINCT u.user_id, u.reg_date FROM users u
+            JOIN (SELECT user_id, max(updated_at) AS updated_at FROM users GROUP BY user_id) v
+              ON u.user_id = v.user_id AND u.updated_at = v.updated_at) d
+        ON f.user_id = d.user_id
+      WHERE f.month_year IS NOT NULL) t
+GROUP BY plan_name, tenure_years"""
+)

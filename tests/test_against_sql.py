@@ -93,6 +93,7 @@ CASES = {
     "sort_by_avg_revenue": reports.REVENUE_BY_PLAN_ALL_YEARS_SQL,
     "conform_types": fact.BUILD_FACT_SQL,
     "apply_defaults": fact.USAGE_WITH_DEFAULTS_SQL,
+    "arpu_by_tenure": analysis.ARPU_BY_TENURE_SQL,
 }
 
 
