@@ -127,3 +127,30 @@ def test_merge_interrupted_before_its_ledger_entry_is_not_applied_twice(spark, t
     merged = incremental.merge_staged_calls(spark, wh, later, "second")
     full = stage_calls(calls)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
+def test_repeatable_load_survives_two_failed_writes(spark, tmp_path):
+    from pyspark.sql.functions import udf
+
+    counter = tmp_path / "failures"
+    counter.write_text("0")
+    counter_path = str(counter)
+
+    @udf("bigint")
+    def fail_twice(user_id):
+        # A made-up fault for the test: the first two write jobs die mid-way.
+        done = int(open(counter_path).read())
+        if done < 2:
+            with open(counter_path, "w") as f:
+                f.write(str(done + 1))
+            raise OSError("executor lost")
+        return user_id
+
+    wh = Warehouse(str(tmp_path / "wh"))
+    internet = load_table(spark, tables_dir("sf0.001"), "internet")
+    flaky = internet.withColumn("user_id", fail_twice("user_id"))
+    waits = []
+    out = ingest.load_repeatable(spark, flaky, wh, "internet", "load-a", sleep=waits.append)
+    assert waits == [2.0, 2.0]
+    assert out.count() == internet.count()
+    assert out.drop("load_id").exceptAll(internet).count() == 0
