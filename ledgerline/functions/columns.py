@@ -38,6 +38,21 @@ def as_decimal(value: str | Column, precision: int, scale: int) -> Column:
     return strict_cast(value, f"decimal({precision},{scale})")
 
 
+def to_cents(value: str | Column, precision: int) -> Column:
+    """A number taken as ``decimal(precision, 2)`` (rounded half up, failing
+    on overflow) and expressed in whole hundredths as a bigint.
+
+    Sums of these stay exact and run on plain 64-bit arithmetic, which is
+    much cheaper than summing wide decimals.
+    """
+    return (as_decimal(value, precision, 2) * 100).cast("bigint")
+
+
+def from_cents(cents: str | Column, precision: int, label: str | None = None) -> Column:
+    """Whole hundredths back to ``decimal(precision, 2)``, failing on overflow."""
+    return strict_cast(col(cents).cast("decimal(38,0)") / 100, f"decimal({precision},2)", label)
+
+
 def strict_cast(value: str | Column, kind: str, label: str | None = None) -> Column:
     """Cast that fails the job on overflow rather than yielding NULL.
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import as_decimal, coalesce_keys, month_start, strict_cast
+from ledgerline.functions.columns import coalesce_keys, from_cents, month_start, strict_cast, to_cents
 from ledgerline.operators.staging import STAGED_FEEDS_SQL_CTE
 from ledgerline.schemas import ALIGNED_COLUMNS, CALLS, INTERNET, KEYS, MESSAGES, Feed
 
@@ -32,12 +32,10 @@ def _feed_rows(df: DataFrame, feed: Feed) -> DataFrame:
     none_int = F.lit(None).cast("int")
     values: dict[str, Column] = {
         "_calls": one if feed is CALLS else none_int,
-        "_minutes": as_decimal("duration", 12, 2)
-        if feed is CALLS
-        else F.lit(None).cast("decimal(12,2)"),
+        "_minutes": to_cents("duration", 12) if feed is CALLS else F.lit(None).cast("bigint"),
         "_messages": one if feed is MESSAGES else none_int,
         "_sessions": one if feed is INTERNET else none_int,
-        "_mb": as_decimal("mb_used", 14, 2) if feed is INTERNET else F.lit(None).cast("decimal(14,2)"),
+        "_mb": to_cents("mb_used", 14) if feed is INTERNET else F.lit(None).cast("bigint"),
     }
     month = month_start(feed.date_col)
     user = F.col("user_id")
@@ -74,13 +72,11 @@ def align_usage_feeds_with_origin(
         "user_id",
         "month_year",
         F.when(has_calls, strict_cast("_n_calls", "int", "total_calls")).alias("total_calls"),
-        strict_cast("_sum_minutes", "decimal(12,2)", "total_call_minutes").alias(
-            "total_call_minutes"
-        ),
+        from_cents("_sum_minutes", 12, "total_call_minutes").alias("total_call_minutes"),
         F.when(has_messages, strict_cast("_n_messages", "int", "total_messages")).alias(
             "total_messages"
         ),
-        strict_cast("_sum_mb", "decimal(14,2)", "total_mb_used").alias("total_mb_used"),
+        from_cents("_sum_mb", 14, "total_mb_used").alias("total_mb_used"),
         has_calls.alias("has_calls"),
         has_messages.alias("has_messages"),
         has_internet.alias("has_internet"),

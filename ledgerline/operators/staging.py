@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import as_decimal, month_start, strict_cast
+from ledgerline.functions.columns import from_cents, month_start, strict_cast, to_cents
 from ledgerline.schemas import CALLS, INTERNET, MESSAGES, Feed
 
 
@@ -27,9 +27,9 @@ def stage_calls(calls: DataFrame) -> DataFrame:
     """
     return calls.groupBy("user_id", _month_of(CALLS)).agg(
         strict_cast(F.count(F.lit(1)), "int", "total_calls").alias("total_calls"),
-        strict_cast(
-            F.sum(as_decimal("duration", 12, 2)), "decimal(12,2)", "total_call_minutes"
-        ).alias("total_call_minutes"),
+        from_cents(F.sum(to_cents("duration", 12)), 12, "total_call_minutes").alias(
+            "total_call_minutes"
+        ),
     )
 
 
@@ -43,9 +43,7 @@ def stage_messages(messages: DataFrame) -> DataFrame:
 def stage_internet(internet: DataFrame) -> DataFrame:
     """Megabytes per user and month, each value taken as decimal(14,2)."""
     return internet.groupBy("user_id", _month_of(INTERNET)).agg(
-        strict_cast(
-            F.sum(as_decimal("mb_used", 14, 2)), "decimal(14,2)", "total_mb_used"
-        ).alias("total_mb_used")
+        from_cents(F.sum(to_cents("mb_used", 14)), 14, "total_mb_used").alias("total_mb_used")
     )
 
 

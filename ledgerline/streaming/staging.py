@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import as_decimal, month_start, strict_cast
+from ledgerline.functions.columns import from_cents, month_start, strict_cast, to_cents
 from ledgerline.operators.broadcast import bounded_broadcast
 from ledgerline.schemas import CALLS_SCHEMA, KEYS
 from ledgerline.session import ensure_checkpoint_dir
@@ -33,11 +33,11 @@ def running_call_totals(calls: DataFrame) -> DataFrame:
     staging (NULL keys form their own groups)."""
     return calls.groupBy("user_id", month_start("call_date").alias("month_year")).agg(
         F.count(F.lit(1)).alias("_calls"),
-        F.sum(as_decimal("duration", 12, 2)).alias("_minutes"),
+        F.sum(to_cents("duration", 12)).alias("_minutes"),
     ).select(
         *KEYS,
         strict_cast("_calls", "int", "total_calls").alias("total_calls"),
-        strict_cast("_minutes", "decimal(12,2)", "total_call_minutes").alias("total_call_minutes"),
+        from_cents("_minutes", 12, "total_call_minutes").alias("total_call_minutes"),
     )
 
 
