@@ -209,32 +209,38 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact.conform_types(_fact_exact(_tables(spark, tables_dir)))
 
 
+def _billed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows without their ids, for reports that only aggregate them."""
+    t = _tables(spark, tables_dir)
+    return fact.billed_rows(t["calls"], t["messages"], t["internet"], t["users"], t["plans"])
+
+
 def revenue_by_plan_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_by_plan_month(_fact(spark, tables_dir), dimensions.dim_plans(load_table(spark, tables_dir, "plans")))
+    return reports.revenue_by_plan_month(_billed(spark, tables_dir), dimensions.dim_plans(load_table(spark, tables_dir, "plans")))
 
 
 def revenue_by_plan_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_by_plan_year(_fact(spark, tables_dir), dimensions.dim_plans(load_table(spark, tables_dir, "plans")))
+    return reports.revenue_by_plan_year(_billed(spark, tables_dir), dimensions.dim_plans(load_table(spark, tables_dir, "plans")))
 
 
 def revenue_components_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_components_by_plan(_fact(spark, tables_dir))
+    return reports.revenue_components_by_plan(_billed(spark, tables_dir))
 
 
 def usage_by_plan_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.usage_by_plan_month(_fact(spark, tables_dir))
+    return reports.usage_by_plan_month(_billed(spark, tables_dir))
 
 
 def overage_rates_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.overage_rates_by_plan(_fact(spark, tables_dir))
+    return reports.overage_rates_by_plan(_billed(spark, tables_dir))
 
 
 def top_users_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_users_by_revenue(_fact(spark, tables_dir))
+    return reports.top_users_by_revenue(_billed(spark, tables_dir))
 
 
 def monthly_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.monthly_revenue_trend(_fact(spark, tables_dir))
+    return reports.monthly_revenue_trend(_billed(spark, tables_dir))
 
 
 def idle_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,11 +256,11 @@ def top_callers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.approx_distinct_users_by_plan(_fact(spark, tables_dir))
+    return analysis.approx_distinct_users_by_plan(_billed(spark, tables_dir))
 
 
 def approx_revenue_quantiles_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.approx_revenue_quantiles_by_plan(_fact(spark, tables_dir))
+    return analysis.approx_revenue_quantiles_by_plan(_billed(spark, tables_dir))
 
 
 def approx_call_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,7 +307,7 @@ def usage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     aligned = _aligned(t)
     return monitoring.usage_reconciliation(
         aligned,
-        fact.conform_types(_fact_exact(t)),
+        fact.billed_rows(t["calls"], t["messages"], t["internet"], t["users"], t["plans"]),
         monitoring.unbilled_usage(aligned, t["users"], t["plans"]),
     )
 
@@ -322,7 +328,7 @@ def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_usage_key_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_usage_key_unique(_fact(spark, tables_dir))
+    return quality.check_usage_key_unique(_billed(spark, tables_dir))
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -596,7 +602,8 @@ def join_fact_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aggregate_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.aggregate_revenue(join_fact_plans(spark, tables_dir))
+    plans = dimensions.dim_plans(load_table(spark, tables_dir, "plans"))
+    return reports.aggregate_revenue(reports.join_fact_plans(_billed(spark, tables_dir), plans))
 
 
 def sort_by_avg_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -617,7 +624,8 @@ def plan_switch_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return analysis.churn_revenue_at_risk(fact.conform_types(_fact_exact(t)), dimensions.dim_users(t["users"]))
+    billed = fact.billed_rows(t["calls"], t["messages"], t["internet"], t["users"], t["plans"])
+    return analysis.churn_revenue_at_risk(billed, dimensions.dim_users(t["users"]))
 
 
 def load_with_retry(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -642,4 +650,5 @@ def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arpu_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return analysis.arpu_by_tenure(fact.conform_types(_fact_exact(t)), dimensions.dim_users(t["users"]))
+    billed = fact.billed_rows(t["calls"], t["messages"], t["internet"], t["users"], t["plans"])
+    return analysis.arpu_by_tenure(billed, dimensions.dim_users(t["users"]))

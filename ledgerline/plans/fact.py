@@ -121,15 +121,16 @@ def number_fact(priced: DataFrame, start: int | Column = 1) -> DataFrame:
     return assign_sequential_ids(priced, order, "fact_id", start=start, tiebreak=tiebreak)
 
 
-def conform_types(df: DataFrame, strict: bool = True) -> DataFrame:
+def conform_types(df: DataFrame, strict: bool = True, with_id: bool = True) -> DataFrame:
     """Coerce the fact columns to their declared types.
 
     Decimals round half up; a value that does not fit fails the job when
-    ``strict``, or becomes NULL otherwise (for reporting violations).
+    ``strict``, or becomes NULL otherwise (for reporting violations). Rows
+    not numbered yet are conformed ``with_id=False``.
     """
     kinds = dict(FACT_TYPES)
     cols = []
-    for name in FACT_COLUMNS:
+    for name in FACT_COLUMNS if with_id else FACT_COLUMNS[1:]:
         kind = kinds[name]
         if strict:
             cols.append(strict_cast(name, kind).alias(name))
@@ -151,6 +152,22 @@ def build_fact_exact(
     return number_fact(price_usage(usage), start=start_id)
 
 
+def billed_rows(
+    calls: DataFrame,
+    messages: DataFrame,
+    internet: DataFrame,
+    users: DataFrame,
+    plans: DataFrame,
+) -> DataFrame:
+    """The fact's rows in its declared types but without ``fact_id``.
+
+    Reports that only aggregate the fact use these: numbering needs a range
+    shuffle and a checkpoint that such reports have no use for.
+    """
+    usage = monthly_usage(align_usage_feeds(calls, messages, internet), users, plans)
+    return conform_types(price_usage(usage), with_id=False)
+
+
 def build_fact(
     calls: DataFrame,
     messages: DataFrame,
