@@ -69,30 +69,37 @@ def _dims(t: dict[str, DataFrame], fact_rows: DataFrame) -> dict[str, DataFrame]
 
 
 def stage_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls per user and month: number of calls and minutes talked."""
     return staging.stage_calls(load_table(spark, tables_dir, "calls"))
 
 
 def stage_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text messages per user and month."""
     return staging.stage_messages(load_table(spark, tables_dir, "messages"))
 
 
 def stage_internet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Megabytes used per user and month."""
     return staging.stage_internet(load_table(spark, tables_dir, "internet"))
 
 
 def dedupe_usage_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of each call record: repeats collapse, re-sends replace."""
     return staging.dedupe_usage_records(load_table(spark, tables_dir, "calls"), CALLS)
 
 
 def align_usage_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user-month with any usage as one row, with the three feeds' measures."""
     return _aligned(_tables(spark, tables_dir))
 
 
 def monthly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user-month with usage paired with its subscriber's plan and tariff."""
     return _usage(_tables(spark, tables_dir))
 
 
 def feed_combination_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aligned user-months counted by which feeds they came from."""
     t = _tables(spark, tables_dir)
     origin = align_ops.align_usage_feeds_with_origin(t["calls"], t["messages"], t["internet"])
     return monitoring.feed_combination_counts(origin)
@@ -102,14 +109,17 @@ def feed_combination_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def excess_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes, messages and megabytes beyond each user-month's allowances."""
     return fact.excess_usage(_usage(_tables(spark, tables_dir)))
 
 
 def rate_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user-month's bill: fee, three overage charges and the total."""
     return fact.rate_revenue(_usage(_tables(spark, tables_dir)))
 
 
 def build_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 17-column monthly usage fact with gap-free ids."""
     return fact.conform_types(_fact_exact(_tables(spark, tables_dir)))
 
 
@@ -152,6 +162,7 @@ def user_plan_history(spark: SparkSession, tables_dir: str, warehouse: Warehouse
 
 
 def plan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan changes between consecutive versions of each customer record."""
     return dimensions.plan_changes(load_table(spark, tables_dir, "users"))
 
 
@@ -216,34 +227,44 @@ def _billed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_plan_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_by_plan_month(_billed(spark, tables_dir), dimensions.dim_plans(load_table(spark, tables_dir, "plans")))
+    """Mean, total and count of monthly bills per plan and month."""
+    plans = dimensions.dim_plans(load_table(spark, tables_dir, "plans"))
+    return reports.revenue_by_plan_month(_billed(spark, tables_dir), plans)
 
 
 def revenue_by_plan_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_by_plan_year(_billed(spark, tables_dir), dimensions.dim_plans(load_table(spark, tables_dir, "plans")))
+    """Mean, total and count of monthly bills per plan and calendar year."""
+    plans = dimensions.dim_plans(load_table(spark, tables_dir, "plans"))
+    return reports.revenue_by_plan_year(_billed(spark, tables_dir), plans)
 
 
 def revenue_components_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each plan's 2025 revenue split into fees and overage charges."""
     return reports.revenue_components_by_plan(_billed(spark, tables_dir))
 
 
 def usage_by_plan_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed user-months, distinct users and usage volumes per plan and month."""
     return reports.usage_by_plan_month(_billed(spark, tables_dir))
 
 
 def overage_rates_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often user-months of each plan exceed each allowance."""
     return reports.overage_rates_by_plan(_billed(spark, tables_dir))
 
 
 def top_users_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 subscribers with the most revenue in 2025."""
     return reports.top_users_by_revenue(_billed(spark, tables_dir))
 
 
 def monthly_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per month with the previous month's total and the change."""
     return reports.monthly_revenue_trend(_billed(spark, tables_dir))
 
 
 def idle_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers on a known plan with no usage in 2025."""
     t = _tables(spark, tables_dir)
     return reports.idle_users(dimensions.dim_users(t["users"]), t["plans"], _aligned(t))
 
@@ -252,27 +273,33 @@ def idle_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_callers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten users with the most call minutes in each month."""
     return analysis.top_callers_by_month(stage_calls(spark, tables_dir))
 
 
 def approx_distinct_users_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct billed users per plan and month (2% error)."""
     return analysis.approx_distinct_users_by_plan(_billed(spark, tables_dir))
 
 
 def approx_revenue_quantiles_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile bill per plan in 2025."""
     return analysis.approx_revenue_quantiles_by_plan(_billed(spark, tables_dir))
 
 
 def approx_call_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile call length per month."""
     return analysis.approx_call_duration_quantiles(load_table(spark, tables_dir, "calls"))
 
 
 def reprice_usage_all_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user-month's usage priced under every tariff."""
     t = _tables(spark, tables_dir)
     return analysis.reprice_usage_all_plans(_aligned(t), t["plans"])
 
 
 def cheapest_plan_by_user_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest tariff for each user-month's usage and its cost."""
     t = _tables(spark, tables_dir)
     return analysis.cheapest_plan_by_user_month(_aligned(t), t["plans"])
 
@@ -281,16 +308,19 @@ def cheapest_plan_by_user_month(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def raw_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, repeats, versions, missing keys and unknown users per raw feed."""
     t = _tables(spark, tables_dir)
     return monitoring.raw_feed_quality(t["calls"], t["messages"], t["internet"], t["users"])
 
 
 def late_usage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per feed and month that arrived after the month closed."""
     t = _tables(spark, tables_dir)
     return monitoring.late_usage_by_month(t["calls"], t["messages"], t["internet"])
 
 
 def usage_after_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers with usage dated after their line was closed."""
     t = _tables(spark, tables_dir)
     return monitoring.usage_after_churn(
         t["calls"], t["messages"], t["internet"], dimensions.dim_users(t["users"])
@@ -298,11 +328,13 @@ def usage_after_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unbilled_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User-months with usage that the monthly model drops, with the reason."""
     t = _tables(spark, tables_dir)
     return monitoring.unbilled_usage(_aligned(t), t["users"], t["plans"])
 
 
 def usage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: usage staged, billed and left unbilled."""
     t = _tables(spark, tables_dir)
     aligned = _aligned(t)
     return monitoring.usage_reconciliation(
@@ -316,22 +348,27 @@ def usage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows missing a user, plan name, date key or month."""
     return quality.check_not_null(_fact(spark, tables_dir))
 
 
 def check_type_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact values that do not fit the declared column types."""
     return quality.check_type_bounds(_fact_exact(_tables(spark, tables_dir)))
 
 
 def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact (fact_id, month_year) groups that repeat or hold a NULL."""
     return quality.check_primary_key(_fact(spark, tables_dir))
 
 
 def check_usage_key_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User-months billed more than once."""
     return quality.check_usage_key_unique(_billed(spark, tables_dir))
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows whose user, plan or date has no dimension row."""
     t = _tables(spark, tables_dir)
     fct = fact.conform_types(_fact_exact(t))
     d = _dims(t, fct)
@@ -339,10 +376,12 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_partition_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows outside the storable months (January and February 2025)."""
     return quality.check_partition_coverage(_fact(spark, tables_dir))
 
 
 def fact_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every constraint the fact breaks, one row per row, rule and column."""
     t = _tables(spark, tables_dir)
     exact = _fact_exact(t)
     d = _dims(t, exact)
@@ -366,6 +405,7 @@ def publish_fact(spark: SparkSession, tables_dir: str, warehouse: Warehouse | No
 
 
 def publish_valid_fact(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the fact rows that pass every check; quarantine the rest."""
     wh = warehouse or Warehouse.scratch(spark)
     t = _tables(spark, tables_dir)
     exact = _fact_exact(t)
@@ -430,7 +470,9 @@ WATERMARK_CUTOFFS = (
 )
 
 
-def ingest_since_watermark(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def ingest_since_watermark(
+    spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the message feed in runs by arrival time: two fixed cutoffs, then
     one at the latest arrival, each run taking only rows past the stored mark."""
     wh = warehouse or Warehouse.scratch(spark)
@@ -459,7 +501,8 @@ def merge_staged_usage(
     wh = warehouse or Warehouse.scratch(spark)
     calls = load_table(spark, tables_dir, "calls")
     mark = F.lit(cutoff)
-    incremental.merge_staged_calls(spark, wh, calls.filter(F.col("loaded_at") < mark), f"calls<{cutoff.isoformat()}")
+    before = calls.filter(F.col("loaded_at") < mark)
+    incremental.merge_staged_calls(spark, wh, before, f"calls<{cutoff.isoformat()}")
     return incremental.merge_staged_calls(
         spark, wh, calls.filter(F.col("loaded_at") >= mark), f"calls>={cutoff.isoformat()}"
     )
@@ -501,7 +544,9 @@ def daily_refresh(
 # --- streaming -----------------------------------------------------------------------------
 
 
-def stream_ingest_usage(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_ingest_usage(
+    spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stream the call files of the tables folder into ``raw.calls``."""
     wh = warehouse or Warehouse.scratch(spark)
     return stream_ingest.stream_feed_to_raw(
@@ -554,7 +599,9 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.load_audit(load_table(spark, tables_dir, "calls"), "calls")
 
 
-def write_month_partitioned(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def write_month_partitioned(
+    spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store every fact row in its month's partition and read the table back."""
     wh = warehouse or Warehouse.scratch(spark)
     path = publish.create_fact_table(spark, wh)
@@ -563,54 +610,70 @@ def write_month_partitioned(spark: SparkSession, tables_dir: str, warehouse: War
 
 
 def filter_year(spark: SparkSession, tables_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Fact rows of 2025."""
     return reports.filter_year(_fact(spark, tables_dir), year)
 
 
 def filter_month_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows of January and February 2025."""
     return publish.filter_month_range(_fact(spark, tables_dir), RANGE_START, RANGE_END)
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return stage_calls(spark, tables_dir), stage_messages(spark, tables_dir), stage_internet(spark, tables_dir)
+    return (
+        stage_calls(spark, tables_dir),
+        stage_messages(spark, tables_dir),
+        stage_internet(spark, tables_dir),
+    )
 
 
 def join_calls_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged calls and messages aligned by a full outer join."""
     calls, messages, _ = _staged(spark, tables_dir)
     return align_ops.join_calls_messages(calls, messages)
 
 
 def join_internet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged calls, messages and data aligned by two full outer joins."""
     return align_ops.align_staged_feeds(*_staged(spark, tables_dir))
 
 
 def join_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aligned usage with the plan of every customer row of its user (left join)."""
     t = _tables(spark, tables_dir)
     return enrich.join_users(_aligned(t), t["users"])
 
 
 def join_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aligned usage with its customer's tariff; rows without a known plan drop out."""
     t = _tables(spark, tables_dir)
     return enrich.join_plans(enrich.join_users(_aligned(t), t["users"]), t["plans"])
 
 
 def project_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly model's columns, one copy of each key."""
     return enrich.project_usage(join_plans(spark, tables_dir))
 
 
 def join_fact_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.join_fact_plans(_fact(spark, tables_dir), dimensions.dim_plans(load_table(spark, tables_dir, "plans")))
+    """Fact rows whose plan has a plan dimension row."""
+    plans = dimensions.dim_plans(load_table(spark, tables_dir, "plans"))
+    return reports.join_fact_plans(_fact(spark, tables_dir), plans)
 
 
 def aggregate_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, total and count of monthly bills per plan over all months."""
     plans = dimensions.dim_plans(load_table(spark, tables_dir, "plans"))
     return reports.aggregate_revenue(reports.join_fact_plans(_billed(spark, tables_dir), plans))
 
 
 def sort_by_avg_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per plan over all months, highest average first."""
     return reports.sort_by_avg_revenue(aggregate_revenue(spark, tables_dir))
 
 
 def conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact with every value coerced to its declared type."""
     return fact.conform_types(_fact_exact(_tables(spark, tables_dir)))
 
 
@@ -618,11 +681,13 @@ def conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plan_switch_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plan and month, bills that another tariff would have made cheaper, and the saving."""
     t = _tables(spark, tables_dir)
     return analysis.plan_switch_savings(_usage(t), t["plans"])
 
 
 def churn_revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plan and month, revenue of subscribers whose line closes the next month."""
     t = _tables(spark, tables_dir)
     billed = fact.billed_rows(t["calls"], t["messages"], t["internet"], t["users"], t["plans"])
     return analysis.churn_revenue_at_risk(billed, dimensions.dim_users(t["users"]))
@@ -643,12 +708,19 @@ def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly usage rows as fact measures: usage a feed lacked becomes 0 and
     the measures not computed yet are filled with their default 0."""
     usage = _usage(_tables(spark, tables_dir)).select(
-        "user_id", "month_year", "plan_name", "total_calls", "total_call_minutes", "total_messages", "total_mb_used"
+        "user_id",
+        "month_year",
+        "plan_name",
+        "total_calls",
+        "total_call_minutes",
+        "total_messages",
+        "total_mb_used",
     )
     return fact.apply_defaults(usage, fill_nulls=True)
 
 
 def arpu_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average bill per plan by completed years since sign-up."""
     t = _tables(spark, tables_dir)
     billed = fact.billed_rows(t["calls"], t["messages"], t["internet"], t["users"], t["plans"])
     return analysis.arpu_by_tenure(billed, dimensions.dim_users(t["users"]))

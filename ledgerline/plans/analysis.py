@@ -121,11 +121,20 @@ def reprice_usage_all_plans(aligned: DataFrame, plans: DataFrame) -> DataFrame:
         "user_id",
         "month_year",
         F.explode(
-            F.transform(_tariff_array(plans), lambda p: F.struct(*[v.alias(k) for k, v in _price_under(p).items()]))
+            F.transform(
+                _tariff_array(plans),
+                lambda p: F.struct(*[v.alias(k) for k, v in _price_under(p).items()]),
+            )
         ).alias("q"),
     )
     return priced.select(
-        "user_id", "month_year", "q.plan_name", "q.excess_minutes", "q.excess_messages", "q.excess_mb", "q.total_revenue"
+        "user_id",
+        "month_year",
+        "q.plan_name",
+        "q.excess_minutes",
+        "q.excess_messages",
+        "q.excess_mb",
+        "q.total_revenue",
     )
 
 
@@ -169,7 +178,9 @@ def plan_switch_savings(usage: DataFrame, plans: DataFrame) -> DataFrame:
     return priced.groupBy("plan_name", "month_year").agg(
         F.count(F.lit(1)).alias("user_months"),
         F.count(F.when(saving > 0, 1)).alias("cheaper_elsewhere"),
-        F.coalesce(F.sum(F.when(saving > 0, saving)), F.lit(0)).cast("decimal(22,2)").alias("potential_saving"),
+        F.coalesce(F.sum(F.when(saving > 0, saving)), F.lit(0))
+        .cast("decimal(22,2)")
+        .alias("potential_saving"),
     )
 
 
@@ -205,7 +216,8 @@ def arpu_by_tenure(fact: DataFrame, dim_users: DataFrame) -> DataFrame:
     signed = dim_users.select(F.col("user_id").cast("bigint").alias("_uid"), "reg_date")
     rows = fact.filter(F.col("month_year").isNotNull()).withColumn("_uid", F.col("user_id").cast("bigint"))
     joined = rows.join(signed, "_uid", "inner")
-    return joined.groupBy("plan_name", completed_years(F.col("month_year"), F.col("reg_date")).alias("tenure_years")).agg(
+    tenure = completed_years(F.col("month_year"), F.col("reg_date")).alias("tenure_years")
+    return joined.groupBy("plan_name", tenure).agg(
         F.count(F.lit(1)).alias("user_months"),
         F.avg("total_revenue").cast("decimal(16,6)").alias("avg_bill"),
         F.sum("total_revenue").cast("decimal(22,2)").alias("total_revenue"),
