@@ -20,6 +20,8 @@ from ledgerline.schemas import PLAN_COLUMNS
 DISTINCT_RSD = 0.02
 # Rank accuracy of quantile sketches: error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Largest tariff table that is inlined into the repricing expressions.
+MAX_INLINED_TARIFFS = 1_000
 
 
 def top_callers_by_month(stg_calls: DataFrame, n: int = 10) -> DataFrame:
@@ -81,7 +83,7 @@ def _tariff_array(plans: DataFrame) -> Column:
     The table is small and fixed; ``collect_bounded`` refuses one that is not,
     so every task receives a bounded constant instead of a join partner.
     """
-    rows = collect_bounded(plans.select(*PLAN_COLUMNS).distinct(), max_rows=10_000)
+    rows = collect_bounded(plans.select(*PLAN_COLUMNS).distinct(), max_rows=MAX_INLINED_TARIFFS)
     schema = dict(plans.select(*PLAN_COLUMNS).dtypes)
     return F.array(
         *[

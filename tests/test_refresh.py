@@ -101,3 +101,16 @@ def test_reload_empties_months_without_rows(spark, tmp_path):
     after = publish.reload_fact_months(spark, no_usage, wh, "2025-01-01", "2025-02-01")
     assert after.filter(F.col("month_year") == dt.date(2025, 1, 1)).count() == 0
     assert after.filter(F.col("month_year") == dt.date(2025, 2, 1)).count() > 0
+
+
+def test_writing_the_same_months_again_changes_nothing(spark, tmp_path):
+    wh = Warehouse(str(tmp_path / "wh"))
+    rows = jobs.build_fact(spark, tables_dir("sf0.001")).filter(F.col("month_year").isNotNull())
+    path = publish.create_fact_table(spark, wh)
+    publish.write_month_partitioned(rows, path)
+    first = sorted(tuple(r) for r in publish.read_fact(spark, wh).collect())
+    publish.write_month_partitioned(rows, path)
+    assert sorted(tuple(r) for r in publish.read_fact(spark, wh).collect()) == first
+    one_month = rows.filter(F.col("month_year") == dt.date(2025, 1, 1))
+    publish.write_month_partitioned(one_month, path)
+    assert sorted(tuple(r) for r in publish.read_fact(spark, wh).collect()) == first
