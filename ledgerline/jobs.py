@@ -544,18 +544,29 @@ def daily_refresh(
 # --- streaming -----------------------------------------------------------------------------
 
 
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern to stream a table from: the table's own folder
+    when it is one (new files land in it), else its single file."""
+    path = table_path(tables_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return tables_dir, f"{name}.parquet"
+    return path, "*.parquet"
+
+
 def stream_ingest_usage(
     spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Stream the call files of the tables folder into ``raw.calls``."""
     wh = warehouse or Warehouse.scratch(spark)
+    source, pattern = _stream_source(spark, tables_dir, "calls")
     return stream_ingest.stream_feed_to_raw(
         spark,
-        tables_dir,
+        source,
         CALLS_SCHEMA,
         wh.path("raw.calls"),
         wh.path("state.stream_ingest_calls"),
-        file_glob="calls.parquet",
+        file_glob=pattern,
     )
 
 
@@ -563,12 +574,13 @@ def stream_stage_usage(spark: SparkSession, tables_dir: str, warehouse: Warehous
     """Stream the call files into running per user-month totals in
     ``staging.stg_calls``."""
     wh = warehouse or Warehouse.scratch(spark)
+    source, pattern = _stream_source(spark, tables_dir, "calls")
     return stream_staging.stream_stage_calls(
         spark,
-        tables_dir,
+        source,
         wh.path("staging.stg_calls"),
         wh.path("state.stream_stage_calls"),
-        file_glob="calls.parquet",
+        file_glob=pattern,
     )
 
 

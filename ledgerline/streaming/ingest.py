@@ -9,6 +9,7 @@ input row lands exactly as many times as it occurs, however late it is.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -52,4 +53,9 @@ def stream_feed_to_raw(
         .start(sink_path)
     )
     query.awaitTermination()
-    return spark.read.schema(schema).parquet(sink_path)
+    try:
+        landed = spark.read.schema(schema).parquet(sink_path)
+        landed.schema
+    except AnalysisException:
+        landed = spark.createDataFrame([], schema)
+    return landed

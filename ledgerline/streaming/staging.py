@@ -46,14 +46,8 @@ def upsert_totals(spark: SparkSession, staging_path: str, changed: DataFrame) ->
     only the months those keys fall in."""
     ensure_checkpoint_dir(spark)
     changed = changed.checkpoint(eager=True)
-    try:
-        stored = spark.read.schema(STAGED_CALLS_DDL).parquet(staging_path).select(
-            *KEYS, "total_calls", "total_call_minutes"
-        )
-        stored.schema
-    except AnalysisException:
-        stored = None
-    if stored is not None:
+    stored = read_staged_totals(spark, staging_path)
+    if stored.inputFiles():
         months = bounded_broadcast(changed.select("month_year").distinct())
         in_months = stored.join(months, stored["month_year"].eqNullSafe(months["month_year"]), "left_semi")
         same_key = in_months["user_id"].eqNullSafe(changed["user_id"]) & in_months["month_year"].eqNullSafe(
@@ -89,6 +83,14 @@ def stream_stage_calls(
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(STAGED_CALLS_DDL).parquet(staging_path).select(
-        *KEYS, "total_calls", "total_call_minutes"
-    )
+    return read_staged_totals(spark, staging_path)
+
+
+def read_staged_totals(spark: SparkSession, staging_path: str) -> DataFrame:
+    """The staging table (empty before the first call has arrived)."""
+    try:
+        staged = spark.read.schema(STAGED_CALLS_DDL).parquet(staging_path)
+        staged.schema
+    except AnalysisException:
+        staged = spark.createDataFrame([], STAGED_CALLS_DDL)
+    return staged.select(*KEYS, "total_calls", "total_call_minutes")
