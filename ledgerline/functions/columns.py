@@ -74,7 +74,6 @@ def round_money(value: str | Column, scale: int = 2) -> Column:
     return F.round(col(value), scale)
 
 
-
 def next_month_start_utc(month: str | Column) -> Column:
     """First instant (UTC) of the month after ``month``."""
     nxt = F.add_months(col(month), 1)

@@ -19,7 +19,6 @@ from ledgerline.operators import align as align_ops
 from ledgerline.operators import enrich, staging
 from ledgerline.plans import (
     analysis,
-    refresh,
     dimensions,
     fact,
     incremental,
@@ -27,11 +26,13 @@ from ledgerline.plans import (
     monitoring,
     publish,
     quality,
+    refresh,
     reports,
 )
 from ledgerline.schemas import CALLS, CALLS_SCHEMA
 from ledgerline.sources import catalog
-from ledgerline.sources.parquet import load_table, load_tables, scan_parquet as scan_parquet_path, table_path
+from ledgerline.sources.parquet import load_table, load_tables, table_path
+from ledgerline.sources.parquet import scan_parquet as scan_parquet_path
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming import ingest as stream_ingest
 from ledgerline.streaming import staging as stream_staging
@@ -445,7 +446,6 @@ def reload_fact_months(
     return publish.reload_fact_months(spark, _tables(spark, tables_dir), wh, start, end)
 
 
-
 # --- landing and incremental loads ----------------------------------------------------
 
 

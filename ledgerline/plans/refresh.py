@@ -186,7 +186,6 @@ def bounded_months(months: DataFrame) -> DataFrame:
     return bounded_broadcast(firsts)
 
 
-
 def _report_over_accepted_sql() -> str:
     from ledgerline.plans.quality import VIOLATIONS_SQL_CTE
     from ledgerline.plans.reports import _IN_2025, _revenue_sql
