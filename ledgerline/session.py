@@ -32,6 +32,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     conf = {
+        # Input splits and post-shuffle partitions of about 256 MB keep task
+        # counts manageable on very large inputs while fitting in memory.
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
