@@ -49,10 +49,15 @@ def _feed_rows(df: DataFrame, feed: Feed) -> DataFrame:
 
 
 def align_usage_feeds_with_origin(
-    calls: DataFrame, messages: DataFrame, internet: DataFrame
+    calls: DataFrame, messages: DataFrame, internet: DataFrame, exact: bool = False
 ) -> DataFrame:
     """Aligned user-months plus ``has_calls``/``has_messages``/``has_internet``:
-    which staged feeds the row came from."""
+    which staged feeds the row came from.
+
+    With ``exact`` the totals keep wide types (bigint counts, decimal sums
+    with room to spare) instead of the staged types, so that a value too
+    large for the warehouse can be reported rather than failing here.
+    """
     union = (
         _feed_rows(calls, CALLS)
         .unionByName(_feed_rows(messages, MESSAGES))
@@ -68,25 +73,39 @@ def align_usage_feeds_with_origin(
     has_calls = F.col("_n_calls") > 0
     has_messages = F.col("_n_messages") > 0
     has_internet = F.col("_n_sessions") > 0
+    if exact:
+        measures = [
+            F.when(has_calls, F.col("_n_calls")).alias("total_calls"),
+            from_cents("_sum_minutes", 22, "total_call_minutes").alias("total_call_minutes"),
+            F.when(has_messages, F.col("_n_messages")).alias("total_messages"),
+            from_cents("_sum_mb", 24, "total_mb_used").alias("total_mb_used"),
+        ]
+    else:
+        measures = [
+            F.when(has_calls, strict_cast("_n_calls", "int", "total_calls")).alias("total_calls"),
+            from_cents("_sum_minutes", 12, "total_call_minutes").alias("total_call_minutes"),
+            F.when(has_messages, strict_cast("_n_messages", "int", "total_messages")).alias(
+                "total_messages"
+            ),
+            from_cents("_sum_mb", 14, "total_mb_used").alias("total_mb_used"),
+        ]
     return grouped.select(
         "user_id",
         "month_year",
-        F.when(has_calls, strict_cast("_n_calls", "int", "total_calls")).alias("total_calls"),
-        from_cents("_sum_minutes", 12, "total_call_minutes").alias("total_call_minutes"),
-        F.when(has_messages, strict_cast("_n_messages", "int", "total_messages")).alias(
-            "total_messages"
-        ),
-        from_cents("_sum_mb", 14, "total_mb_used").alias("total_mb_used"),
+        *measures,
         has_calls.alias("has_calls"),
         has_messages.alias("has_messages"),
         has_internet.alias("has_internet"),
     )
 
 
-def align_usage_feeds(calls: DataFrame, messages: DataFrame, internet: DataFrame) -> DataFrame:
+def align_usage_feeds(
+    calls: DataFrame, messages: DataFrame, internet: DataFrame, exact: bool = False
+) -> DataFrame:
     """Every user-month with any usage as one row: its user, month and the
     four staged measures (NULL where a feed has no row), from the raw feeds."""
-    return align_usage_feeds_with_origin(calls, messages, internet).select(*ALIGNED_COLUMNS)
+    aligned = align_usage_feeds_with_origin(calls, messages, internet, exact)
+    return aligned.select(*ALIGNED_COLUMNS)
 
 
 def align_staged_union(

@@ -25,6 +25,13 @@ _USAGE_MEASURES = {
     "total_messages": "bigint",
     "total_mb_used": "decimal(14,2)",
 }
+# Exact widths used before the fact is conformed to its declared types.
+_EXACT_MEASURES = {
+    "total_calls": "bigint",
+    "total_call_minutes": "decimal(22,2)",
+    "total_messages": "bigint",
+    "total_mb_used": "decimal(24,2)",
+}
 
 
 def apply_defaults(df: DataFrame, fill_nulls: bool = False) -> DataFrame:
@@ -97,7 +104,7 @@ def price_usage(usage: DataFrame) -> DataFrame:
     """
     measures = {
         name: F.coalesce(F.col(name).cast(kind), F.lit(0).cast(kind))
-        for name, kind in _USAGE_MEASURES.items()
+        for name, kind in _EXACT_MEASURES.items()
     }
     ex = _excess_columns(measures)
     rev = _revenue_columns(ex)
@@ -148,7 +155,7 @@ def build_fact_exact(
     start_id: int | Column = 1,
 ) -> DataFrame:
     """Numbered fact rows with exact (not yet conformed) values."""
-    usage = monthly_usage(align_usage_feeds(calls, messages, internet), users, plans)
+    usage = monthly_usage(align_usage_feeds(calls, messages, internet, exact=True), users, plans)
     return number_fact(price_usage(usage), start=start_id)
 
 
@@ -164,7 +171,7 @@ def billed_rows(
     Reports that only aggregate the fact use these: numbering needs a range
     shuffle and a checkpoint that such reports have no use for.
     """
-    usage = monthly_usage(align_usage_feeds(calls, messages, internet), users, plans)
+    usage = monthly_usage(align_usage_feeds(calls, messages, internet, exact=True), users, plans)
     return conform_types(price_usage(usage), with_id=False)
 
 

@@ -94,3 +94,32 @@ def test_violations_report_names_every_rule(spark):
     assert ("not_null", 2) in rules and ("partition", 2) in rules and ("primary_key", 2) in rules
     assert ("type_bounds", 3) in rules and ("partition", 3) in rules
     assert not any(f == 3 and rule == "foreign_key" for rule, f in rules)
+
+
+def test_overflowing_totals_are_reported_and_stop_the_fact(spark, tmp_path):
+    import os
+
+    import pytest
+
+    from golden import LOADED, write_golden_tables
+    from ledgerline import jobs
+    from ledgerline.schemas import CALLS_SCHEMA
+
+    folder = write_golden_tables(spark, str(tmp_path / "tables"))
+    # Two made-up calls of six billion minutes: each fits decimal(12,2), their sum does not.
+    huge = spark.createDataFrame(
+        [("1_big_a", 1, JAN, 6e9, LOADED), ("1_big_b", 1, JAN, 6e9, LOADED)], CALLS_SCHEMA
+    )
+    calls = spark.read.parquet(os.path.join(folder, "calls.parquet")).unionByName(huge)
+    calls.coalesce(1).write.parquet(str(tmp_path / "calls_big.parquet"))
+    for name in ("plans", "users", "messages", "internet"):
+        spark.read.parquet(os.path.join(folder, f"{name}.parquet")).write.parquet(
+            str(tmp_path / "big" / f"{name}.parquet")
+        )
+    spark.read.parquet(str(tmp_path / "calls_big.parquet")).write.parquet(str(tmp_path / "big" / "calls.parquet"))
+    big = str(tmp_path / "big")
+    found = {(r.column_name, r.value) for r in jobs.check_type_bounds(spark, big).collect()}
+    assert ("total_call_minutes", "12000000012.50") in found
+    assert any(column == "excess_call_revenue" for column, _ in found)
+    with pytest.raises(Exception, match="does not fit"):
+        jobs.build_fact(spark, big).collect()
