@@ -51,3 +51,20 @@ def test_dimension_keys_are_unique(spark):
     assert users.select("user_id").distinct().count() == users.count()
     plans = jobs.dim_plans(spark, ODD)
     assert plans.select("plan_name").distinct().count() == plans.count()
+
+
+def test_feed_combinations_sum_to_the_aligned_rows(spark):
+    combos = jobs.feed_combination_counts(spark, ODD)
+    total = combos.agg(F.sum("user_months")).collect()[0][0]
+    assert total == jobs.align_usage_feeds(spark, ODD).count()
+    assert combos.filter(~(F.col("has_calls") | F.col("has_messages") | F.col("has_internet"))).count() == 0
+
+
+def test_billed_plus_unbilled_equals_staged_with_one_customer_row_each(spark, tmp_path):
+    from golden import write_golden_tables
+
+    folder = write_golden_tables(spark, str(tmp_path / "golden"))
+    for r in jobs.usage_reconciliation(spark, folder).collect():
+        for measure in ("calls", "minutes", "messages", "mb"):
+            staged, billed, lost = r[f"staged_{measure}"], r[f"billed_{measure}"], r[f"unbilled_{measure}"]
+            assert billed + lost == staged, (r.month_year, measure)
