@@ -1,0 +1,44 @@
+"""Connected components of a graph that no single machine has to hold."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.session import ensure_checkpoint_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) of every node in ``links``.
+
+    ``links`` has columns ``a`` and ``b``. Two steps alternate until nothing
+    changes: every node's larger neighbours, then its smaller ones, are linked
+    to its smallest neighbour. The number of rounds grows with the logarithm
+    of the largest component. A node with many neighbours is handled by
+    combined minima and joins, never as one group.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links, state = _kept(links)
+    while True:
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("smallest"))
+        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("smallest").alias("b")).distinct()
+        smallest = large.groupBy("a").agg(F.min("b").alias("smallest"))
+        small = (
+            large.join(smallest, "a")
+            .select(F.explode(F.array("a", "b")).alias("a"), F.col("smallest").alias("b"))
+            .where("a != b")
+            .distinct()
+        )
+        links, new_state = _kept(small)
+        if new_state == state:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        state = new_state
+
+
+def _kept(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """The links with their lineage cut, and a digest that changes when they do."""
+    links = links.checkpoint()
+    digest = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    return links, tuple(digest)
