@@ -9,7 +9,7 @@ from ledgerline.session import ensure_checkpoint_dir
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest node) of every node in ``links``.
+    """``node`` and ``component`` (its smallest node) of every linked node but the smallest ones.
 
     ``links`` has columns ``a`` and ``b``. Two steps alternate until nothing
     changes: every node's larger neighbours, then its smaller ones, are linked

@@ -84,6 +84,12 @@ def _text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def _keyed_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = [xxhash.xxh3_128_digest(b" ".join(_words(text.as_py()))) for text in batch.column("text")]
+        yield batch.append_column("words_key", pa.array(keys, pa.binary()))
+
+
 def _window_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The windows of each text whose anchor is one of those given."""
     hashes = WordHashes()
@@ -158,8 +164,13 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
     suspects = (
         anchors.select("words_key", "anchor").join(repeated, "anchor").groupBy("words_key").agg(F.collect_list("anchor").alias("repeated"))
     )
+    # Ids may be missing or repeated, so texts are found again by their words;
+    # of copies, the one with the smallest id stands for all.
+    keyed = documents.mapInArrow(_keyed_batches, f"doc_id {kind}, text string, words_key binary")
+    wanted = texts.select("words_key", "copies", F.col("doc_id").alias("first_id")).join(suspects, "words_key")
     suspects = (
-        documents.join(texts.select("words_key", "copies", "doc_id").join(suspects, "words_key"), "doc_id")
+        keyed.join(wanted, "words_key")
+        .where("doc_id <=> first_id")
         .select("words_key", "copies", "repeated", "text")
         .checkpoint()
     )
