@@ -56,55 +56,73 @@ def window_anchors(words: np.ndarray) -> np.ndarray:
     return smallest
 
 
+def _key(joined: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(joined) - (1 << 63)
+
+
 def _text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's words as one hash, their number and digest, and its anchors with their counts."""
+    """Each text's words as one hash, their number and digest, and its anchors.
+
+    An anchor that stands in the text more than once is listed twice.
+    """
     hashes = WordHashes()
     for batch in batches:
-        keys, counts, digests, anchors, times = [], [], [], [], []
+        keys, counts, digests, anchors = [], [], [], []
         for text in batch.column("text"):
             words = _words(text.as_py())
             joined = b" ".join(words)
-            keys.append(xxhash.xxh3_128_digest(joined))
+            keys.append(_key(joined))
             counts.append(len(words))
-            digests.append(hashlib.sha256(joined).hexdigest())
-            found = number = np.empty(0, np.int64)
+            digests.append(hashlib.sha256(joined).digest())
+            found = np.empty(0, np.uint64)
             if len(words) >= WINDOW:
                 hashed = hashes.of(words)
                 found = np.unique(window_anchors(hashed))
                 runs = np.sort(run_hashes(hashed, ANCHOR))
-                number = np.searchsorted(runs, found, "right") - np.searchsorted(runs, found, "left")
+                again = np.searchsorted(runs, found, "right") - np.searchsorted(runs, found, "left") > 1
+                found = np.concatenate([found, found[again]])
             anchors.append(found.view(np.int64))
-            times.append(number)
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(counts, pa.int64()), pa.array(digests),
-                pa.array(anchors, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64())),
+                batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(counts, pa.int64()),
+                pa.array(digests, pa.binary()), pa.array(anchors, pa.list_(pa.int64())),
             ],
-            ["doc_id", "words_key", "n_words", "digest", "anchors", "times"],
+            ["doc_id", "words_key", "n_words", "digest", "anchors"],
         )
 
 
-def _keyed_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts by the hash of their words, compressed for the way through the shuffle."""
+    codec = pa.Codec("zstd")
     for batch in batches:
-        keys = [xxhash.xxh3_128_digest(b" ".join(_words(text.as_py()))) for text in batch.column("text")]
-        yield batch.append_column("words_key", pa.array(keys, pa.binary()))
+        joined = [b" ".join(_words(text.as_py())) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id"), pa.array(map(_key, joined), pa.int64()), pa.array(map(len, joined), pa.int64()),
+                pa.array([codec.compress(words, asbytes=True) for words in joined], pa.binary()),
+            ],
+            ["doc_id", "words_key", "size", "packed"],
+        )
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
+    codec = pa.Codec("zstd")
+    for packed, size in zip(batch.column("packed"), batch.column("size"), strict=True):
+        yield codec.decompress(packed.as_buffer(), size.as_py(), asbytes=True).split()
 
 
 def _window_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The windows of each text whose anchor is one of those given."""
     hashes = WordHashes()
     for batch in batches:
-        for i, text in enumerate(batch.column("text")):
-            hashed = hashes.of(_words(text.as_py()))
+        for i, words in enumerate(_unpacked(batch)):
+            hashed = hashes.of(words)
             known = batch.column("repeated")[i].values.to_numpy().view(np.uint64)
             starts = np.flatnonzero(np.isin(window_anchors(hashed), known))
             windows = run_hashes(hashed, WINDOW)[starts].view(np.int64)
-            key, copies = batch.column("words_key")[i].as_py(), batch.column("copies")[i].as_py()
+            key, copies = (np.full(len(starts), batch.column(name)[i].as_py(), np.int64) for name in ("words_key", "copies"))
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(windows), pa.array([key] * len(starts), pa.binary()), pa.array(starts.astype(np.int32)),
-                    pa.array(np.full(len(starts), copies, np.int64)),
-                ],
+                [pa.array(windows), pa.array(key), pa.array(starts.astype(np.int32)), pa.array(copies)],
                 ["window", "words_key", "start", "copies"],
             )
 
@@ -125,15 +143,14 @@ def ranges_of(mask: np.ndarray) -> list[dict[str, int]]:
 def _cut_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         removed, ranges, digests = [], [], []
-        for text, starts in zip(batch.column("text"), batch.column("starts"), strict=True):
-            words = _words(text.as_py())
+        for words, starts in zip(_unpacked(batch), batch.column("starts"), strict=True):
             mask = covered(starts.values.to_numpy().astype(np.int64), len(words))
             removed.append(int(mask.sum()))
             ranges.append(ranges_of(mask))
-            digests.append(hashlib.sha256(b" ".join(w for w, gone in zip(words, mask, strict=True) if not gone)).hexdigest())
+            digests.append(hashlib.sha256(b" ".join(w for w, gone in zip(words, mask, strict=True) if not gone)).digest())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("words_key"), pa.array(removed, pa.int64()), pa.array(ranges, _RANGES_ARROW), pa.array(digests)],
-            ["words_key", "n_removed", "removed", "kept_sha256"],
+            [batch.column("words_key"), pa.array(removed, pa.int64()), pa.array(ranges, _RANGES_ARROW), pa.array(digests, pa.binary())],
+            ["words_key", "n_removed", "removed", "kept"],
         )
 
 
@@ -148,54 +165,52 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
     documents = documents.select("doc_id", "text")
     rows = documents.mapInArrow(
-        _text_batches,
-        f"doc_id {kind}, words_key binary, n_words long, digest string, anchors array<long>, times array<long>",
+        _text_batches, f"doc_id {kind}, words_key long, n_words long, digest binary, anchors array<long>"
     ).checkpoint()
     texts = (
         rows.where(f"n_words >= {WINDOW}")
         .groupBy("words_key")
-        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("anchors").alias("anchors"), F.first("times").alias("times"))
+        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("anchors").alias("anchors"))
         .checkpoint()
     )
-    anchors = texts.select("words_key", "copies", F.explode(F.arrays_zip("anchors", "times")).alias("found")).select(
-        "words_key", F.col("found.anchors").alias("anchor"), (F.col("found.times") * F.col("copies")).alias("times")
-    )
-    repeated = anchors.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
+    anchors = texts.select("words_key", "copies", F.explode("anchors").alias("anchor"))
+    repeated = anchors.groupBy("anchor").agg(F.sum("copies").alias("times")).where("times > 1").select("anchor")
     suspects = (
         anchors.select("words_key", "anchor").join(repeated, "anchor").groupBy("words_key").agg(F.collect_list("anchor").alias("repeated"))
     )
     # Ids may be missing or repeated, so texts are found again by their words;
     # of copies, the one with the smallest id stands for all.
-    keyed = documents.mapInArrow(_keyed_batches, f"doc_id {kind}, text string, words_key binary")
-    wanted = texts.select("words_key", "copies", F.col("doc_id").alias("first_id")).join(suspects, "words_key")
+    packed = documents.mapInArrow(_packed_batches, f"doc_id {kind}, words_key long, size long, packed binary")
     suspects = (
-        keyed.join(wanted, "words_key")
+        packed.join(texts.select("words_key", "copies", "first_id").join(suspects, "words_key"), "words_key")
         .where("doc_id <=> first_id")
-        .select("words_key", "copies", "repeated", "text")
+        .select("words_key", "copies", "repeated", "size", "packed")
         .checkpoint()
     )
-    windows = suspects.mapInArrow(_window_batches, "window long, words_key binary, start int, copies long")
+    windows = suspects.mapInArrow(_window_batches, "window long, words_key long, start int, copies long")
     many = windows.groupBy("window").agg(F.sum("copies").alias("times")).where("times > 1").select("window")
     # A text with copies goes as a whole; only single ones need their places.
+    single = suspects.where("copies = 1")
     starts = (
-        windows.where("copies = 1").select("window", "words_key", "start").join(many, "window")
+        single.mapInArrow(_window_batches, "window long, words_key long, start int, copies long")
+        .select("window", "words_key", "start").join(many, "window")
         .groupBy("words_key").agg(F.collect_list("start").alias("starts"))
     )
-    cut = suspects.where("copies = 1").select("words_key", "text").join(starts, "words_key").mapInArrow(
-        _cut_batches, f"words_key binary, n_removed long, removed {_RANGES}, kept_sha256 string"
+    cut = single.select("words_key", "size", "packed").join(starts, "words_key").mapInArrow(
+        _cut_batches, f"words_key long, n_removed long, removed {_RANGES}, kept binary"
     )
     changed = cut.unionByName(
         texts.where("copies > 1").select(
             "words_key", F.lit(None).cast("long").alias("n_removed"), F.lit(None).cast(_RANGES).alias("removed"),
-            F.sha2(F.lit("").cast("binary"), 256).alias("kept_sha256"),
+            F.unhex(F.sha2(F.lit("").cast("binary"), 256)).alias("kept"),
         )
     )
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n_words").cast("int").alias("end"))).cast(_RANGES)
-    is_cut = F.col("kept_sha256").isNotNull()
+    is_cut = F.col("kept").isNotNull()
     return rows.select("doc_id", "words_key", "n_words", "digest").join(changed, "words_key", "left").select(
         "doc_id",
         "n_words",
         F.when(is_cut, F.coalesce("n_removed", "n_words")).otherwise(F.lit(0)).cast("long").alias("n_removed"),
         F.when(is_cut, F.coalesce("removed", whole)).otherwise(F.array().cast(_RANGES)).alias("removed"),
-        F.coalesce("kept_sha256", "digest").alias("kept_sha256"),
+        F.lower(F.hex(F.coalesce("kept", "digest"))).alias("kept_sha256"),
     )
