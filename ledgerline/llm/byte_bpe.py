@@ -34,7 +34,8 @@ LEAST_SHARE = 1e-6
 LONGEST_FOLDED = 32
 _BUCKETS = 1 << 16
 _UNRANKED = 1 << 60
-_MAX_REMEMBERED = 300_000
+_MAX_REMEMBERED = 150_000
+_ROWS_AT_ONCE = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -171,6 +172,13 @@ class WordIds(dict):
         return ids
 
 
+def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few results are held at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            yield batch.slice(start, _ROWS_AT_ONCE)
+
+
 def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id`` and ``ids`` of every row's whole text."""
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -179,7 +187,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = WordIds(*shared.value)
         split = regex.compile(SPLIT_PATTERN).findall
-        for batch in batches:
+        for batch in sliced(batches):
             rows = [
                 np.fromiter(chain.from_iterable(map(ids_of.__getitem__, split(text.as_py() or ""))), np.int32)
                 for text in batch.column("text")
@@ -199,15 +207,18 @@ def token_bytes(ranks: dict[bytes, int]) -> list[bytes]:
     return tokens
 
 
+def decoded_texts(batch: pa.RecordBatch, tokens: list[bytes]) -> list[bytes | None]:
+    """The bytes of each row's ``ids``."""
+    return [b"".join(map(tokens.__getitem__, row.values.to_numpy())) if row.is_valid else None for row in batch.column("ids")]
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id``, ``ids`` and the decoded bytes (``decoded``) of every row."""
     shared = encoded.sparkSession.sparkContext.broadcast(token_bytes(ranks))
 
     def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
-        for batch in batches:
-            texts = [b"".join(map(token, row.values.to_numpy())) if row.is_valid else None for row in batch.column("ids")]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+        for batch in sliced(batches):
+            yield batch.append_column("decoded", pa.array(decoded_texts(batch, shared.value), pa.binary()))
 
     return encoded.mapInArrow(decoded, f"{_columns(encoded)}, decoded binary")
 

@@ -90,27 +90,28 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     return kept.select("doc_id", "n_words", "n_removed", "kept_sha256")
 
 
-def _digest_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = [row.values.to_numpy().astype("<u4").tobytes() for row in batch.column("ids")]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                pa.array([len(row) // 4 for row in ids], pa.int64()),
-                pa.array([hashlib.sha256(row).hexdigest() for row in ids]),
-                pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in batch.column("decoded")]),
-            ],
-            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-        )
-
-
 def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of their decoded bytes."""
     documents, ranks = read_table(spark, tables_dir, "documents"), tokenizer_ranks()
-    decoded = byte_bpe.decode(byte_bpe.encode(documents, ranks), ranks)
+    tokens = spark.sparkContext.broadcast(byte_bpe.token_bytes(ranks))
+
+    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_bpe.sliced(batches):
+            ids = [row.values.to_numpy().astype("<u4").tobytes() for row in batch.column("ids")]
+            texts = byte_bpe.decoded_texts(batch, tokens.value)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    pa.array([len(row) // 4 for row in ids], pa.int64()),
+                    pa.array([hashlib.sha256(row).hexdigest() for row in ids]),
+                    pa.array([hashlib.sha256(text).hexdigest() for text in texts]),
+                ],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return decoded.mapInArrow(
-        _digest_batches, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return byte_bpe.encode(documents, ranks).mapInArrow(
+        digests, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
 
 
