@@ -50,9 +50,8 @@ def test_secret_patterns_and_random_strings(make_documents):
     source = random.Random(6)
     parts = "get set user name file path count value index table read write list item size text line".split()
     ordinary = [" ".join("_".join(source.choices(parts, k=source.randint(1, 4))) for _ in range(60)) for _ in range(60)]
-    documents = make_documents(texts + ordinary)
-    found = secret_scan.find_secrets(documents, secret_scan.train(documents)).collect()
-    got = {r.doc_id: [tuple(s) for s in r.spans] for r in found if r.doc_id < len(texts)}
+    found = secret_scan.find_secrets(make_documents(texts), secret_scan.train(make_documents(ordinary))).collect()
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in found}
     assert got == {
         0: [("assign", 0, 18)], 1: [], 2: [], 3: [("access", 0, 16)], 4: [], 5: [("hex", 2, 34)], 6: [],
         7: [("random", 4, 4 + len(key))], 8: [], 9: [],
