@@ -190,9 +190,11 @@ def upsert_dim_users(
 
 
 def _published_fact_and_plans(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None):
-    """Publish every fact row by month and write the plan dimension, then
-    read both back from the warehouse tables."""
+    """The published fact and plan dimension, as they are. In a warehouse
+    without a fact, both are built and published first."""
     wh = warehouse or Warehouse.scratch(spark)
+    if wh.exists(spark, publish.FACT_TABLE) and wh.exists(spark, DIM_PLANS):
+        return publish.read_fact(spark, wh), wh.read(spark, DIM_PLANS)
     t = _tables(spark, tables_dir)
     path = publish.create_fact_table(spark, wh)
     publish.write_month_partitioned(fact.conform_types(_fact_exact(t)), path)
@@ -393,13 +395,19 @@ def fact_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_fact(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish all fact rows or none. Returns the fact table after the job,
-    which keeps its previous rows when the fact is refused."""
+    """Publish all fact rows, or raise ``PublishRefused`` and change nothing."""
     wh = warehouse or Warehouse.scratch(spark)
     t = _tables(spark, tables_dir)
     exact = _fact_exact(t)
+    return publish.publish_fact(spark, exact, _dims(t, exact), wh)
+
+
+def fact_after_publishing(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The fact table after an attempt to publish, with its previous rows if
+    the new ones were refused."""
+    wh = warehouse or Warehouse.scratch(spark)
     try:
-        return publish.publish_fact(spark, exact, _dims(t, exact), wh)
+        return publish_fact(spark, tables_dir, wh)
     except publish.PublishRefused:
         publish.create_fact_table(spark, wh)
         return publish.read_fact(spark, wh)
@@ -423,10 +431,11 @@ def fact_month_range(
     start: dt.date = RANGE_START,
     end: dt.date = RANGE_END,
 ) -> DataFrame:
-    """Publish every fact row by month, then read back one range of months."""
+    """One range of months of the published fact, which is built only if there is none."""
     wh = warehouse or Warehouse.scratch(spark)
-    path = publish.create_fact_table(spark, wh)
-    publish.write_month_partitioned(_fact(spark, tables_dir), path)
+    if not wh.exists(spark, publish.FACT_TABLE):
+        path = publish.create_fact_table(spark, wh)
+        publish.write_month_partitioned(_fact(spark, tables_dir), path)
     return publish.fact_month_range(spark, wh, start, end)
 
 

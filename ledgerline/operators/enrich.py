@@ -17,14 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.broadcast import bounded_broadcast
 from ledgerline.schemas import ALIGNED_COLUMNS, PLAN_COLUMNS
 
 
 def subscriber_tariffs(users: DataFrame, plans: DataFrame) -> DataFrame:
     """``user_id`` with each of its customer rows' plan and tariff, for rows
     whose plan names a known tariff exactly."""
-    tariffs = bounded_broadcast(plans.select(*PLAN_COLUMNS))
+    tariffs = plans.select(*PLAN_COLUMNS)
     customers = users.select("user_id", "plan")
     return customers.join(tariffs, customers["plan"] == tariffs["plan_name"], "inner").select(
         "user_id", *PLAN_COLUMNS
@@ -40,7 +39,7 @@ def join_users(usage: DataFrame, users: DataFrame) -> DataFrame:
 def join_plans(usage: DataFrame, plans: DataFrame) -> DataFrame:
     """Inner join of ``plan`` to the tariff's ``plan_name``; rows with no
     known plan are dropped."""
-    tariffs = bounded_broadcast(plans.select(*PLAN_COLUMNS))
+    tariffs = plans.select(*PLAN_COLUMNS)
     return usage.join(tariffs, usage["plan"] == tariffs["plan_name"], "inner").drop("plan")
 
 
@@ -62,7 +61,7 @@ def monthly_usage(aligned: DataFrame, users: DataFrame, plans: DataFrame) -> Dat
 def customer_plan_status(users: DataFrame, plans: DataFrame) -> DataFrame:
     """One row per known user id: whether any of its customer rows names a
     known plan exactly."""
-    names = bounded_broadcast(plans.select("plan_name").distinct())
+    names = plans.select("plan_name").distinct()
     flagged = users.select("user_id", "plan").join(
         names, users["plan"] == names["plan_name"], "left"
     )

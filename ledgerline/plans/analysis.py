@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.billing import bill_total, charge, excess
 from ledgerline.functions.columns import month_start, strict_cast
-from ledgerline.operators.broadcast import collect_bounded
 from ledgerline.plans.reports import DEFAULT_YEAR, filter_year
 from ledgerline.schemas import PLAN_COLUMNS
 
@@ -20,8 +19,6 @@ from ledgerline.schemas import PLAN_COLUMNS
 DISTINCT_RSD = 0.02
 # Rank accuracy of quantile sketches: error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Largest tariff table that is inlined into the repricing expressions.
-MAX_INLINED_TARIFFS = 1_000
 
 
 def top_callers_by_month(stg_calls: DataFrame, n: int = 10) -> DataFrame:
@@ -77,20 +74,14 @@ def approx_call_duration_quantiles(calls: DataFrame, accuracy: int = QUANTILE_AC
     )
 
 
-def _tariff_array(plans: DataFrame) -> Column:
-    """The tariff table inlined as an array literal of structs.
+def _with_tariffs(usage: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each usage row with all tariffs in the array ``_tariffs``.
 
-    The table is small and fixed; ``collect_bounded`` refuses one that is not,
-    so every task receives a bounded constant instead of a join partner.
+    The tariffs are gathered into one row, so this joins a single row to each
+    usage row. An empty tariff table gives an empty array.
     """
-    rows = collect_bounded(plans.select(*PLAN_COLUMNS).distinct(), max_rows=MAX_INLINED_TARIFFS)
-    schema = dict(plans.select(*PLAN_COLUMNS).dtypes)
-    return F.array(
-        *[
-            F.struct(*[F.lit(row[c]).cast(schema[c]).alias(c) for c in PLAN_COLUMNS])
-            for row in rows
-        ]
-    )
+    tariffs = plans.select(*PLAN_COLUMNS).distinct().agg(F.collect_list(F.struct(*PLAN_COLUMNS)).alias("_tariffs"))
+    return usage.crossJoin(tariffs)
 
 
 def _price_under(p: Column) -> dict[str, Column]:
@@ -115,16 +106,16 @@ def _price_under(p: Column) -> dict[str, Column]:
 def reprice_usage_all_plans(aligned: DataFrame, plans: DataFrame) -> DataFrame:
     """Every user-month's usage priced under every tariff.
 
-    The tariffs are inlined as a constant array and expanded per row, so the
-    expansion happens map-side with no join and no shuffle.
+    The tariffs join each row as one array, which is expanded in place.
     """
     keyed = aligned.filter(F.col("user_id").isNotNull() & F.col("month_year").isNotNull())
+    keyed = _with_tariffs(keyed, plans)
     priced = keyed.select(
         "user_id",
         "month_year",
         F.explode(
             F.transform(
-                _tariff_array(plans),
+                "_tariffs",
                 lambda p: F.struct(*[v.alias(k) for k, v in _price_under(p).items()]),
             )
         ).alias("q"),
@@ -144,12 +135,12 @@ def cheapest_plan_by_user_month(aligned: DataFrame, plans: DataFrame) -> DataFra
     """For each user-month with usage, the tariff that would cost least
     (ties to the first name in byte order) and that cost.
 
-    Computed per row as the minimum over the inlined tariffs of
-    (cost, plan name): no shuffle at all.
+    Computed per row as the minimum over the tariffs of (cost, plan name).
     """
     keyed = aligned.filter(F.col("user_id").isNotNull() & F.col("month_year").isNotNull())
+    keyed = _with_tariffs(keyed, plans)
     costs = F.transform(
-        _tariff_array(plans),
+        "_tariffs",
         lambda p: F.struct(
             _price_under(p)["total_revenue"].alias("cost"), p["plan_name"].alias("plan_name")
         ),
@@ -168,14 +159,14 @@ def plan_switch_savings(usage: DataFrame, plans: DataFrame) -> DataFrame:
     on another tariff, and the total the subscribers could have saved.
 
     Each monthly usage row is priced under its own tariff and, from the
-    inlined tariff array, under the cheapest one, in the same pass; only
+    tariff array, under the cheapest one, in the same pass; only
     the per (plan, month) totals are shuffled.
     """
     from ledgerline.plans.fact import price_usage
 
     keyed = usage.filter(F.col("user_id").isNotNull() & F.col("month_year").isNotNull())
-    costs = F.transform(_tariff_array(plans), lambda p: _price_under(p)["total_revenue"])
-    priced = price_usage(keyed).withColumn("_cheapest", F.array_min(costs))
+    costs = F.transform("_tariffs", lambda p: _price_under(p)["total_revenue"])
+    priced = _with_tariffs(price_usage(keyed), plans).withColumn("_cheapest", F.array_min(costs))
     saving = F.col("total_revenue") - F.col("_cheapest")
     return priced.groupBy("plan_name", "month_year").agg(
         F.count(F.lit(1)).alias("user_months"),
@@ -214,11 +205,15 @@ def completed_years(later: Column, earlier: Column) -> Column:
 
 def arpu_by_tenure(fact: DataFrame, dim_users: DataFrame) -> DataFrame:
     """Average monthly bill per plan by completed years since sign-up at the
-    billed month: do long-standing subscribers pay more or less?"""
+    billed month: do long-standing subscribers pay more or less?
+
+    Bills of the sign-up month or dated before it count as year 0.
+    """
     signed = dim_users.select(F.col("user_id").cast("bigint").alias("_uid"), "reg_date")
     rows = fact.filter(F.col("month_year").isNotNull()).withColumn("_uid", F.col("user_id").cast("bigint"))
     joined = rows.join(signed, "_uid", "inner")
-    tenure = completed_years(F.col("month_year"), F.col("reg_date")).alias("tenure_years")
+    years = F.greatest(completed_years(F.col("month_year"), F.col("reg_date")), F.when(F.col("reg_date").isNotNull(), 0))
+    tenure = F.when(F.col("reg_date").isNotNull(), years).alias("tenure_years")
     return joined.groupBy("plan_name", tenure).agg(
         F.count(F.lit(1)).alias("user_months"),
         F.avg("total_revenue").cast("decimal(16,6)").alias("avg_bill"),
@@ -306,9 +301,9 @@ ARPU_BY_TENURE_SQL = _aligned_sql(
           // (2 * count(total_revenue))) / 1000000.0 END AS DECIMAL(16,6)) AS avg_bill,
        CAST(sum(total_revenue) AS DECIMAL(22,2)) AS total_revenue
 FROM (SELECT f.plan_name, f.total_revenue,
-             CAST(year(f.month_year) - year(d.reg_date)
+             CAST(greatest(0, year(f.month_year) - year(d.reg_date)
                   - CASE WHEN month(f.month_year) * 100 + day(f.month_year)
-                              < month(d.reg_date) * 100 + day(d.reg_date) THEN 1 ELSE 0 END
+                              < month(d.reg_date) * 100 + day(d.reg_date) THEN 1 ELSE 0 END)
                   AS INTEGER) AS tenure_years
       FROM fact f
       JOIN (SELECT DISTINCT u.user_id, u.reg_date FROM users u

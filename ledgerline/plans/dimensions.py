@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import date_key
-from ledgerline.operators.broadcast import bounded_broadcast
 from ledgerline.operators.staging import latest_versions
 from ledgerline.schemas import PLAN_COLUMNS, USERS_COLUMNS
 
@@ -141,7 +140,7 @@ def upsert_dim_users(current: DataFrame, batch: DataFrame) -> DataFrame:
     untouched, without being shuffled against the batch.
     """
     batch_rows = batch.select(*USERS_COLUMNS)
-    batch_keys = bounded_broadcast(batch_rows.select("user_id").distinct())
+    batch_keys = batch_rows.select("user_id").distinct()
     untouched = current.join(batch_keys, "user_id", "left_anti")
     touched = current.join(batch_keys, "user_id", "left_semi").select(*USERS_COLUMNS)
     merged = latest_versions(touched.unionByName(batch_rows), ["user_id"], "updated_at")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.columns import instant_from_micros
-from ledgerline.operators.broadcast import bounded_broadcast
 from ledgerline.operators.staging import stage_calls, stage_internet, stage_messages
 from ledgerline.plans.dimensions import upsert_dim_users
 from ledgerline.schemas import KEYS, spark_type
@@ -161,7 +160,7 @@ def merge_staged_feed(
             for r in stored.filter(F.col("increment_id") == inc_id).select("month_year").distinct().collect()
         }
         todo = delta.filter(~_month_in(F.col("month_year"), done)) if done else delta
-        touched = bounded_broadcast(todo.select("month_year").distinct())
+        touched = todo.select("month_year").distinct()
         in_months = stored.join(
             touched, stored["month_year"].eqNullSafe(touched["month_year"]), "left_semi"
         )
@@ -189,7 +188,7 @@ def _month_in(month, months: set):
         cond = cond | month.isin(values)
     if None in months:
         cond = cond | month.isNull()
-    return cond
+    return F.coalesce(cond, F.lit(False))
 
 
 def merge_staged_calls(

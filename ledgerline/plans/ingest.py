@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.broadcast import bounded_broadcast
 from ledgerline.sources.warehouse import Warehouse
 
 BATCH_SIZE = 10_000
 ATTEMPTS = 3
 RETRY_WAIT_SECONDS = 2.0
+LONGEST_WAIT_SECONDS = 30.0
 
 R = TypeVar("R")
 
@@ -47,7 +47,7 @@ def load_audit(df: DataFrame, table_name: str, batch_size: int = BATCH_SIZE) ->
     per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    positioned = located.join(bounded_broadcast(offsets), "_file")
+    positioned = located.join(offsets, "_file")
     batch = (F.floor((F.col("_offset") + F.col("_row")) / batch_size) + 1).cast("int")
     return (
         positioned.groupBy(batch.alias("batch_number"))
@@ -79,7 +79,8 @@ def with_retries(
     wait_seconds: float = RETRY_WAIT_SECONDS,
     sleep: Callable[[float], None] = time.sleep,
 ) -> R:
-    """Run ``action`` up to ``attempts`` times, waiting before each retry;
+    """Run ``action`` up to ``attempts`` times, waiting before each retry,
+    twice as long each time up to ``LONGEST_WAIT_SECONDS``;
     when every attempt fails, the last error is raised."""
     for attempt in range(1, attempts + 1):
         try:
@@ -87,7 +88,7 @@ def with_retries(
         except Exception:
             if attempt == attempts:
                 raise
-            sleep(wait_seconds)
+            sleep(min(wait_seconds * 2 ** (attempt - 1), LONGEST_WAIT_SECONDS))
     raise AssertionError("unreachable")
 
 

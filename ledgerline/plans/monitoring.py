@@ -72,7 +72,7 @@ def _feed_profile(rows: DataFrame, feed: Feed, known_users: DataFrame) -> DataFr
             F.col("unknown_user_rows").cast("bigint"),
         )
     )
-    null_value = F.sum("null_value") if feed.value_col else F.lit(None)
+    null_value = F.coalesce(F.sum("null_value"), F.lit(0)) if feed.value_col else F.lit(None)
     return stacked.agg(
         F.lit(feed.name).alias("feed"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts],

@@ -171,8 +171,10 @@ def publish_valid_fact(
     write_month_partitioned(accepted, path, replace_all)
     write_month_partitioned(rejected, warehouse.path(rejects), replace_all)
     months = [r.month_year for r in accepted.select("month_year").distinct().collect()]
-    if emptied_months:
+    if not replace_all:
+        # A month whose rows all moved to the other table must not keep its old ones.
         rejected_months = {r.month_year for r in rejected.select("month_year").distinct().collect()}
+        emptied_months = {*(emptied_months or ()), *months, *rejected_months}
         empty_months(spark, path, [m for m in emptied_months if m not in set(months)])
         empty_months(
             spark,

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import in_month_range
-from ledgerline.operators.broadcast import bounded_broadcast
 from ledgerline.schemas import FACT_COLUMNS, FACT_REQUIRED, FACT_TYPES, PLAN_NAME_MAX_LENGTH
 
 # Month ranges the warehouse table was first created with: January and
@@ -120,8 +119,8 @@ def _with_dimension_flags(
     join never multiplies fact rows.
     """
     users = dim_users.select(F.col("user_id").cast("bigint").alias("_dim_user")).distinct()
-    plans = bounded_broadcast(dim_plans.select(F.col("plan_name").alias("_dim_plan")).distinct())
-    dates = bounded_broadcast(dim_date.select(F.col("date_key").alias("_dim_date")).distinct())
+    plans = dim_plans.select(F.col("plan_name").alias("_dim_plan")).distinct()
+    dates = dim_date.select(F.col("date_key").alias("_dim_date")).distinct()
     # The join key is a plain column, so the fact leaves this join hash
     # partitioned by it and a later window on (user, month) needs no shuffle.
     keyed = fact.withColumn("_user_key", F.col("user_id").cast("bigint"))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.align import align_staged_union
-from ledgerline.operators.broadcast import bounded_broadcast
 from ledgerline.operators.enrich import monthly_usage
 from ledgerline.plans import dimensions, ingest, publish, reports
 from ledgerline.plans.fact import number_fact, price_usage
@@ -183,7 +182,7 @@ def _refreshed_dimensions(
 def bounded_months(months: DataFrame) -> DataFrame:
     """Distinct first days of the months present (a calendar-bounded table)."""
     firsts = months.select(F.trunc("month_year", "month").alias("month_year")).distinct()
-    return bounded_broadcast(firsts)
+    return firsts
 
 
 def _report_over_accepted_sql() -> str:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import in_year
-from ledgerline.operators.broadcast import bounded_broadcast
 
 DEFAULT_YEAR = 2025
 TOP_PLANS = 20
@@ -32,7 +31,7 @@ def _revenue_aggregates() -> list[Column]:
 
 def join_fact_plans(fact: DataFrame, dim_plans: DataFrame) -> DataFrame:
     """Fact rows whose plan name has a plan dimension row (exact match)."""
-    names = bounded_broadcast(dim_plans.select("plan_name").distinct())
+    names = dim_plans.select("plan_name").distinct()
     return fact.join(names, "plan_name", "inner").select(*fact.columns)
 
 
@@ -188,7 +187,7 @@ def idle_users(
 ) -> DataFrame:
     """Subscribers on a known plan with no usage in the year; under the
     warehouse's rules they get no monthly bill."""
-    names = bounded_broadcast(plans.select(F.col("plan_name").alias("plan")).distinct())
+    names = plans.select(F.col("plan_name").alias("plan")).distinct()
     known = dim_users.select("user_id", "plan").join(names, "plan", "left_semi")
     active = (
         filter_year(aligned, year)

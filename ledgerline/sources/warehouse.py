@@ -44,7 +44,9 @@ class Warehouse:
         """Whether the table has been written (its folder holds Parquet data)."""
         try:
             spark.read.parquet(self.path(name)).schema
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return False
         return True
 

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import from_cents, month_start, strict_cast, to_cents
-from ledgerline.operators.broadcast import bounded_broadcast
 from ledgerline.schemas import CALLS_SCHEMA, KEYS
 from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.streaming.ingest import read_feed_stream
@@ -48,7 +47,7 @@ def upsert_totals(spark: SparkSession, staging_path: str, changed: DataFrame) ->
     changed = changed.checkpoint(eager=True)
     stored = read_staged_totals(spark, staging_path)
     if stored.inputFiles():
-        months = bounded_broadcast(changed.select("month_year").distinct())
+        months = changed.select("month_year").distinct()
         in_months = stored.join(months, stored["month_year"].eqNullSafe(months["month_year"]), "left_semi")
         same_key = in_months["user_id"].eqNullSafe(changed["user_id"]) & in_months["month_year"].eqNullSafe(
             changed["month_year"]

@@ -55,7 +55,7 @@ def test_retries_wait_then_succeed():
         return "done"
 
     assert ingest.with_retries(flaky, sleep=waits.append) == "done"
-    assert len(calls) == 3 and waits == [2.0, 2.0]
+    assert len(calls) == 3 and waits == [2.0, 4.0]
 
 
 def test_retries_raise_the_last_error():
@@ -151,6 +151,6 @@ def test_repeatable_load_survives_two_failed_writes(spark, tmp_path):
     flaky = internet.withColumn("user_id", fail_twice("user_id"))
     waits = []
     out = ingest.load_repeatable(spark, flaky, wh, "internet", "load-a", sleep=waits.append)
-    assert waits == [2.0, 2.0]
+    assert waits == [2.0, 4.0]
     assert out.count() == internet.count()
     assert out.drop("load_id").exceptAll(internet).count() == 0
