@@ -16,9 +16,6 @@ automaton, so repeats are found by counting hashes instead:
 Texts of the same words are handled as one text with a number of copies. Counts
 are combined before they are shuffled, so a passage in a third of all documents
 is no large group anywhere. A null text has no words.
-
-``remove_reference_passages`` treats the other case, a reference that is small
-enough to be sent to every task, with suffix automata.
 """
 
 from __future__ import annotations
