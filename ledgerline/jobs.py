@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import instant_from_micros
 from ledgerline.operators import align as align_ops
 from ledgerline.operators import enrich, staging
 from ledgerline.plans import (
@@ -33,6 +32,7 @@ from ledgerline.schemas import CALLS, CALLS_SCHEMA
 from ledgerline.sources import catalog
 from ledgerline.sources.parquet import load_table, load_tables, table_path
 from ledgerline.sources.parquet import scan_parquet as scan_parquet_path
+from ledgerline.sources.raw import read_raw
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming import ingest as stream_ingest
 from ledgerline.streaming import staging as stream_staging
@@ -223,9 +223,17 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact.conform_types(_fact_exact(_tables(spark, tables_dir)))
 
 
-def _billed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact rows without their ids, for reports that only aggregate them."""
+def _tables_in_year(spark: SparkSession, tables_dir: str, year: int) -> dict[str, DataFrame]:
+    """The input tables, with the feeds' scans limited to one year of usage."""
     t = _tables(spark, tables_dir)
+    dates = {"calls": "call_date", "messages": "message_date", "internet": "session_date"}
+    return t | {feed: reports.filter_year(t[feed], year, date) for feed, date in dates.items()}
+
+
+def _billed(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Fact rows, of one year if given, without their ids, for reports that
+    only aggregate them."""
+    t = _tables(spark, tables_dir) if year is None else _tables_in_year(spark, tables_dir, year)
     return fact.billed_rows(t["calls"], t["messages"], t["internet"], t["users"], t["plans"])
 
 
@@ -243,7 +251,7 @@ def revenue_by_plan_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_components_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each plan's 2025 revenue split into fees and overage charges."""
-    return reports.revenue_components_by_plan(_billed(spark, tables_dir))
+    return reports.revenue_components_by_plan(_billed(spark, tables_dir, reports.DEFAULT_YEAR))
 
 
 def usage_by_plan_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +266,7 @@ def overage_rates_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_users_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 subscribers with the most revenue in 2025."""
-    return reports.top_users_by_revenue(_billed(spark, tables_dir))
+    return reports.top_users_by_revenue(_billed(spark, tables_dir, reports.DEFAULT_YEAR))
 
 
 def monthly_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,7 +276,7 @@ def monthly_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def idle_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribers on a known plan with no usage in 2025."""
-    t = _tables(spark, tables_dir)
+    t = _tables_in_year(spark, tables_dir, reports.DEFAULT_YEAR)
     return reports.idle_users(dimensions.dim_users(t["users"]), t["plans"], _aligned(t))
 
 
@@ -287,7 +295,7 @@ def approx_distinct_users_by_plan(spark: SparkSession, tables_dir: str) -> DataF
 
 def approx_revenue_quantiles_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile bill per plan in 2025."""
-    return analysis.approx_revenue_quantiles_by_plan(_billed(spark, tables_dir))
+    return analysis.approx_revenue_quantiles_by_plan(_billed(spark, tables_dir, reports.DEFAULT_YEAR))
 
 
 def approx_call_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -486,13 +494,13 @@ def ingest_since_watermark(
     one at the latest arrival, each run taking only rows past the stored mark."""
     wh = warehouse or Warehouse.scratch(spark)
     source = load_table(spark, tables_dir, "messages")
-    latest = instant_from_micros(source.agg(F.unix_micros(F.max("loaded_at"))).collect()[0][0])
+    latest = incremental.latest_arrival(source)
     out = source.limit(0)
     cutoffs = list(WATERMARK_CUTOFFS)
     if latest is not None:
         cutoffs.append(latest)
     for cutoff in sorted(cutoffs):
-        out = incremental.ingest_since_watermark(spark, wh, source, "raw.messages", cutoff)
+        out = incremental.ingest_since_watermark(spark, wh, source, "messages", cutoff)
     return out
 
 
@@ -536,18 +544,15 @@ def daily_refresh(
     warehouse: Warehouse | None = None,
     cutoff: dt.datetime = DAILY_CUTOFF,
 ) -> DataFrame:
-    """Replay the feeds' arrival history as two runs: a full refresh over the
-    rows that arrived before ``cutoff``, then an incremental run over the
-    rest. The final report equals a full refresh over all rows."""
+    """Take in the usage that arrived since the warehouse's last run. One that
+    was never refreshed first gets a full refresh over the rows that arrived
+    before ``cutoff``. The report equals a full refresh's over all rows."""
     wh = warehouse or Warehouse.scratch(spark)
     t = _tables(spark, tables_dir)
-    mark = F.lit(cutoff)
-    before = {**t, **{f: t[f].filter(F.col("loaded_at") < mark) for f in refresh.FEEDS}}
-    after = {f: t[f].filter(F.col("loaded_at") >= mark) for f in refresh.FEEDS}
-    refresh.warehouse_refresh(spark, wh, before)
-    return refresh.daily_refresh(
-        spark, wh, after, t["users"], t["plans"], f"arrivals since {cutoff.isoformat()}"
-    )
+    if refresh.refresh_marks(spark, wh)[0] is None:
+        before = {f: t[f].filter(F.col("loaded_at") < F.lit(cutoff)) for f in refresh.FEEDS}
+        refresh.warehouse_refresh(spark, wh, {**t, **before})
+    return refresh.daily_refresh(spark, wh, t, t["users"], t["plans"])
 
 
 # --- streaming -----------------------------------------------------------------------------
@@ -573,7 +578,8 @@ def stream_ingest_usage(
         spark,
         source,
         CALLS_SCHEMA,
-        wh.path("raw.calls"),
+        wh,
+        "calls",
         wh.path("state.stream_ingest_calls"),
         file_glob=pattern,
     )
@@ -611,8 +617,9 @@ def scan_named_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_raw(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the calls file to ``raw.calls`` and return the raw table."""
     wh = warehouse or Warehouse.scratch(spark)
-    ingest.append_raw(load_table(spark, tables_dir, "calls"), wh, "calls")
-    return wh.read(spark, "raw.calls")
+    calls = load_table(spark, tables_dir, "calls")
+    ingest.append_raw(calls, wh, "calls")
+    return read_raw(spark, wh, "calls", calls.schema)
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

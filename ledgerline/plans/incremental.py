@@ -22,6 +22,7 @@ from ledgerline.operators.staging import stage_calls, stage_internet, stage_mess
 from ledgerline.plans.dimensions import upsert_dim_users
 from ledgerline.schemas import KEYS, spark_type
 from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.sources.raw import read_raw, write_load
 from ledgerline.sources.warehouse import Warehouse
 
 APPLIED_INCREMENTS = "state.applied_increments"
@@ -116,6 +117,13 @@ def record_increment(spark: SparkSession, warehouse: Warehouse, target: str, lab
     row.write.mode("append").parquet(warehouse.path(APPLIED_INCREMENTS))
 
 
+def forget_increments(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Empty the ledger, for staged tables that are rebuilt from all rows."""
+    if warehouse.exists(spark, APPLIED_INCREMENTS):
+        schema = warehouse.read(spark, APPLIED_INCREMENTS).schema
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(warehouse.path(APPLIED_INCREMENTS))
+
+
 def _same_key(left: DataFrame, right: DataFrame) -> Column:
     """Key equality where NULL matches NULL (staged keys treat NULL as a value)."""
     cond = F.lit(True)
@@ -210,55 +218,61 @@ def _add_nullable(a: str, b: str) -> Column:
     )
 
 
-def _watermark_path(warehouse: Warehouse, target: str) -> str:
-    """The mark is kept inside the target's folder; Spark skips paths that
+def _watermark_path(warehouse: Warehouse, table: str) -> str:
+    """The mark is kept inside the table's folder; Spark skips paths that
     start with ``_`` when it reads the table, so readers never see it."""
-    return f"{warehouse.path(target)}/_watermark"
+    return f"{warehouse.path(f'raw.{table}')}/_watermark"
 
 
-def stored_watermark(spark: SparkSession, warehouse: Warehouse, target: str):
-    """The high-water mark of ``loaded_at`` stored with a target (or None)."""
+def stored_watermark(spark: SparkSession, warehouse: Warehouse, table: str) -> dt.datetime | None:
+    """The high-water mark of ``loaded_at`` stored with a raw table (or None)."""
     try:
-        marks = spark.read.parquet(_watermark_path(warehouse, target))
-        marks.schema
-    except AnalysisException:
+        marks = spark.read.parquet(_watermark_path(warehouse, table))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    micros = marks.agg(F.unix_micros(F.max("mark"))).collect()[0][0]
-    return instant_from_micros(micros)
+    return instant_from_micros(marks.agg(F.unix_micros(F.max("mark"))).collect()[0][0])
+
+
+def store_watermark(spark: SparkSession, warehouse: Warehouse, table: str, mark: dt.datetime) -> None:
+    spark.createDataFrame([(table, mark)], "target string, mark timestamp").write.mode("append").parquet(
+        _watermark_path(warehouse, table)
+    )
+
+
+def latest_arrival(feed: DataFrame) -> dt.datetime | None:
+    return instant_from_micros(feed.agg(F.unix_micros(F.max("loaded_at"))).collect()[0][0])
+
+
+def arrivals(feed: DataFrame, since: dt.datetime | None, until: dt.datetime) -> DataFrame:
+    """Rows with ``since < loaded_at <= until`` (all up to ``until`` without a ``since``)."""
+    rows = feed.filter(F.col("loaded_at") <= F.lit(until))
+    return rows if since is None else rows.filter(F.col("loaded_at") > F.lit(since))
+
+
+# Load that holds a raw table's rows up to its first mark.
+FIRST_LOAD = "since-start"
 
 
 def ingest_since_watermark(
     spark: SparkSession,
     warehouse: Warehouse,
     source: DataFrame,
-    target: str,
+    table: str,
     cutoff: dt.datetime,
 ) -> DataFrame:
-    """Append source rows with ``mark < loaded_at <= cutoff`` to the target,
+    """Append source rows with ``mark < loaded_at <= cutoff`` to ``raw.<table>``,
     then move the mark to the cutoff.
 
-    A run writes its rows into its own load partition with dynamic overwrite,
-    so a failed run (the mark has not moved) is simply repeated without
-    duplicates. Returns the target's rows.
+    A run's load is named by the mark it starts from, so repeating a failed
+    run (the mark has not moved) replaces its rows, whatever the new cutoff.
+    Returns the table's rows.
     """
-    mark = stored_watermark(spark, warehouse, target)
+    mark = stored_watermark(spark, warehouse, table)
     cutoff_utc = cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=dt.timezone.utc)
     if mark is None or mark < cutoff_utc:
-        window = F.col("loaded_at") <= F.lit(cutoff_utc)
-        if mark is not None:
-            window = window & (F.col("loaded_at") > F.lit(mark))
-        load_id = f"{mark.isoformat() if mark else 'start'}--{cutoff_utc.isoformat()}"
-        rows = source.filter(window).withColumn("load_id", F.lit(load_id))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(warehouse.path(target))
-        )
-        spark.createDataFrame(
-            [(target, cutoff_utc)], "target string, mark timestamp"
-        ).write.mode("append").parquet(_watermark_path(warehouse, target))
-    if not warehouse.exists(spark, target):
-        return source.limit(0)
-    schema = T.StructType([*source.schema.fields, T.StructField("load_id", T.StringType())])
-    return warehouse.read(spark, target, schema).select(*source.columns)
+        load_id = f"since-{mark:%Y%m%dT%H%M%S.%f}" if mark else FIRST_LOAD
+        write_load(arrivals(source, mark, cutoff_utc), warehouse, table, load_id)
+        store_watermark(spark, warehouse, table, cutoff_utc)
+    return read_raw(spark, warehouse, table, source.schema)

@@ -10,13 +10,14 @@ offset table, never an ordered pass over all rows.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ledgerline.sources.raw import read_raw, write_load
 from ledgerline.sources.warehouse import Warehouse
 
 BATCH_SIZE = 10_000
@@ -30,7 +31,7 @@ R = TypeVar("R")
 def append_raw(df: DataFrame, warehouse: Warehouse, table: str) -> None:
     """Append every row and column unchanged to ``raw.<table>`` (created if
     missing). Nothing is deduplicated: loading twice doubles the rows."""
-    df.write.mode("append").parquet(warehouse.path(f"raw.{table}"))
+    write_load(df, warehouse, table, f"append-{uuid.uuid4().hex}")
 
 
 def load_audit(df: DataFrame, table_name: str, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -105,26 +106,12 @@ def load_repeatable(
     """Load rows into ``raw.<table>`` under ``load_id`` so that retries and
     reruns never duplicate or lose rows.
 
-    The rows are written to the load's own partition with dynamic partition
-    overwrite: each successful attempt replaces exactly that load, and a
+    Each successful attempt replaces exactly that load, also by no rows, and a
     failed attempt leaves at most a state the next attempt replaces. Other
     loads are untouched. Returns the table's rows for this load.
     """
-    target = warehouse.path(f"raw.{table}")
-    tagged = df.withColumn("load_id", F.lit(load_id))
-
-    def write() -> None:
-        (
-            tagged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(target)
-        )
-
-    with_retries(write, attempts, wait_seconds, sleep)
-    schema = T.StructType([*df.schema.fields, T.StructField("load_id", T.StringType())])
-    stored = spark.read.schema(schema).parquet(target)
-    return stored.filter(F.col("load_id") == load_id).select(*df.columns, "load_id")
+    with_retries(lambda: write_load(df, warehouse, table, load_id), attempts, wait_seconds, sleep)
+    return read_raw(spark, warehouse, table, df.schema, load_id).withColumn("load_id", F.lit(load_id))
 
 
 # DuckDB statement of the calls file's batch audit: full batches of 10,000

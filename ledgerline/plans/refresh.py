@@ -5,59 +5,65 @@ the three feeds, writes the dimensions, builds and checks the fact,
 publishes the accepted rows by month (quarantining the rest) and returns
 the yearly revenue report read back from the published tables.
 
-``daily_refresh`` takes only newly arrived usage: it lands it under its own
-load id, merges it into the staged tables, rebuilds and republishes just the
-months whose staged rows changed, and returns the same report. Both are safe
-to rerun: landing replaces a load id's rows, merges are recorded in a
-ledger, and publishing replaces whole months.
+``daily_refresh`` takes only usage that arrived since the last run: it lands
+it under its own load id, merges it into the staged tables, rebuilds and
+republishes just the months whose staged rows changed, and returns the same
+report. Both are safe to rerun: landing replaces a load id's rows, merges are
+recorded in a ledger, and publishing replaces whole months.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ledgerline.functions.columns import instant_from_micros
 from ledgerline.operators.align import align_staged_union
 from ledgerline.operators.enrich import monthly_usage
-from ledgerline.plans import dimensions, ingest, publish, reports
+from ledgerline.plans import dimensions, publish, reports
 from ledgerline.plans.fact import number_fact, price_usage
 from ledgerline.plans.incremental import (
+    FIRST_LOAD,
     STAGE_FUNCTIONS,
     STAGED_TABLES,
     _materialise,
-    increment_applied,
-    increment_id,
+    arrivals,
+    forget_increments,
+    ingest_since_watermark,
+    latest_arrival,
     merge_staged_feed,
     read_staged,
-    record_increment,
+    store_watermark,
+    stored_watermark,
 )
+from ledgerline.sources.raw import read_raw, replace_loads
 from ledgerline.sources.warehouse import Warehouse
 
 FEEDS = ("calls", "messages", "internet")
 DIM_USERS = "gold.dim_users"
 DIM_PLANS = "gold.dim_plans"
 DIM_DATE = "gold.dim_date"
-REFRESH_LEDGER = "refresh.daily"
+REFRESH_RUNS = "state.refresh_runs"
+BEFORE_ALL = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def land_inputs(
-    spark: SparkSession, warehouse: Warehouse, inputs: dict[str, DataFrame], load_id: str
+    spark: SparkSession, warehouse: Warehouse, inputs: dict[str, DataFrame]
 ) -> dict[str, DataFrame]:
-    """Land each input under ``load_id`` (a rerun replaces that load) and
-    return the raw tables, all loads included."""
+    """Replace the raw tables by the inputs, and return them. Each feed's
+    high-water mark is set, so later loads by arrival time go on from there."""
     raw = {}
     for name, df in inputs.items():
-        ingest.load_repeatable(spark, df, warehouse, name, load_id)
-        raw[name] = read_raw(spark, warehouse, name, df)
+        replace_loads(df, warehouse, name, FIRST_LOAD)
+        raw[name] = read_raw(spark, warehouse, name, df.schema)
+        latest = latest_arrival(raw[name]) if name in FEEDS else None
+        if latest is not None:
+            store_watermark(spark, warehouse, name, latest)
     return raw
 
 
-def read_raw(spark: SparkSession, warehouse: Warehouse, name: str, like: DataFrame) -> DataFrame:
-    schema = T.StructType([*like.schema.fields, T.StructField("load_id", T.StringType())])
-    return warehouse.read(spark, f"raw.{name}", schema).select(*like.columns)
-
-
 def stage_feeds(spark: SparkSession, warehouse: Warehouse, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Rebuild the three staged tables from the raw feeds."""
     for feed in FEEDS:
@@ -107,23 +113,45 @@ def report(spark: SparkSession, warehouse: Warehouse, year: int) -> DataFrame:
     )
 
 
+def _write_runs(spark: SparkSession, warehouse: Warehouse, runs: list[tuple], mode: str) -> None:
+    rows = spark.createDataFrame(runs, "until timestamp, finished boolean")
+    rows.write.mode(mode).parquet(warehouse.path(REFRESH_RUNS))
+
+
+def refresh_marks(
+    spark: SparkSession, warehouse: Warehouse
+) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """Arrival times up to which the warehouse is refreshed, and up to which a
+    run was begun. Both are None before the first full refresh has finished."""
+    runs = warehouse.read_or_none(spark, REFRESH_RUNS)
+    if runs is None:
+        return None, None
+    until = F.unix_micros("until")
+    finished, begun = runs.agg(F.max(F.when(F.col("finished"), until)), F.max(until)).collect()[0]
+    return instant_from_micros(finished), instant_from_micros(begun)
+
+
 def warehouse_refresh(
     spark: SparkSession,
     warehouse: Warehouse,
     inputs: dict[str, DataFrame],
-    load_id: str = "full",
     year: int = reports.DEFAULT_YEAR,
 ) -> DataFrame:
     """The whole batch job from input tables to the yearly revenue report.
 
-    Publishing replaces the whole fact and reject tables, so a rerun on the
-    same inputs gives the same tables and the same report.
+    It replaces the raw, staged and published tables whole, whatever loads and
+    daily runs came before, so a rerun on the same inputs gives the same tables
+    and the same report.
     """
-    raw = land_inputs(spark, warehouse, inputs, load_id)
+    _write_runs(spark, warehouse, [], "overwrite")
+    raw = land_inputs(spark, warehouse, inputs)
+    forget_increments(spark, warehouse)
     staged = stage_feeds(spark, warehouse, raw)
     fact_exact = fact_from_staged(staged, raw["users"], raw["plans"])
     dims = write_dimensions(spark, warehouse, raw["users"], raw["plans"], fact_exact)
     publish.publish_valid_fact(spark, fact_exact, dims, warehouse, replace_all=True)
+    marks = [stored_watermark(spark, warehouse, feed) for feed in FEEDS]
+    _write_runs(spark, warehouse, [(max([m for m in marks if m], default=BEFORE_ALL), True)], "append")
     return report(spark, warehouse, year)
 
 
@@ -141,23 +169,46 @@ def _in_months(df: DataFrame, months: list) -> DataFrame:
 def daily_refresh(
     spark: SparkSession,
     warehouse: Warehouse,
-    new_feeds: dict[str, DataFrame],
+    feeds: dict[str, DataFrame],
     users: DataFrame,
     plans: DataFrame,
-    label: str,
     year: int = reports.DEFAULT_YEAR,
 ) -> DataFrame:
-    """Take in newly arrived usage and republish only the affected months.
+    """Take in usage that arrived since the last run and republish only the
+    affected months of a warehouse that was refreshed in full before.
 
-    ``label`` names the arrival batch (for example its arrival window); a
-    batch already applied is skipped, so a repeated run changes nothing.
+    ``feeds`` may hold older rows too; they are not taken again. The end of a
+    run's arrival window is stored before the run begins. A run that failed is
+    finished over its own window first, then newer arrivals follow.
     """
-    if increment_applied(spark, warehouse, REFRESH_LEDGER, label):
-        return report(spark, warehouse, year)
-    land_inputs(spark, warehouse, new_feeds, f"batch-{increment_id(label)}")
+    since, begun = refresh_marks(spark, warehouse)
+    if since is None:
+        raise ValueError("a daily run needs a warehouse whose full refresh has finished")
+    latest = [latest_arrival(feeds[feed]) for feed in FEEDS]
+    for until in sorted({begun, max([m for m in latest if m], default=since)}):
+        if until > since:
+            _write_runs(spark, warehouse, [(until, False)], "append")
+            _take_in(spark, warehouse, feeds, users, plans, since, until)
+            _write_runs(spark, warehouse, [(until, True)], "append")
+            since = until
+    return report(spark, warehouse, year)
+
+
+def _take_in(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    feeds: dict[str, DataFrame],
+    users: DataFrame,
+    plans: DataFrame,
+    since: dt.datetime,
+    until: dt.datetime,
+) -> None:
+    """Land, stage and republish the usage of one arrival window."""
     touched: set = set()
     for feed in FEEDS:
-        touched.update(merge_staged_feed(spark, warehouse, feed, new_feeds[feed], label))
+        ingest_since_watermark(spark, warehouse, feeds[feed], feed, until)
+        new_rows = arrivals(feeds[feed], since, until)
+        touched.update(merge_staged_feed(spark, warehouse, feed, new_rows, f"since {since.isoformat()}"))
     months = sorted(touched, key=lambda m: (m is not None, m))
     if months:
         staged = {feed: _in_months(read_staged(spark, warehouse, feed), months) for feed in FEEDS}
@@ -165,8 +216,6 @@ def daily_refresh(
         fact_exact = fact_from_staged(staged, users, plans, start_id=first_id)
         dims = _refreshed_dimensions(spark, warehouse, users, plans, fact_exact)
         publish.publish_valid_fact(spark, fact_exact, dims, warehouse, emptied_months=months)
-    record_increment(spark, warehouse, REFRESH_LEDGER, label)
-    return report(spark, warehouse, year)
 
 
 def _refreshed_dimensions(

@@ -1,18 +1,22 @@
 """Streaming ingestion of a usage feed into its raw table.
 
 The feed is read as a stream of appended Parquet files with the declared
-schema. The Parquet sink keeps a log of committed micro-batches next to the
-data and the query keeps its progress in a checkpoint folder, so a query
-that is stopped and restarted resumes after the last committed batch: every
-input row lands exactly as many times as it occurs, however late it is.
+schema. The query keeps its progress in a checkpoint folder, and each
+micro-batch is a load of the raw table named by that folder and the batch's
+number. A batch repeated after a failure replaces its own rows: every input
+row lands exactly as many times as it occurs, however late it is.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerline.sources.raw import read_raw, write_load
+from ledgerline.sources.warehouse import Warehouse
+
 
 def read_feed_stream(
     spark: SparkSession,
@@ -33,29 +37,25 @@ def stream_feed_to_raw(
     spark: SparkSession,
     source_dir: str,
     schema: StructType,
-    sink_path: str,
+    warehouse: Warehouse,
+    table: str,
     checkpoint_path: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Append every file that has arrived so far to the raw table, then stop.
+    """Append every file that has arrived so far to ``raw.<table>``, then stop.
 
     Runs with an ``availableNow`` trigger: all files present when it starts
     are consumed in micro-batches and the query ends, leaving its progress in
     ``checkpoint_path`` for the next run. Returns the raw table's rows.
     """
     stream = read_feed_stream(spark, source_dir, schema, file_glob, max_files_per_trigger)
+    stream_id = hashlib.sha256(checkpoint_path.encode()).hexdigest()[:16]
     query = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
+        stream.writeStream.option("checkpointLocation", checkpoint_path)
+        .foreachBatch(lambda batch, number: write_load(batch, warehouse, table, f"stream-{stream_id}-{number}"))
         .trigger(availableNow=True)
-        .start(sink_path)
+        .start()
     )
     query.awaitTermination()
-    try:
-        landed = spark.read.schema(schema).parquet(sink_path)
-        landed.schema
-    except AnalysisException:
-        landed = spark.createDataFrame([], schema)
-    return landed
+    return read_raw(spark, warehouse, table, schema)

@@ -86,9 +86,9 @@ def test_watermark_runs_load_each_row_once(spark, tmp_path):
     messages = load_table(spark, tables_dir("odd"), "messages")
     latest = instant_from_micros(messages.agg(F.unix_micros(F.max("loaded_at"))).collect()[0][0])
     cut = dt.datetime(2025, 1, 15, tzinfo=dt.timezone.utc)
-    incremental.ingest_since_watermark(spark, wh, messages, "raw.messages", cut)
-    incremental.ingest_since_watermark(spark, wh, messages, "raw.messages", cut)
-    out = incremental.ingest_since_watermark(spark, wh, messages, "raw.messages", latest)
+    incremental.ingest_since_watermark(spark, wh, messages, "messages", cut)
+    incremental.ingest_since_watermark(spark, wh, messages, "messages", cut)
+    out = incremental.ingest_since_watermark(spark, wh, messages, "messages", latest)
     assert out.count() == messages.count()
     assert out.exceptAll(messages).count() == 0 and messages.exceptAll(out).count() == 0
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from ledgerline import jobs
-from ledgerline.plans import publish, refresh
+from ledgerline.plans import publish
 from ledgerline.schemas import FACT_COLUMNS
 from ledgerline.sources.parquet import load_tables
 from ledgerline.sources.warehouse import Warehouse
@@ -41,11 +41,7 @@ def test_daily_run_ends_equal_to_a_full_refresh(spark, tmp_path):
     daily_fact = publish.read_fact(spark, daily_wh)
     assert _same(full_fact.select(*NO_ID), daily_fact.select(*NO_ID))
     assert daily_fact.select("fact_id").distinct().count() == daily_fact.count()
-    t = load_tables(spark, folder)
-    cut = F.lit(jobs.DAILY_CUTOFF)
-    after = {f: t[f].filter(F.col("loaded_at") >= cut) for f in refresh.FEEDS}
-    label = f"arrivals since {jobs.DAILY_CUTOFF.isoformat()}"
-    refresh.daily_refresh(spark, daily_wh, after, t["users"], t["plans"], label)
+    jobs.daily_refresh(spark, folder, daily_wh)
     assert _same(publish.read_fact(spark, daily_wh), daily_fact)
 
 

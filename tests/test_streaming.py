@@ -10,6 +10,7 @@ from conftest import tables_dir
 from ledgerline.operators.staging import stage_calls
 from ledgerline.schemas import CALLS_SCHEMA
 from ledgerline.sources.parquet import load_table
+from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming.ingest import stream_feed_to_raw
 from ledgerline.streaming.staging import stream_stage_calls
 
@@ -45,16 +46,16 @@ def test_stream_ingest_and_staging_survive_restarts(spark, tmp_path):
     parts = _arrivals(spark, calls, str(tmp_path / "parts"), ["2024-12-01", "2025-03-01"])
     source = tmp_path / "incoming"
     source.mkdir()
-    raw, raw_ckpt = str(tmp_path / "raw_calls"), str(tmp_path / "raw_ckpt")
+    wh, raw_ckpt = Warehouse(str(tmp_path / "wh")), str(tmp_path / "raw_ckpt")
     stg, stg_ckpt = str(tmp_path / "stg_calls"), str(tmp_path / "stg_ckpt")
     for i, part in enumerate(parts):
         _move_in(spark, part, source, f"calls_{i}")
         landed = stream_feed_to_raw(
-            spark, str(source), CALLS_SCHEMA, raw, raw_ckpt, "calls_*.parquet", max_files_per_trigger=1
+            spark, str(source), CALLS_SCHEMA, wh, "calls", raw_ckpt, "calls_*.parquet", max_files_per_trigger=1
         )
         staged = stream_stage_calls(spark, str(source), stg, stg_ckpt, "calls_*.parquet", max_files_per_trigger=1)
     assert landed.exceptAll(calls).count() == 0 and calls.exceptAll(landed).count() == 0
     full = stage_calls(calls)
     assert staged.exceptAll(full).count() == 0 and full.exceptAll(staged).count() == 0
-    again = stream_feed_to_raw(spark, str(source), CALLS_SCHEMA, raw, raw_ckpt, "calls_*.parquet")
+    again = stream_feed_to_raw(spark, str(source), CALLS_SCHEMA, wh, "calls", raw_ckpt, "calls_*.parquet")
     assert again.count() == calls.count()
