@@ -151,7 +151,7 @@ def dim_plans(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None
 def dim_date(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build and write ``gold.dim_date`` over the months of the fact."""
     wh = warehouse or Warehouse.scratch(spark)
-    dim = dimensions.dim_date(_fact_exact(_tables(spark, tables_dir)))
+    dim = dimensions.dim_date(_billed(spark, tables_dir))
     return _write_dimension(spark, dim, wh, DIM_DATE)
 
 
@@ -347,12 +347,7 @@ def unbilled_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month: usage staged, billed and left unbilled."""
     t = _tables(spark, tables_dir)
-    aligned = _aligned(t)
-    return monitoring.usage_reconciliation(
-        aligned,
-        fact.billed_rows(t["calls"], t["messages"], t["internet"], t["users"], t["plans"]),
-        monitoring.unbilled_usage(aligned, t["users"], t["plans"]),
-    )
+    return monitoring.usage_reconciliation(_aligned(t), t["users"], t["plans"])
 
 
 # --- constraint checks -------------------------------------------------------------

@@ -161,43 +161,36 @@ def unbilled_usage(aligned: DataFrame, users: DataFrame, plans: DataFrame) -> Da
     )
 
 
-def _sum_or_zero(col: str, kind: str):
-    return F.coalesce(F.sum(col), F.lit(0)).cast(kind)
-
-
-def _monthly_measures(df: DataFrame, prefix: str) -> DataFrame:
-    return df.groupBy("month_year").agg(
-        _sum_or_zero("total_calls", "bigint").alias(f"{prefix}_calls"),
-        _sum_or_zero("total_call_minutes", "decimal(22,2)").alias(f"{prefix}_minutes"),
-        _sum_or_zero("total_messages", "bigint").alias(f"{prefix}_messages"),
-        _sum_or_zero("total_mb_used", "decimal(24,2)").alias(f"{prefix}_mb"),
+def bills_per_month(users: DataFrame, plans: DataFrame) -> DataFrame:
+    """How many bills a month of usage gives each user: one for every customer
+    row and tariff whose plan names are equal."""
+    return (
+        users.select("user_id", F.col("plan").alias("plan_name"))
+        .join(plans.select("plan_name"), "plan_name")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("bills"))
     )
 
 
-def usage_reconciliation(aligned: DataFrame, fact: DataFrame, unbilled: DataFrame) -> DataFrame:
+def usage_reconciliation(aligned: DataFrame, users: DataFrame, plans: DataFrame) -> DataFrame:
     """Per month: usage staged from the feeds, billed in the fact and left
-    unbilled. Each side is reduced to one row per month before the joins,
-    which match months null-safely so a NULL month is reconciled too."""
-    staged = _monthly_measures(aligned, "staged")
-    billed = _monthly_measures(fact, "billed")
-    lost = _monthly_measures(unbilled, "unbilled")
-
-    def attach(left: DataFrame, right: DataFrame) -> DataFrame:
-        r = right.withColumnRenamed("month_year", "_m")
-        return left.join(r, left["month_year"].eqNullSafe(r["_m"]), "left").drop("_m")
-
-    out = attach(attach(staged, billed), lost)
-    cols = ["month_year"]
-    for measure, kind in (
-        ("calls", "bigint"),
-        ("minutes", "decimal(22,2)"),
-        ("messages", "bigint"),
-        ("mb", "decimal(24,2)"),
+    unbilled. Usage counts once for each bill it appears in, so all three
+    follow from one pass over the aligned usage."""
+    counted = aligned.join(bills_per_month(users, plans), "user_id", "left").withColumn(
+        "bills", F.coalesce("bills", F.lit(0))
+    )
+    sums = []
+    for measure, column, kind in (
+        ("calls", "total_calls", "bigint"),
+        ("minutes", "total_call_minutes", "decimal(22,2)"),
+        ("messages", "total_messages", "bigint"),
+        ("mb", "total_mb_used", "decimal(24,2)"),
     ):
-        for prefix in ("staged", "billed", "unbilled"):
-            name = f"{prefix}_{measure}"
-            cols.append(F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name))
-    return out.select(*cols)
+        usage = F.col(column)
+        parts = {"staged": usage, "billed": usage * F.col("bills"), "unbilled": F.when(F.col("bills") == 0, usage)}
+        for prefix, part in parts.items():
+            sums.append(F.coalesce(F.sum(part), F.lit(0)).cast(kind).alias(f"{prefix}_{measure}"))
+    return counted.groupBy("month_year").agg(*sums)
 
 
 def feed_combination_counts(aligned_with_origin: DataFrame) -> DataFrame:

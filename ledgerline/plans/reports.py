@@ -155,8 +155,7 @@ def top_users_by_revenue(fact: DataFrame, year: int = DEFAULT_YEAR, n: int = 100
 def monthly_revenue_trend(fact: DataFrame) -> DataFrame:
     """Revenue per month with the previous calendar month's total and the change.
 
-    The previous month is found by joining the monthly totals to themselves
-    shifted by one month, so there is no global window over the months.
+    The window runs over the monthly totals, one row per calendar month.
     """
     monthly = (
         fact.filter(F.col("month_year").isNotNull())
@@ -166,19 +165,11 @@ def monthly_revenue_trend(fact: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("fact_rows"),
         )
     )
-    prior = monthly.select(
-        F.add_months("month_year", 1).alias("month_year"),
-        F.col("total_revenue").alias("prior_month_revenue"),
-    )
-    joined = monthly.join(prior, "month_year", "left")
-    return joined.select(
-        "month_year",
-        "total_revenue",
-        "fact_rows",
-        "prior_month_revenue",
-        (F.col("total_revenue") - F.col("prior_month_revenue")).cast("decimal(23,2)").alias(
-            "revenue_change"
-        ),
+    by_month = Window.orderBy("month_year")
+    follows = F.lag("month_year").over(by_month) == F.add_months("month_year", -1)
+    prior = F.when(follows, F.lag("total_revenue").over(by_month))
+    return monthly.withColumn("prior_month_revenue", prior).withColumn(
+        "revenue_change", (F.col("total_revenue") - F.col("prior_month_revenue")).cast("decimal(23,2)")
     )
 
 

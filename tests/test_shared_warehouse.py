@@ -122,3 +122,10 @@ def test_yearly_reports_push_the_year_to_every_feed(spark, job):
     for column in ("call_date", "message_date", "session_date"):
         assert f"GreaterThanOrEqual({column},2025-01-01)" in plan
         assert f"LessThan({column},2026-01-01)" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.usage_reconciliation, jobs.monthly_revenue_trend])
+def test_monthly_totals_read_each_feed_once(spark, job):
+    plan = job(spark, FOLDER)._jdf.queryExecution().executedPlan().toString()
+    for feed in refresh.FEEDS:
+        assert plan.count(f"{feed}.parquet") == 1
