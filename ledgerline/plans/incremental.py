@@ -63,7 +63,8 @@ def upsert_dimension_table(
 def write_staged_months(df: DataFrame, path: str) -> None:
     """Replace the month partitions present in ``df`` (NULL month included)."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "month_year")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month_year")
         .parquet(path)

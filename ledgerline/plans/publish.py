@@ -63,14 +63,13 @@ def write_month_partitioned(df: DataFrame, path: str, replace_all: bool = False)
     ``replace_all`` replace the whole table.
 
     Dynamic overwrite is set on the writer, which applies to a path-based
-    write. Rows are not regrouped by month before writing: a month can hold
-    a large share of the data, so each task writes the months it holds (Spark
-    sorts a task's rows by month, keeping one file open at a time). A fact
-    numbered by ``number_fact`` is already range-partitioned by month and
-    user, so its tasks each write one or two months.
+    write. Rows are first rebalanced by month: each month goes to few tasks,
+    and adaptive execution splits a large month over several, so the number of
+    files follows the size of the data.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "month_year")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy("month_year")
         .parquet(path)

@@ -69,7 +69,8 @@ def stage_feeds(spark: SparkSession, warehouse: Warehouse, raw: dict[str, DataFr
     for feed in FEEDS:
         staged = STAGE_FUNCTIONS[feed](raw[feed])
         (
-            staged.write.mode("overwrite")
+            staged.hint("rebalance", "month_year")
+            .write.mode("overwrite")
             .partitionBy("month_year")
             .parquet(warehouse.path(STAGED_TABLES[feed]))
         )

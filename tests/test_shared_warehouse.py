@@ -129,3 +129,11 @@ def test_monthly_totals_read_each_feed_once(spark, job):
     plan = job(spark, FOLDER)._jdf.queryExecution().executedPlan().toString()
     for feed in refresh.FEEDS:
         assert plan.count(f"{feed}.parquet") == 1
+
+
+def test_rows_spread_over_many_tasks_are_written_as_one_file_a_month(spark, tmp_path):
+    rows = jobs.build_fact(spark, FOLDER).repartition(24, "user_id")
+    publish.write_month_partitioned(rows, str(tmp_path / "fact"))
+    months = list((tmp_path / "fact").glob("month_year=*"))
+    assert months and all(len(list(month.glob("*.parquet"))) == 1 for month in months)
+    assert _same(spark.read.schema(rows.schema).parquet(str(tmp_path / "fact")).select(*rows.columns), rows)
