@@ -20,6 +20,7 @@ from ledgerline.plans import (
     analysis,
     dimensions,
     fact,
+    history_billing,
     incremental,
     ingest,
     monitoring,
@@ -747,3 +748,15 @@ def arpu_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     billed = fact.billed_rows(t["calls"], t["messages"], t["internet"], t["users"], t["plans"])
     return analysis.arpu_by_tenure(billed, dimensions.dim_users(t["users"]))
+
+
+def rate_usage_by_plan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user-month billed once, on the plan the subscriber had at the time."""
+    t = _tables(spark, tables_dir)
+    return history_billing.rate_usage_by_plan_history(_aligned(t), t["users"], t["plans"])
+
+
+def plan_change_revenue_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each plan change with the subscriber's average bill before and after it."""
+    bills = rate_usage_by_plan_history(spark, tables_dir)
+    return history_billing.plan_change_revenue_effect(plan_changes(spark, tables_dir), bills)
