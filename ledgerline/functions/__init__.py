@@ -1,30 +0,0 @@
-"""Column expressions: dates and keys, money rounding, strict casts and
-billing rules."""
-
-from ledgerline.functions.billing import bill_total, charge, excess
-from ledgerline.functions.columns import (
-    as_decimal,
-    coalesce_keys,
-    date_key,
-    in_month_range,
-    in_year,
-    month_start,
-    next_month_start_utc,
-    round_money,
-    strict_cast,
-)
-
-__all__ = [
-    "as_decimal",
-    "bill_total",
-    "charge",
-    "coalesce_keys",
-    "date_key",
-    "excess",
-    "in_month_range",
-    "in_year",
-    "month_start",
-    "next_month_start_utc",
-    "round_money",
-    "strict_cast",
-]

@@ -74,6 +74,17 @@ def round_money(value: str | Column, scale: int = 2) -> Column:
     return F.round(col(value), scale)
 
 
+def utc_date(instant: str | Column) -> Column:
+    """Calendar day (UTC) of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(instant)) / 86_400).cast("int"))
+
+
+def months_between_firsts(later: str | Column, earlier: str | Column) -> Column:
+    """Number of calendar months from ``earlier``'s month to ``later``'s."""
+    a, b = col(later), col(earlier)
+    return ((F.year(a) - F.year(b)) * 12 + F.month(a) - F.month(b)).cast("int")
+
+
 def next_month_start_utc(month: str | Column) -> Column:
     """First instant (UTC) of the month after ``month``."""
     nxt = F.add_months(col(month), 1)

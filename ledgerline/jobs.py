@@ -28,8 +28,9 @@ from ledgerline.plans import (
     quality,
     refresh,
     reports,
+    subscribers,
 )
-from ledgerline.schemas import CALLS, CALLS_SCHEMA
+from ledgerline.schemas import CALLS, CALLS_SCHEMA, FEEDS
 from ledgerline.sources import catalog
 from ledgerline.sources.parquet import load_table, load_tables, table_path
 from ledgerline.sources.parquet import scan_parquet as scan_parquet_path
@@ -41,6 +42,7 @@ from ledgerline.streaming import staging as stream_staging
 DIM_USERS = "gold.dim_users"
 DIM_PLANS = "gold.dim_plans"
 DIM_DATE = "gold.dim_date"
+BILL_RUNS = "gold.bill_runs"
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -760,3 +762,58 @@ def plan_change_revenue_effect(spark: SparkSession, tables_dir: str) -> DataFram
     """Each plan change with the subscriber's average bill before and after it."""
     bills = rate_usage_by_plan_history(spark, tables_dir)
     return history_billing.plan_change_revenue_effect(plan_changes(spark, tables_dir), bills)
+
+
+def suspect_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills more than five times a subscriber's usual bill, to review before sending."""
+    return history_billing.suspect_bills(rate_usage_by_plan_history(spark, tables_dir))
+
+
+def bill_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds and charges for bills that counted a usage record or a customer
+    row more than once."""
+    t = _tables(spark, tables_dir)
+    current = t | {name: staging.dedupe_usage_records(t[name], feed) for name, feed in FEEDS.items()}
+    correct = history_billing.rate_usage_by_plan_history(_aligned(current), t["users"], t["plans"])
+    return history_billing.bill_corrections(fact.rate_revenue(_usage(t)), correct)
+
+
+def run_monthly_bills(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every month-end bill run, with supplements for late usage, stored in
+    ``gold.bill_runs`` by run. Repeating the job replaces the runs."""
+    wh = warehouse or Warehouse.scratch(spark)
+    t = _tables(spark, tables_dir)
+    runs = history_billing.monthly_bill_runs(t["calls"], t["messages"], t["internet"], t["users"], t["plans"])
+    (
+        runs.hint("rebalance", "run_month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("run_month")
+        .parquet(wh.path(BILL_RUNS))
+    )
+    return wh.read(spark, BILL_RUNS, runs.schema).select(*runs.columns)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each sign-up month's subscribers still active after each number of months."""
+    t = _tables(spark, tables_dir)
+    return subscribers.cohort_retention(_aligned(t), dimensions.dim_users(t["users"]))
+
+
+def usage_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers in five groups of similar calling, messaging and data use."""
+    return subscribers.usage_segments(_aligned(_tables(spark, tables_dir)))
+
+
+def recoverable_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue lost to plan names typed with other case or outer white space."""
+    t = _tables(spark, tables_dir)
+    return subscribers.recoverable_revenue(
+        unbilled_usage(spark, tables_dir), dimensions.dim_users(t["users"]), t["plans"]
+    )
+
+
+def feed_arrival_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which a usage feed delivered nothing."""
+    t = _tables(spark, tables_dir)
+    return monitoring.feed_arrival_gaps(t["calls"], t["messages"], t["internet"])

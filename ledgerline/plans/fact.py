@@ -83,15 +83,17 @@ def _revenue_columns(ex: dict[str, Column]) -> dict[str, Column]:
     return parts
 
 
-def rate_revenue(usage: DataFrame) -> DataFrame:
+def rate_revenue(usage: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The monthly bill of every monthly usage row: fee, three excess
-    charges rounded half up to cents, and their total."""
+    charges rounded half up to cents, and their total. Columns named in
+    ``keep`` are passed through."""
     rev = _revenue_columns(_excess_columns({name: F.col(name) for name in _USAGE_MEASURES}))
     kinds = dict(FACT_TYPES)
     return usage.select(
         "user_id",
         "month_year",
         "plan_name",
+        *keep,
         *[strict_cast(value, kinds[name], name).alias(name) for name, value in rev.items()],
     )
 

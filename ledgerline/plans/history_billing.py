@@ -1,19 +1,34 @@
-"""Bills on the plan that a subscriber had at the time, and what changing it did."""
+"""Bills on the plan that a subscriber had at the time, and what follows from
+them: bill runs at month ends, corrections, suspect bills and plan changes.
+
+Usage is rolled up per user and month before it meets a customer's versions,
+and every window here runs over the months of one subscriber, so a fleet line
+with much usage is no larger than any other.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import next_month_start_utc
+from ledgerline.functions.columns import from_cents, month_start, next_month_start_utc, to_cents, utc_date
 from ledgerline.plans.dimensions import dim_plans, user_plan_history
 from ledgerline.plans.fact import rate_revenue
+from ledgerline.schemas import CALLS, INTERNET, KEYS, MESSAGES
 
+# A bill this many times a subscriber's usual one is held back for review.
+SUSPECT_FACTOR = 5
 
-def rate_usage_by_plan_history(aligned: DataFrame, users: DataFrame, plans: DataFrame) -> DataFrame:
+
+def rate_usage_by_plan_history(
+    aligned: DataFrame, users: DataFrame, plans: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """One bill per user-month, on the plan valid at the month's first instant
     (UTC). Months before a user's first version take that version's plan.
-    User-months without a known user or plan have no bill."""
+    User-months without a known user or plan have no bill. Columns of
+    ``aligned`` named in ``keep`` are passed through."""
     by_user = Window.partitionBy("user_id").orderBy("valid_from")
     versions = user_plan_history(users).select(
         "user_id",
@@ -22,22 +37,21 @@ def rate_usage_by_plan_history(aligned: DataFrame, users: DataFrame, plans: Data
         "valid_to",
         (F.row_number().over(by_user) == 1).alias("is_first"),
     )
-    month_start = next_month_start_utc(F.add_months("month_year", -1))
+    first_instant = next_month_start_utc(F.add_months("month_year", -1))
     usage = (
         aligned.filter(F.col("month_year").isNotNull())
         .join(versions, "user_id")
-        .filter(F.col("is_first") | (F.col("valid_from") <= month_start))
-        .filter(F.col("valid_to").isNull() | (F.col("valid_to") > month_start))
+        .filter(F.col("is_first") | (F.col("valid_from") <= first_instant))
+        .filter(F.col("valid_to").isNull() | (F.col("valid_to") > first_instant))
         .join(dim_plans(plans), "plan_name")
     )
-    return rate_revenue(usage)
+    return rate_revenue(usage, keep)
 
 
 def plan_change_revenue_effect(changes: DataFrame, bills: DataFrame) -> DataFrame:
     """Each plan change with the number and mean of its subscriber's bills in
     the months before and after the month (UTC) of the change."""
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / 86_400).cast("int"))
-    month = F.trunc(utc_day, "month")
+    month = F.trunc(utc_date("changed_at"), "month")
     before = F.when(F.col("month_year") < month, F.col("total_revenue"))
     after = F.when(F.col("month_year") > month, F.col("total_revenue"))
     return (
@@ -51,3 +65,134 @@ def plan_change_revenue_effect(changes: DataFrame, bills: DataFrame) -> DataFram
         )
         .withColumn("bill_change", (F.col("avg_bill_after") - F.col("avg_bill_before")).cast("decimal(17,6)"))
     )
+
+
+def suspect_bills(bills: DataFrame, factor: int = SUSPECT_FACTOR) -> DataFrame:
+    """Bills more than ``factor`` times the median of the same user's earlier
+    bills. A first bill is never suspect; any bill above 0 is, where the
+    earlier ones have a median of 0."""
+    earlier = Window.partitionBy("user_id").orderBy("month_year").rowsBetween(Window.unboundedPreceding, -1)
+    usual = F.percentile("total_revenue", F.lit(0.5)).over(earlier).cast("decimal(13,3)")
+    return (
+        bills.select(*KEYS, "total_revenue", usual.alias("usual_revenue"))
+        .filter(F.col("total_revenue") > F.col("usual_revenue") * factor)
+    )
+
+
+def bill_corrections(billed: DataFrame, correct: DataFrame) -> DataFrame:
+    """User-months whose bills add up to another amount than they should.
+
+    ``billed`` holds the bills sent, any number for a user-month, and
+    ``correct`` at most one. A negative correction is a refund.
+    """
+    sent = (
+        billed.filter(F.col("month_year").isNotNull())
+        .groupBy(*KEYS)
+        .agg(F.sum("total_revenue").cast("decimal(22,2)").alias("billed_revenue"))
+    )
+    due = correct.select(*KEYS, F.col("total_revenue").alias("correct_revenue"))
+    zero = F.lit(0)
+    return (
+        sent.join(due, KEYS, "full")
+        .select(
+            *KEYS,
+            F.coalesce("billed_revenue", zero).cast("decimal(22,2)").alias("billed_revenue"),
+            F.coalesce("correct_revenue", zero).cast("decimal(12,2)").alias("correct_revenue"),
+        )
+        .withColumn("correction", (F.col("correct_revenue") - F.col("billed_revenue")).cast("decimal(22,2)"))
+        .filter(F.col("correction") != 0)
+    )
+
+
+def usage_known_at_runs(calls: DataFrame, messages: DataFrame, internet: DataFrame) -> DataFrame:
+    """Each user-month's usage as known at every bill run that brought more.
+
+    A run takes place when a month ends (UTC), here named by that month. A
+    usage row is first billed by the run of its arrival month or of its usage
+    month, whichever is later. Usage is summed per run first and then added up
+    over the runs, so all runs follow from one pass over the feeds.
+    """
+    measures = {
+        CALLS: {"_calls": F.lit(1), "_minutes": to_cents("duration", 12)},
+        MESSAGES: {"_messages": F.lit(1)},
+        INTERNET: {"_mb": to_cents("mb_used", 14)},
+    }
+    names = ["_calls", "_minutes", "_messages", "_mb"]
+    parts = []
+    for (feed, values), rows in zip(measures.items(), (calls, messages, internet)):
+        month = month_start(feed.date_col)
+        parts.append(
+            rows.filter(F.col("user_id").isNotNull() & F.col(feed.date_col).isNotNull()).select(
+                "user_id",
+                month.alias("month_year"),
+                F.greatest(month, month_start(utc_date("loaded_at"))).alias("run_month"),
+                *[values.get(name, F.lit(None)).cast("bigint").alias(name) for name in names],
+            )
+        )
+    per_run = reduce(DataFrame.unionByName, parts).groupBy(*KEYS, "run_month")
+    so_far = Window.partitionBy(*KEYS).orderBy("run_month").rowsBetween(Window.unboundedPreceding, 0)
+    known = {name: F.sum(name).over(so_far) for name in names}
+    return per_run.agg(*[F.sum(name).alias(name) for name in names]).select(
+        *KEYS,
+        "run_month",
+        known["_calls"].alias("total_calls"),
+        from_cents(known["_minutes"], 12, "total_call_minutes").alias("total_call_minutes"),
+        known["_messages"].alias("total_messages"),
+        from_cents(known["_mb"], 14, "total_mb_used").alias("total_mb_used"),
+    )
+
+
+def monthly_bill_runs(
+    calls: DataFrame, messages: DataFrame, internet: DataFrame, users: DataFrame, plans: DataFrame
+) -> DataFrame:
+    """What each bill run charges: the whole bill of the month just ended, and
+    for earlier months what late usage adds to the bills already sent. A
+    user-month's amounts add up to its bill over all usage."""
+    known = usage_known_at_runs(calls, messages, internet)
+    bills = rate_usage_by_plan_history(known, users, plans, keep=("run_month",))
+    last_bill = F.lag("total_revenue", 1).over(Window.partitionBy(*KEYS).orderBy("run_month"))
+    amount = F.col("total_revenue") - F.coalesce(last_bill, F.lit(0))
+    kind = F.when(F.col("run_month") == F.col("month_year"), "regular").otherwise("supplement")
+    return bills.select(
+        "run_month", *KEYS, kind.alias("bill_kind"), amount.cast("decimal(12,2)").alias("amount")
+    ).filter(F.col("amount") != 0)
+
+
+def _bills_sql(select: str, extra_ctes: str = "") -> str:
+    from ledgerline.plans.fact import _with_fact
+
+    return _with_fact(select, HISTORY_BILLS_SQL_CTE + extra_ctes)
+
+
+# DuckDB statements of the bills on the plan of the time, over ``aligned``.
+HISTORY_BILLS_SQL_CTE = """
+versions AS (
+  SELECT user_id, plan, updated_at AS valid_from,
+         lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at) AS valid_to,
+         row_number() OVER (PARTITION BY user_id ORDER BY updated_at) = 1 AS is_first
+  FROM (SELECT DISTINCT * FROM users) v
+),
+history_bills AS (
+  SELECT a.user_id, a.month_year, p.plan_name,
+         CAST(p.monthly_fee
+              + ROUND(GREATEST(COALESCE(a.total_call_minutes, 0) - p.minutes_included, 0) * p.price_per_minute, 2)
+              + ROUND(GREATEST(COALESCE(a.total_messages, 0) - p.messages_included, 0) * p.price_per_message, 2)
+              + ROUND(GREATEST(COALESCE(a.total_mb_used, 0) - p.mb_included, 0) * p.price_per_mb, 2)
+              AS DECIMAL(12,2)) AS total_revenue
+  FROM aligned a
+  JOIN versions v ON a.user_id = v.user_id
+  JOIN (SELECT DISTINCT * FROM plans) p ON v.plan = p.plan_name
+  WHERE (v.is_first OR v.valid_from <= CAST(a.month_year AS TIMESTAMP) AT TIME ZONE 'UTC')
+    AND (v.valid_to IS NULL OR v.valid_to > CAST(a.month_year AS TIMESTAMP) AT TIME ZONE 'UTC')
+    AND a.month_year IS NOT NULL
+)"""
+
+SUSPECT_BILLS_SQL = _bills_sql(
+    """SELECT b.user_id, b.month_year, b.total_revenue, CAST(median(e.total_revenue) AS DECIMAL(13,3)) AS usual_revenue
+FROM history_bills b JOIN history_bills e ON b.user_id = e.user_id AND e.month_year < b.month_year
+GROUP BY b.user_id, b.month_year, b.total_revenue
+HAVING b.total_revenue > 5 * CAST(median(e.total_revenue) AS DECIMAL(13,3))"""
+)
+
+# Every user-month's bill over all usage, to which the runs' amounts add up.
+TOTAL_BILLS_SQL = _bills_sql("SELECT user_id, month_year, total_revenue FROM history_bills WHERE total_revenue <> 0")

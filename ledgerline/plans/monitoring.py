@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import month_start, next_month_start_utc
+from ledgerline.functions.columns import month_start, next_month_start_utc, utc_date
 from ledgerline.operators.enrich import customer_plan_status
 from ledgerline.schemas import ALIGNED_COLUMNS, FEEDS, Feed
 
@@ -114,6 +114,28 @@ def late_usage_by_month(calls: DataFrame, messages: DataFrame, internet: DataFra
     return counted.withColumn("late_share", (F.col("late_rows") / F.col("rows")).cast("double"))
 
 
+def feed_arrival_gaps(calls: DataFrame, messages: DataFrame, internet: DataFrame) -> DataFrame:
+    """Runs of days (UTC) between a feed's first and last arrival on which it
+    delivered nothing. Days are made distinct first, so the window runs over a
+    calendar and not over the feed."""
+    arrivals = [
+        df.select(F.lit(name).alias("feed"), utc_date("loaded_at").alias("_day"))
+        for name, df in (("calls", calls), ("messages", messages), ("internet", internet))
+    ]
+    days = reduce(DataFrame.unionByName, arrivals).filter(F.col("_day").isNotNull()).distinct()
+    following = F.lead("_day").over(Window.partitionBy("feed").orderBy("_day"))
+    return (
+        days.withColumn("_next", following)
+        .select(
+            "feed",
+            F.date_add("_day", 1).alias("gap_start"),
+            F.date_sub("_next", 1).alias("gap_end"),
+            (F.date_diff("_next", "_day") - 1).alias("days"),
+        )
+        .filter(F.col("days") > 0)
+    )
+
+
 def usage_after_churn(
     calls: DataFrame, messages: DataFrame, internet: DataFrame, dim_users: DataFrame
 ) -> DataFrame:
@@ -224,6 +246,19 @@ RAW_FEED_QUALITY_SQL = "\nUNION ALL\n".join(
 )
 
 
+FEED_ARRIVAL_GAPS_SQL = """
+WITH days AS (
+  SELECT DISTINCT feed, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM (SELECT 'calls' AS feed, loaded_at FROM calls
+        UNION ALL SELECT 'messages', loaded_at FROM messages
+        UNION ALL SELECT 'internet', loaded_at FROM internet) f
+)
+SELECT feed, CAST(day + 1 AS DATE) AS gap_start, CAST(following - 1 AS DATE) AS gap_end,
+       CAST(following - day - 1 AS INTEGER) AS days
+FROM (SELECT feed, day, lead(day) OVER (PARTITION BY feed ORDER BY day) AS following FROM days) g
+WHERE following - day > 1"""
+
+
 def _late_sql(feed: str, date_col: str) -> str:
     return f"""SELECT '{feed}' AS feed, m AS month_year, count(*) AS rows,
        count(*) FILTER (WHERE loaded_at >= (CAST(m + INTERVAL 1 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC'))

@@ -12,12 +12,14 @@ from ledgerline.plans import (
     analysis,
     dimensions,
     fact,
+    history_billing,
     ingest,
     monitoring,
     publish,
     quality,
     refresh,
     reports,
+    subscribers,
 )
 
 CASES = {
@@ -94,6 +96,10 @@ CASES = {
     "conform_types": fact.BUILD_FACT_SQL,
     "apply_defaults": fact.USAGE_WITH_DEFAULTS_SQL,
     "arpu_by_tenure": analysis.ARPU_BY_TENURE_SQL,
+    "suspect_bills": history_billing.SUSPECT_BILLS_SQL,
+    "cohort_retention": subscribers.COHORT_RETENTION_SQL,
+    "recoverable_revenue": subscribers.RECOVERABLE_REVENUE_SQL,
+    "feed_arrival_gaps": monitoring.FEED_ARRIVAL_GAPS_SQL,
 }
 
 
