@@ -17,7 +17,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.sources.raw import read_raw, write_load
+from ledgerline.sources.raw import clear_load, read_raw, write_load
 from ledgerline.sources.warehouse import Warehouse
 
 BATCH_SIZE = 10_000
@@ -74,22 +74,27 @@ def ingest_parquet(
     return audit
 
 
+def wait_after(attempt: int, shortest: float = RETRY_WAIT_SECONDS) -> float:
+    """Seconds to wait after a failed attempt (1, 2, ...): 1, 2, 4 and so on,
+    but at least ``shortest`` and at most ``LONGEST_WAIT_SECONDS``."""
+    return min(max(2.0 ** (attempt - 1), shortest), LONGEST_WAIT_SECONDS)
+
+
 def with_retries(
     action: Callable[[], R],
     attempts: int = ATTEMPTS,
     wait_seconds: float = RETRY_WAIT_SECONDS,
     sleep: Callable[[float], None] = time.sleep,
 ) -> R:
-    """Run ``action`` up to ``attempts`` times, waiting before each retry,
-    twice as long each time up to ``LONGEST_WAIT_SECONDS``;
-    when every attempt fails, the last error is raised."""
+    """Run ``action`` up to ``attempts`` times, with a growing wait before each
+    retry; when every attempt fails, the last error is raised."""
     for attempt in range(1, attempts + 1):
         try:
             return action()
         except Exception:
             if attempt == attempts:
                 raise
-            sleep(min(wait_seconds * 2 ** (attempt - 1), LONGEST_WAIT_SECONDS))
+            sleep(wait_after(attempt, wait_seconds))
     raise AssertionError("unreachable")
 
 
@@ -114,6 +119,43 @@ def load_repeatable(
     return read_raw(spark, warehouse, table, df.schema, load_id).withColumn("load_id", F.lit(load_id))
 
 
+def load_delivery(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    delivery_id: str,
+    files: dict[str, str],
+    attempts: int = ATTEMPTS,
+    sleep: Callable[[float], None] = time.sleep,
+) -> DataFrame:
+    """Load each table's file of a delivery into ``raw.<table>`` under the
+    delivery's id, and report every attempt.
+
+    A file that keeps failing does not stop the others and leaves no rows of
+    this delivery, not even those of an earlier run. Repeating a delivery
+    replaces its rows.
+    """
+    log = []
+    for table, path in files.items():
+        for attempt in range(1, attempts + 1):
+            try:
+                rows = spark.read.parquet(path)
+                write_load(rows, warehouse, table, delivery_id)
+                loaded = read_raw(spark, warehouse, table, rows.schema, delivery_id).count()
+            except Exception:
+                wait = int(wait_after(attempt)) if attempt < attempts else None
+                log.append((table, attempt, False, 0, wait))
+                if wait is None:
+                    clear_load(spark, warehouse, table, delivery_id)
+                else:
+                    sleep(wait)
+            else:
+                log.append((table, attempt, True, loaded, None))
+                break
+    return spark.createDataFrame(
+        log, "table_name string, attempt int, succeeded boolean, loaded_rows bigint, wait_seconds int"
+    )
+
+
 # DuckDB statement of the calls file's batch audit: full batches of 10,000
 # rows and a shorter last one.
 CALLS_LOAD_AUDIT_SQL = """

@@ -43,6 +43,36 @@ def write_load(df: DataFrame, warehouse: Warehouse, table: str, load_id: str) ->
     )
 
 
+def stored_columns(spark: SparkSession, warehouse: Warehouse, table: str) -> T.StructType:
+    """All columns that any load of ``raw.<table>`` has (none without loads)."""
+    if not warehouse.exists(spark, f"raw.{table}"):
+        return T.StructType([])
+    merged = spark.read.option("mergeSchema", "true").parquet(warehouse.path(f"raw.{table}"))
+    return T.StructType([field for field in merged.schema if field.name != LOAD_ID])
+
+
+def clear_load(spark: SparkSession, warehouse: Warehouse, table: str, load_id: str) -> None:
+    """Leave ``load_id`` without rows, if the table exists."""
+    columns = stored_columns(spark, warehouse, table)
+    if columns.fields:
+        write_load(spark.createDataFrame([], columns), warehouse, table, load_id)
+
+
+class ColumnTypeChanged(ValueError):
+    """A load has a column in another type than the table."""
+
+
+def append_by_name(df: DataFrame, warehouse: Warehouse, table: str, load_id: str) -> None:
+    """Store a load whose columns may be more, fewer or in another order than
+    the table's. Read with ``stored_columns``, every column a load lacks is
+    NULL in its rows. A changed type is refused before anything is written."""
+    known = {f.name.lower(): f.dataType for f in stored_columns(df.sparkSession, warehouse, table)}
+    changed = [f.name for f in df.schema if known.get(f.name.lower(), f.dataType) != f.dataType]
+    if changed:
+        raise ColumnTypeChanged(f"raw.{table}: other type than stored in {', '.join(changed)}")
+    write_load(df, warehouse, table, load_id)
+
+
 def replace_loads(df: DataFrame, warehouse: Warehouse, table: str, load_id: str) -> None:
     """Replace the whole of ``raw.<table>``, all loads included, by one load."""
     (

@@ -7,9 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from conftest import as_multiset, tables_dir
 from ledgerline.functions.columns import instant_from_micros
 from ledgerline.plans import incremental, ingest
+from ledgerline.sources import raw
 from ledgerline.sources.parquet import load_table, table_path
 from ledgerline.sources.warehouse import Warehouse
 
@@ -55,7 +56,8 @@ def test_retries_wait_then_succeed():
         return "done"
 
     assert ingest.with_retries(flaky, sleep=waits.append) == "done"
-    assert len(calls) == 3 and waits == [2.0, 4.0]
+    assert len(calls) == 3 and waits == [2.0, 2.0]
+    assert [ingest.wait_after(n) for n in range(1, 8)] == [2, 2, 4, 8, 16, 30, 30]
 
 
 def test_retries_raise_the_last_error():
@@ -154,3 +156,43 @@ def test_repeatable_load_survives_two_failed_writes(spark, tmp_path):
     assert waits == [2.0, 4.0]
     assert out.count() == internet.count()
     assert out.drop("load_id").exceptAll(internet).count() == 0
+
+
+def test_a_bad_file_does_not_stop_its_delivery(spark, tmp_path):
+    wh = Warehouse(str(tmp_path / "wh"))
+    folder = tables_dir("odd")
+    good = {name: table_path(folder, name) for name in ("users", "calls")}
+    rows = {name: spark.read.parquet(path).count() for name, path in good.items()}
+    missing = str(tmp_path / "missing.parquet")
+    waits = []
+    for _ in range(2):
+        log = ingest.load_delivery(spark, wh, "d1", {"gone": missing} | good, sleep=waits.append)
+        assert [tuple(r) for r in log.collect()] == [
+            ("gone", 1, False, 0, 2),
+            ("gone", 2, False, 0, 2),
+            ("gone", 3, False, 0, None),
+            ("users", 1, True, rows["users"], None),
+            ("calls", 1, True, rows["calls"], None),
+        ]
+        assert wh.read(spark, "raw.calls").count() == rows["calls"]
+    assert waits == [2, 2, 2, 2]
+    ingest.load_delivery(spark, wh, "d2", {"calls": good["calls"]})
+    # The same delivery, now without its calls file, takes only its own rows back.
+    ingest.load_delivery(spark, wh, "d1", {"calls": missing}, sleep=waits.append)
+    assert wh.read(spark, "raw.calls").count() == rows["calls"]
+
+
+def test_columns_are_matched_by_name_and_changed_types_refused(spark, tmp_path):
+    # Made-up deliveries with a missing, a new and reordered columns.
+    first = spark.createDataFrame([(1, "a"), (1, "a")], "id bigint, name string")
+    second = spark.createDataFrame([("x", 2.5, 2)], "home string, cost double, id bigint")
+    want = {(1, "a", None, None): 2, (2, None, 2.5, "x"): 1}
+    for order in ((first, second), (second, first)):
+        wh = Warehouse(str(tmp_path / f"wh-{order[0].columns[0]}"))
+        for number, rows in enumerate(order):
+            raw.append_by_name(rows, wh, "things", f"load-{number}")
+        stored = raw.read_raw(spark, wh, "things", raw.stored_columns(spark, wh, "things"))
+        assert as_multiset(stored.select("id", "name", "cost", "home").collect()) == want
+        with pytest.raises(raw.ColumnTypeChanged, match="cost"):
+            raw.append_by_name(second.withColumn("cost", F.lit("2")), wh, "things", "load-2")
+        assert wh.read(spark, "raw.things").count() == 3
