@@ -556,14 +556,10 @@ def daily_refresh(
 # --- streaming -----------------------------------------------------------------------------
 
 
-def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
-    """Folder and file pattern to stream a table from: the table's own folder
-    when it is one (new files land in it), else its single file."""
-    path = table_path(tables_dir, name)
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
-        return tables_dir, f"{name}.parquet"
-    return path, "*.parquet"
+def _stream_source(tables_dir: str, name: str) -> str:
+    """A table's path for a stream. Written as a pattern with one match, it may
+    be a single file or a folder in which new files land."""
+    return table_path(tables_dir, f"{{{name}}}")
 
 
 def stream_ingest_usage(
@@ -571,15 +567,13 @@ def stream_ingest_usage(
 ) -> DataFrame:
     """Stream the call files of the tables folder into ``raw.calls``."""
     wh = warehouse or Warehouse.scratch(spark)
-    source, pattern = _stream_source(spark, tables_dir, "calls")
     return stream_ingest.stream_feed_to_raw(
         spark,
-        source,
+        _stream_source(tables_dir, "calls"),
         CALLS_SCHEMA,
         wh,
         "calls",
         wh.path("state.stream_ingest_calls"),
-        file_glob=pattern,
     )
 
 
@@ -587,13 +581,11 @@ def stream_stage_usage(spark: SparkSession, tables_dir: str, warehouse: Warehous
     """Stream the call files into running per user-month totals in
     ``staging.stg_calls``."""
     wh = warehouse or Warehouse.scratch(spark)
-    source, pattern = _stream_source(spark, tables_dir, "calls")
     return stream_staging.stream_stage_calls(
         spark,
-        source,
+        _stream_source(tables_dir, "calls"),
         wh.path("staging.stg_calls"),
         wh.path("state.stream_stage_calls"),
-        file_glob=pattern,
     )
 
 

@@ -6,8 +6,8 @@ left one, so usage of unknown users, NULL plans and unknown plan names is
 dropped; plan names must match exactly (no trimming or case folding). A user
 with several customer rows (repeats, versions) pairs with each of them.
 
-The tariff table is tiny and does not grow, so it is broadcast after a size
-check. Customers are joined to their tariff first (a map-side broadcast
+The tariff table is tiny and does not grow, which Spark measures and then
+broadcasts it. Customers are joined to their tariff first (a map-side broadcast
 join), which drops customers without a valid plan before the one shuffle on
 ``user_id`` that pairs them with usage.
 """

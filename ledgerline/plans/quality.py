@@ -3,8 +3,9 @@
 Parquet tables do not enforce NOT NULL, primary or foreign keys, so each
 constraint is a query that returns the offending rows; publishing refuses or
 quarantines rows those queries name. ``annotate_violations`` evaluates every
-rule in one pass over the fact (plus one shuffle join for the user dimension
-and one window per key rule) and attaches the broken rules to each row.
+rule in one pass over the fact (plus one shuffle join for the user dimension,
+whose partitioning the user-month window reuses) and attaches the broken rules
+to each row. Repeated primary keys are looked for in the two key columns alone.
 """
 
 from __future__ import annotations
@@ -114,9 +115,9 @@ def _with_dimension_flags(
 ) -> DataFrame:
     """The fact with ``_user_ok``, ``_plan_ok`` and ``_date_ok`` flags.
 
-    Users grow with the data and are joined by shuffle; plans and dates are
-    broadcast after a size check. Dimension keys are deduplicated first so a
-    join never multiplies fact rows.
+    Users grow with the data; plans and dates stay small, which Spark measures
+    and then broadcasts. Dimension keys are deduplicated first so a join never
+    multiplies fact rows.
     """
     users = dim_users.select(F.col("user_id").cast("bigint").alias("_dim_user")).distinct()
     plans = dim_plans.select(F.col("plan_name").alias("_dim_plan")).distinct()
@@ -178,6 +179,20 @@ def check_partition_coverage(
     )
 
 
+def _with_repeated_keys(rows: DataFrame, fact: DataFrame) -> DataFrame:
+    """``rows`` with ``_key_repeats``: whether the fact has the primary key
+    more than once.
+
+    The whole rows are shuffled by key only if any key repeats, which numbered
+    facts never have. Keys holding a NULL are not looked up.
+    """
+    key = ["fact_id", "month_year"]
+    repeated = check_primary_key(fact.select(*key).dropna()).select(*key, F.lit(True).alias("_repeats"))
+    if repeated.isEmpty():
+        return rows.withColumn("_key_repeats", F.lit(False))
+    return rows.join(repeated, key, "left").withColumn("_key_repeats", F.coalesce("_repeats", F.lit(False)))
+
+
 def annotate_violations(
     fact_exact: DataFrame,
     dim_users: DataFrame,
@@ -201,8 +216,7 @@ def annotate_violations(
     )
     flagged = _with_dimension_flags(conformed, dim_users, dim_plans, dim_date)
     usage_rows = F.count(F.lit(1)).over(Window.partitionBy("_user_key", "month_year"))
-    pk_rows = F.count(F.lit(1)).over(Window.partitionBy("fact_id", "month_year"))
-    flagged = flagged.withColumn("_usage_rows", usage_rows).withColumn("_pk_rows", pk_rows)
+    flagged = _with_repeated_keys(flagged.withColumn("_usage_rows", usage_rows), conformed)
     flags = [
         *not_null_flags(flagged),
         *[
@@ -212,7 +226,7 @@ def annotate_violations(
         _violation(
             "primary_key",
             None,
-            (F.col("_pk_rows") > 1) | F.col("fact_id").isNull() | F.col("month_year").isNull(),
+            F.col("_key_repeats") | F.col("fact_id").isNull() | F.col("month_year").isNull(),
         ),
         _violation("usage_key", None, F.col("_usage_rows") > 1),
     ]

@@ -16,6 +16,11 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Shuffles start with this many partitions; adaptive execution merges small ones
+# but does not split large ones, so the number has to suit the largest shuffle.
+INITIAL_PARTITIONS = 4_000
+
+
 def build_session(
     app_name: str = "ledgerline",
     master: str | None = None,
@@ -46,6 +51,8 @@ def build_session(
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    elif not (master or "").startswith("local"):
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(INITIAL_PARTITIONS)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -18,6 +18,18 @@ from pyspark.sql.types import StructType
 from ledgerline.session import scratch_folder
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and holds Parquet data. Other errors are raised:
+    a damaged table must not pass for an absent one."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return False
+    return True
+
+
 @dataclass(frozen=True)
 class Warehouse:
     root: str
@@ -42,13 +54,7 @@ class Warehouse:
 
     def exists(self, spark: SparkSession, name: str) -> bool:
         """Whether the table has been written (its folder holds Parquet data)."""
-        try:
-            spark.read.parquet(self.path(name)).schema
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            return False
-        return True
+        return holds_parquet(spark, self.path(name))
 
     def read_or_none(
         self, spark: SparkSession, name: str, schema: StructType | None = None

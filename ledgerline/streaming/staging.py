@@ -15,13 +15,13 @@ a cluster, a RocksDB state store keeps it off the JVM heap.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import from_cents, month_start, strict_cast, to_cents
 from ledgerline.schemas import CALLS_SCHEMA, KEYS
 from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.sources.warehouse import holds_parquet
 from ledgerline.streaming.ingest import read_feed_stream
 
 STAGED_CALLS_DDL = "user_id bigint, month_year date, total_calls int, total_call_minutes decimal(12,2)"
@@ -45,8 +45,8 @@ def upsert_totals(spark: SparkSession, staging_path: str, changed: DataFrame) ->
     only the months those keys fall in."""
     ensure_checkpoint_dir(spark)
     changed = changed.checkpoint(eager=True)
-    stored = read_staged_totals(spark, staging_path)
-    if stored.inputFiles():
+    if holds_parquet(spark, staging_path):
+        stored = read_staged_totals(spark, staging_path)
         months = changed.select("month_year").distinct()
         in_months = stored.join(months, stored["month_year"].eqNullSafe(months["month_year"]), "left_semi")
         same_key = in_months["user_id"].eqNullSafe(changed["user_id"]) & in_months["month_year"].eqNullSafe(
@@ -87,9 +87,7 @@ def stream_stage_calls(
 
 def read_staged_totals(spark: SparkSession, staging_path: str) -> DataFrame:
     """The staging table (empty before the first call has arrived)."""
-    try:
-        staged = spark.read.schema(STAGED_CALLS_DDL).parquet(staging_path)
-        staged.schema
-    except AnalysisException:
-        staged = spark.createDataFrame([], STAGED_CALLS_DDL)
+    if not holds_parquet(spark, staging_path):
+        return spark.createDataFrame([], STAGED_CALLS_DDL)
+    staged = spark.read.schema(STAGED_CALLS_DDL).parquet(staging_path)
     return staged.select(*KEYS, "total_calls", "total_call_minutes")

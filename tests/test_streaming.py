@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
+from ledgerline import jobs
 from ledgerline.operators.staging import stage_calls
 from ledgerline.schemas import CALLS_SCHEMA
 from ledgerline.sources.parquet import load_table
@@ -59,3 +60,11 @@ def test_stream_ingest_and_staging_survive_restarts(spark, tmp_path):
     assert staged.exceptAll(full).count() == 0 and full.exceptAll(staged).count() == 0
     again = stream_feed_to_raw(spark, str(source), CALLS_SCHEMA, wh, "calls", raw_ckpt, "calls_*.parquet")
     assert again.count() == calls.count()
+
+
+def test_a_table_streams_from_one_file_or_from_a_folder(spark, tmp_path):
+    calls = load_table(spark, tables_dir("sf0.001"), "calls")
+    calls.repartition(3).write.parquet(str(tmp_path / "tables" / "calls.parquet"))
+    from_folder = jobs.stream_ingest_usage(spark, str(tmp_path / "tables"))
+    from_file = jobs.stream_ingest_usage(spark, tables_dir("sf0.001"))
+    assert from_folder.exceptAll(from_file).count() == 0 and from_folder.count() == from_file.count() == calls.count()
