@@ -77,11 +77,11 @@ def approx_call_duration_quantiles(calls: DataFrame, accuracy: int = QUANTILE_AC
 def _with_tariffs(usage: DataFrame, plans: DataFrame) -> DataFrame:
     """Each usage row with all tariffs in the array ``_tariffs``.
 
-    The tariffs are gathered into one row, so this joins a single row to each
-    usage row. An empty tariff table gives an empty array.
+    The tariffs are gathered into one value by a subquery, so usage rows meet
+    them without a join. An empty tariff table gives an empty array.
     """
     tariffs = plans.select(*PLAN_COLUMNS).distinct().agg(F.collect_list(F.struct(*PLAN_COLUMNS)).alias("_tariffs"))
-    return usage.crossJoin(tariffs)
+    return usage.select("*", tariffs.scalar().alias("_tariffs"))
 
 
 def _price_under(p: Column) -> dict[str, Column]:
@@ -106,7 +106,7 @@ def _price_under(p: Column) -> dict[str, Column]:
 def reprice_usage_all_plans(aligned: DataFrame, plans: DataFrame) -> DataFrame:
     """Every user-month's usage priced under every tariff.
 
-    The tariffs join each row as one array, which is expanded in place.
+    The tariffs come to each row as one array, which is expanded in place.
     """
     keyed = aligned.filter(F.col("user_id").isNotNull() & F.col("month_year").isNotNull())
     keyed = _with_tariffs(keyed, plans)
