@@ -1,7 +1,7 @@
 """License scan: ordered signature rules behind a keyword prefilter.
 
 Words are runs of ASCII letters and digits and of non-ASCII characters, A-Z
-lower-cased. Only texts that hold a keyword of licensing are looked at closely.
+lower-cased. Only texts that hold a phrase of licensing are looked at closely.
 There each rule whose own keyword occurs is searched, which gives intervals; an
 interval inside another, or equal to one of a rule earlier in the list, is
 suppressed. What is left gives the labels, and the surest rule the score.
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_KEYWORD = r"(?i)licen[sc]|copyright|public domain|spdx"
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Phrases whose places are counted, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -84,6 +84,16 @@ UNNAMED = [
 ]
 
 
+def prefilter() -> str:
+    """Pattern over raw text of which every match of every rule holds a match.
+
+    It is made of what each wording says besides the license's name.
+    """
+    said = [before or after for before, _, after in (wording.partition("(?:{})") for _, wording in WORDINGS)]
+    said += [pattern for _, _, pattern, _ in UNNAMED]
+    return "(?i)" + "|".join(part.strip().replace(" ", _BETWEEN_WORDS) for part in said)
+
+
 def rules() -> list[tuple[str, float, str, str]]:
     """Every rule as label, score, pattern and keyword, the most specific first."""
     named = [
@@ -156,7 +166,7 @@ def scan(documents: DataFrame) -> DataFrame:
     phrase), ``phrase_labels``, ``labels`` and ``score``.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    close = F.when(F.col("text").rlike(_KEYWORD), F.transform(
+    close = F.when(F.col("text").rlike(prefilter()), F.transform(
         F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)),
         lambda word: F.translate(word, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
     ))

@@ -110,6 +110,18 @@ def test_license_phrases_and_rules(make_documents, odd_texts):
         assert rows[i - len(odd_texts)].n_words == len(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text or ""))
 
 
+def test_every_wording_is_found_without_other_words_of_licensing(make_documents):
+    texts = {
+        "SPDX-License-Identifier: Zlib": ("zlib", 1.0), "Released under the\nGPLv3": ("gpl", 0.9), "the PHP licence": ("php", 0.8),
+        "License: Ruby": ("ruby", 0.8), "governed by the MPL": ("mpl", 0.7), "subject to  the AGPL": ("agpl", 0.7),
+        "Permission is hereby granted, free of charge": ("permissive-grant", 0.6),
+        "Redistribution and use in source\nand binary forms": ("redistribution", 0.6), "now in the public\n domain": ("public-domain", 0.7),
+        "All rights reserved.": ("all-rights-reserved", 0.5), "PROPRIETARY AND CONFIDENTIAL": ("proprietary", 0.5),
+    }
+    rows = {r.doc_id: (r.labels, r.score) for r in license_scan.scan(make_documents(list(texts))).collect()}
+    assert [rows[i] for i in range(len(texts))] == [([label], score) for label, score in texts.values()]
+
+
 def test_url_rules_and_verdicts(spark):
     urls = {
         0: ("https://A.Example.org/es/1?q", "a.example.org", "/es/1", "example.org/es/", "block"),
