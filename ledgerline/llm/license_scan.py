@@ -2,9 +2,9 @@
 
 Words are runs of ASCII letters and digits and of non-ASCII characters, A-Z
 lower-cased. Only texts that hold a phrase of licensing are looked at closely.
-There each rule whose own keyword occurs is searched, which gives intervals; an
-interval inside another, or equal to one of a rule earlier in the list, is
-suppressed. What is left gives the labels, and the surest rule the score.
+There the rules of each license whose name may occur are searched, which gives
+intervals; an interval inside another, or equal to one of a rule earlier in the
+list, is suppressed. What is left gives the labels, and the surest rule the score.
 
 Rules are made from a list of licenses and a list of wordings. A null text is
 treated as empty. Everything runs as Spark SQL expressions over whole texts.
@@ -12,6 +12,8 @@ treated as empty. Everything runs as Spark SQL expressions over whole texts.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,48 +23,48 @@ _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases whose places are counted, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Label, name as a pattern over single-spaced lower-case words, and a word that every match holds.
+#: Label and name as a pattern over single-spaced lower-case words.
 LICENSES = [
-    ("agpl", r"(?:gnu )?affero general public|agpl(?: ?v?3)?", "a"),
-    ("lgpl", r"(?:gnu )?(?:lesser|library) general public|lgpl(?: ?v?[23])?", "l"),
-    ("gpl", r"(?:gnu )?general public|gnu gpl|gpl(?: ?v?[23])?", "g"),
-    ("apache", r"apache(?: software)?(?: 2(?: 0)?)?", "apache"),
-    ("mit", r"mit|expat", "it"),
-    ("bsd-3-clause", r"(?:new|revised|modified|3 clause) bsd|bsd 3 clause", "bsd"),
-    ("bsd-2-clause", r"(?:simplified|freebsd|2 clause) bsd|bsd 2 clause", "bsd"),
-    ("bsd", r"bsd", "bsd"),
-    ("mpl", r"mozilla public|mpl(?: ?2(?: 0)?)?", "m"),
-    ("epl", r"eclipse public|epl(?: ?[12](?: 0)?)?", "ecl"),
-    ("eupl", r"european union public|eupl", "eu"),
-    ("cddl", r"common development and distribution|cddl", "cd"),
-    ("cpl", r"common public|cpl 1 0", "c"),
-    ("isc", r"isc|internet systems consortium", "is"),
-    ("zlib", r"zlib(?: libpng)?", "zlib"),
-    ("boost", r"boost software|bsl 1 0", "b"),
-    ("artistic", r"artistic(?: 2 0)?", "artistic"),
-    ("python", r"python software foundation|psf", "ps"),
-    ("php", r"php", "php"),
-    ("ruby", r"ruby", "ruby"),
-    ("openssl", r"openssl|ssleay", "ssl"),
-    ("postgresql", r"postgresql", "postgresql"),
-    ("unlicense", r"unlicense", "unlicense"),
-    ("wtfpl", r"do what the fuck you want to public|wtfpl", "w"),
-    ("cc0", r"cc0(?: 1 0)?|creative commons zero", "c"),
-    ("cc-by-nc-nd", r"cc by nc nd|creative commons attribution non ?commercial no ?derivatives", "c"),
-    ("cc-by-nc-sa", r"cc by nc sa|creative commons attribution non ?commercial share ?alike", "c"),
-    ("cc-by-nc", r"cc by nc|creative commons attribution non ?commercial", "c"),
-    ("cc-by-nd", r"cc by nd|creative commons attribution no ?derivatives", "c"),
-    ("cc-by-sa", r"cc by sa|creative commons attribution share ?alike", "c"),
-    ("cc-by", r"cc by|creative commons attribution", "c"),
-    ("odbl", r"open (?:data commons open )?database|odbl", "o"),
-    ("ofl", r"sil open font|ofl(?: 1 1)?", "o"),
-    ("gfdl", r"(?:gnu )?free documentation|gfdl", "f"),
-    ("ms-pl", r"microsoft public|ms pl", "m"),
-    ("ms-rl", r"microsoft reciprocal|ms rl", "m"),
-    ("afl", r"academic free|afl(?: 3 0)?", "a"),
-    ("osl", r"open software|osl(?: 3 0)?", "o"),
-    ("ncsa", r"university of illinois(?: ncsa)?(?: open source)?|ncsa", "ncsa"),
-    ("vim", r"vim", "vim"),
+    ("agpl", r"(?:gnu )?affero general public|agpl(?: ?v?3)?"),
+    ("lgpl", r"(?:gnu )?(?:lesser|library) general public|lgpl(?: ?v?[23])?"),
+    ("gpl", r"(?:gnu )?general public|gnu gpl|gpl(?: ?v?[23])?"),
+    ("apache", r"apache(?: software)?(?: 2(?: 0)?)?"),
+    ("mit", r"mit|expat"),
+    ("bsd-3-clause", r"(?:new|revised|modified|3 clause) bsd|bsd 3 clause"),
+    ("bsd-2-clause", r"(?:simplified|freebsd|2 clause) bsd|bsd 2 clause"),
+    ("bsd", r"bsd"),
+    ("mpl", r"mozilla public|mpl(?: ?2(?: 0)?)?"),
+    ("epl", r"eclipse public|epl(?: ?[12](?: 0)?)?"),
+    ("eupl", r"european union public|eupl"),
+    ("cddl", r"common development and distribution|cddl"),
+    ("cpl", r"common public|cpl 1 0"),
+    ("isc", r"isc|internet systems consortium"),
+    ("zlib", r"zlib(?: libpng)?"),
+    ("boost", r"boost software|bsl 1 0"),
+    ("artistic", r"artistic(?: 2 0)?"),
+    ("python", r"python software foundation|psf"),
+    ("php", r"php"),
+    ("ruby", r"ruby"),
+    ("openssl", r"openssl|ssleay"),
+    ("postgresql", r"postgresql"),
+    ("unlicense", r"unlicense"),
+    ("wtfpl", r"do what the fuck you want to public|wtfpl"),
+    ("cc0", r"cc0(?: 1 0)?|creative commons zero"),
+    ("cc-by-nc-nd", r"cc by nc nd|creative commons attribution non ?commercial no ?derivatives"),
+    ("cc-by-nc-sa", r"cc by nc sa|creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nc", r"cc by nc|creative commons attribution non ?commercial"),
+    ("cc-by-nd", r"cc by nd|creative commons attribution no ?derivatives"),
+    ("cc-by-sa", r"cc by sa|creative commons attribution share ?alike"),
+    ("cc-by", r"cc by|creative commons attribution"),
+    ("odbl", r"open (?:data commons open )?database|odbl"),
+    ("ofl", r"sil open font|ofl(?: 1 1)?"),
+    ("gfdl", r"(?:gnu )?free documentation|gfdl"),
+    ("ms-pl", r"microsoft public|ms pl"),
+    ("ms-rl", r"microsoft reciprocal|ms rl"),
+    ("afl", r"academic free|afl(?: 3 0)?"),
+    ("osl", r"open software|osl(?: 3 0)?"),
+    ("ncsa", r"university of illinois(?: ncsa)?(?: open source)?|ncsa"),
+    ("vim", r"vim"),
 ]
 
 #: Score and pattern of each wording; {} stands for the license's name.
@@ -76,11 +78,11 @@ WORDINGS = [
 
 #: Wordings that show terms of some kind without naming a license.
 UNNAMED = [
-    ("permissive-grant", 0.6, r"permission is hereby granted free of charge", "hereby"),
-    ("redistribution", 0.6, r"redistribution and use in source and binary forms", "redistribution"),
-    ("public-domain", 0.7, r"(?:in|to|into) the public domain", "domain"),
-    ("all-rights-reserved", 0.5, r"all rights reserved", "reserved"),
-    ("proprietary", 0.5, r"proprietary and confidential", "proprietary"),
+    ("permissive-grant", 0.6, r"permission is hereby granted free of charge"),
+    ("redistribution", 0.6, r"redistribution and use in source and binary forms"),
+    ("public-domain", 0.7, r"(?:in|to|into) the public domain"),
+    ("all-rights-reserved", 0.5, r"all rights reserved"),
+    ("proprietary", 0.5, r"proprietary and confidential"),
 ]
 
 
@@ -90,27 +92,45 @@ def prefilter() -> str:
     It is made of what each wording says besides the license's name.
     """
     said = [before or after for before, _, after in (wording.partition("(?:{})") for _, wording in WORDINGS)]
-    said += [pattern for _, _, pattern, _ in UNNAMED]
+    said += [pattern for _, _, pattern in UNNAMED]
     return "(?i)" + "|".join(part.strip().replace(" ", _BETWEEN_WORDS) for part in said)
 
 
-def rules() -> list[tuple[str, float, str, str]]:
-    """Every rule as label, score, pattern and keyword, the most specific first."""
+def keywords(pattern: str) -> list[str]:
+    """The longest fixed text of each alternative; every match of the pattern holds one of them."""
+    while "(" in pattern:
+        pattern = re.sub(r"\(\?:[^()]*\)\??", "\0", pattern)
+    pattern = re.sub(r".\?", "\0", pattern)
+    return [max(alternative.split("\0"), key=len) for alternative in pattern.split("|")]
+
+
+def rules() -> list[tuple[list[str], list[tuple[int, str, float, str]]]]:
+    """Keywords of each name, and its rules as place, label, score and pattern.
+
+    Places count from the most specific rule.
+    """
     named = [
-        (label, score, rf"\b(?:{wording.format(name)})\b", keyword)
-        for score, wording in WORDINGS
-        for label, name, keyword in LICENSES
+        (keywords(name), [
+            (i * len(LICENSES) + j, label, score, rf"\b(?:{wording.format(name)})\b")
+            for i, (score, wording) in enumerate(WORDINGS)
+        ])
+        for j, (label, name) in enumerate(LICENSES)
+    ]
+    return named + [
+        (keywords(pattern), [(i, label, score, rf"\b(?:{pattern})\b")])
+        for i, (label, score, pattern) in enumerate(UNNAMED, len(WORDINGS) * len(LICENSES))
     ]
-    return named + [(label, score, rf"\b(?:{pattern})\b", keyword) for label, score, pattern, keyword in UNNAMED]
 
 
 def _rule_array() -> Column:
-    return F.array(*[
-        F.struct(
-            F.lit(place).alias("place"), F.lit(label).alias("label"), F.lit(score).alias("score"),
-            F.lit(pattern).alias("pattern"), F.lit(keyword).alias("keyword"),
+    def rule(place: int, label: str, score: float, pattern: str) -> Column:
+        return F.struct(
+            F.lit(place).alias("place"), F.lit(label).alias("label"), F.lit(score).alias("score"), F.lit(pattern).alias("pattern")
         )
-        for place, (label, score, pattern, keyword) in enumerate(rules())
+
+    return F.array(*[
+        F.struct(F.array(*map(F.lit, words)).alias("keywords"), F.array(*[rule(*one) for one in own]).alias("rules"))
+        for words, own in rules()
     ])
 
 
@@ -186,7 +206,8 @@ def scan(documents: DataFrame) -> DataFrame:
         return F.when(F.contains("line", F.lit(phrase)), found).otherwise(F.array().cast("array<long>"))
 
     texts = texts.select("*", *[starts(phrase).alias(label) for phrase, label in PHRASES.items()])
-    tried = F.filter(_rule_array(), lambda rule: F.contains(F.col("line"), rule["keyword"]))
+    named = F.filter(_rule_array(), lambda name: F.exists(name["keywords"], lambda word: F.contains(F.col("line"), word)))
+    tried = F.flatten(F.transform(named, lambda name: name["rules"]))
     intervals = F.sort_array(F.flatten(F.transform(tried, lambda rule: _intervals(F.col("line"), rule))))
     judged = texts.withColumn("judged", F.when(F.col("line").isNotNull(), _kept(intervals)))
     none = F.array().cast("array<string>")

@@ -122,6 +122,23 @@ def test_every_wording_is_found_without_other_words_of_licensing(make_documents)
     assert [rows[i] for i in range(len(texts))] == [([label], score) for label, score in texts.values()]
 
 
+def test_every_name_of_a_license_is_found(make_documents):
+    texts = {
+        "common development and distribution": "cddl", "python software foundation": "python", "PSF": "python",
+        "university of illinois": "ncsa", "EPL 2.0": "epl", "expat": "mit", "internet systems consortium": "isc", "ISC": "isc",
+        "open data commons open database": "odbl", "CC-BY-NC-SA": "cc-by-nc-sa", "creative commons zero": "cc0",
+        "library general public": "lgpl", "3-clause BSD": "bsd-3-clause", "SSLeay": "openssl",
+    }
+    rows = {r.doc_id: r.labels for r in license_scan.scan(make_documents([f"{name} license" for name in texts])).collect()}
+    assert all(label in rows[i] for i, label in enumerate(texts.values()))
+
+
+def test_keywords_stand_in_every_alternative():
+    assert license_scan.keywords("(?:gnu )?(?:lesser|library) general public|lgpl(?: ?v?[23])?") == [" general public", "lgpl"]
+    patterns = [name for _, name in license_scan.LICENSES] + [pattern for _, _, pattern in license_scan.UNNAMED]
+    assert all(len(word.strip()) > 2 for pattern in patterns for word in license_scan.keywords(pattern))
+
+
 def test_url_rules_and_verdicts(spark):
     urls = {
         0: ("https://A.Example.org/es/1?q", "a.example.org", "/es/1", "example.org/es/", "block"),
