@@ -13,6 +13,10 @@ of their union; linked documents, directly or through others, form a group.
    of its region, at growing depths, found by combined maxima.
 4. The signatures of candidates are compared, and what is left is confirmed on
    the full sets.
+5. In a crowd, pairs that are neither neighbours nor with a centre remain. So
+   nodes that share a region with another group are compared again: similar
+   sets always share one of their rarest members, and all pairs of different
+   groups that share one are candidates.
 
 A null or empty text has an empty set and is linked with nothing; so is a row
 without an id, which is always kept. Rows that repeat an id are one document.
@@ -39,6 +43,8 @@ TREE_VALUES = 8
 DEPTHS = (4, 6, 8)
 CENTRE_GROUPS = 4
 SIGNATURE_VALUES = TREES * TREE_VALUES
+COUNTERS = 1 << 20
+ID_BITS = 1 << 26
 #: Pairs at the limit of similarity agree in 109 of 128 values, with a standard deviation of 4.
 LEAST_EQUAL_VALUES = 88
 
@@ -136,19 +142,42 @@ def _set_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(sets, pa.binary())], ["set_key", "members"])
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs ``left``, ``right`` of nodes (``set_key``) that the forest brings together."""
+def _counter_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many sets hold a member of each counter."""
+    hashes, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for text in batch.column("text"):
+            np.add.at(counts, shingles(text.as_py(), hashes) % COUNTERS, 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used])], ["counter", "sets"])
+
+
+def rarest(members: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many of the set's rarest members that any similar enough set has one of them among its own.
+
+    This holds for any counts, as long as all sets are ordered by the same.
+    """
+    order = np.lexsort((members, counts[members % COUNTERS]))
+    return members[order[: len(members) * (100 - LEAST_PERCENT) // 100 + 1]]
+
+
+def forest(nodes: DataFrame) -> DataFrame:
+    """``tree``, ``values``, ``node`` (``set_key``) and neighbour ``before`` of nodes near others."""
     trees = F.array(*[
         F.struct(F.lit(t).alias("tree"), F.substring("signature", t * TREE_VALUES * 2 + 1, TREE_VALUES * 2).alias("values"))
         for t in range(TREES)
     ])
-    close = (
+    return (
         nodes.select(F.col("set_key").alias("node"), F.inline(trees))
         .repartitionByRange("tree", "values", "node")
         .sortWithinPartitions("tree", "values", "node")
         .mapInArrow(_neighbour_batches, "tree int, values binary, node binary, before binary")
         .checkpoint()
     )
+
+
+def candidate_pairs(close: DataFrame) -> DataFrame:
+    """Distinct pairs ``left``, ``right`` of nodes that the forest brings together."""
     regions = close.select(
         "node", "tree", F.explode(F.array(*[F.lit(d) for d in DEPTHS])).alias("depth"), "values"
     ).select(
@@ -185,6 +214,67 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``text`` of the documents with these ids, and of a few others.
+
+    Only a table of bits goes to the texts, which are many times larger and stay where they are.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)).cast("int").alias("bit")
+    places = ids.select(bit).distinct().toArrow()["bit"].to_numpy()
+    bits = np.zeros(ID_BITS // 8, np.uint8)
+    np.bitwise_or.at(bits, places >> 3, (1 << (places & 7)).astype(np.uint8))
+    shared = documents.sparkSession.sparkContext.broadcast(bits)
+
+    def chosen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("bit").to_numpy()
+            yield batch.select(["text"]).filter(pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+
+    return documents.select("text", bit).mapInArrow(chosen, "text string")
+
+
+def crowded_pairs(documents: DataFrame, close: DataFrame, of_sets: DataFrame) -> DataFrame:
+    """Distinct pairs of nodes in crowded regions that may be similar but are in different groups.
+
+    ``of_sets`` has ``set_key``, ``doc_id`` and ``component`` of every node.
+    """
+    region = F.xxhash64("tree", F.expr(f"substring(values, 1, {2 * DEPTHS[0]})"))
+    placed = close.select(F.col("node").alias("set_key"), region.alias("region")).join(of_sets, "set_key")
+    crowded = placed.groupBy("region").agg(
+        F.count("*").alias("size"), F.min("component").alias("lowest"), F.max("component").alias("highest")
+    ).where("size > 2 AND lowest != highest")
+    nodes = placed.join(crowded, "region", "left_semi").select("set_key", "doc_id", "component").distinct().checkpoint()
+    texts = _texts_of(documents, nodes)
+    counted = texts.mapInArrow(_counter_batches, "counter long, sets long").groupBy("counter").agg(F.sum("sets").alias("sets")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["counter"].to_numpy()] = counted["sets"].to_numpy()
+    shared = documents.sparkSession.sparkContext.broadcast(counts)
+
+    def rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            keys, found = [], [np.empty(0, np.uint64)]
+            for text in batch.column("text"):
+                members = shingles(text.as_py(), hashes)
+                found.append(rarest(members, shared.value))
+                keys += [xxhash.xxh3_128_digest(members.tobytes())] * len(found[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(np.concatenate(found).view(np.int64))], ["set_key", "member"])
+
+    # Pairs inside a group are not needed. So the largest group that holds a
+    # member stands on one side only, and its nodes never meet each other.
+    sizes = nodes.groupBy("component").agg(F.count("*").alias("size"))
+    weighed = nodes.join(sizes, "component").select("set_key", F.struct("size", "component").alias("group"))
+    held = texts.mapInArrow(rare, "set_key binary, member long").join(weighed, "set_key").checkpoint()
+    largest = held.groupBy("member").agg(F.max("group").alias("largest"), F.min("group").alias("smallest")).where("largest != smallest")
+    left = held.join(largest, "member").where("group != largest").select("member", F.col("set_key").alias("node"), F.col("group").alias("own"))
+    return (
+        left.join(held, "member")
+        .where("own != group")
+        .select(F.least("node", "set_key").alias("left"), F.greatest("node", "set_key").alias("right"))
+        .distinct()
+    )
+
+
 def confirmed_links(documents: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough, as smallest document ids ``a``, ``b``."""
     sizes = nodes.select("set_key", "signature", "n_shingles")
@@ -200,9 +290,7 @@ def confirmed_links(documents: DataFrame, nodes: DataFrame, pairs: DataFrame) ->
     )
     needed = alike.select(F.explode(F.array("left", "right")).alias("set_key")).distinct().join(nodes, "set_key")
     sets = (
-        documents.select("doc_id", "text")
-        .join(needed.select("doc_id").distinct(), "doc_id", "left_semi")
-        .select("text")
+        _texts_of(documents, needed)
         .mapInArrow(_set_batches, "set_key binary, members binary")
         .dropDuplicates(["set_key"])
         .checkpoint()
@@ -216,6 +304,15 @@ def confirmed_links(documents: DataFrame, nodes: DataFrame, pairs: DataFrame) ->
     return linked.join(ids.toDF("left", "a"), "left").join(ids.toDF("right", "b"), "right").select("a", "b")
 
 
+def _components_of_sets(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``set_key``, ``doc_id`` and ``component`` of every node."""
+    return (
+        nodes.select("set_key", "doc_id")
+        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("set_key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    )
+
+
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
 
@@ -235,14 +332,12 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
         .checkpoint()
     )
-    links = confirmed_links(documents, nodes, candidate_pairs(nodes))
+    close = forest(nodes)
+    groups = connected_components(confirmed_links(documents, nodes, candidate_pairs(close)))
+    pairs = crowded_pairs(documents, close, _components_of_sets(nodes, groups))
+    groups = connected_components(confirmed_links(documents, nodes, pairs).union(groups))
     # Equal sets and repeated ids are links too.
-    groups = connected_components(links).withColumnsRenamed({"node": "first_id"})
-    of_sets = (
-        nodes.select("set_key", F.col("doc_id").alias("first_id"))
-        .join(groups, "first_id", "left")
-        .select("set_key", F.coalesce("component", "first_id").alias("component"))
-    )
+    of_sets = _components_of_sets(nodes, groups).drop("doc_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (
         sketches.select("doc_id", "n_shingles", "set_key")

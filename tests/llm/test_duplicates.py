@@ -69,6 +69,18 @@ def test_groups_equal_comparing_all_pairs(make_documents, odd_texts):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (want[r.doc_id] == r.doc_id) for r in rows)
 
 
+def test_pairs_in_a_crowd_of_half_similar_documents_are_found(make_documents):
+    source = random.Random(7)
+    template = [f"t{i}" for i in range(260)]
+    texts = []
+    for i in range(800):
+        own = template[:100] + [f"own{i}x{k}" for k in range(36)] + template[100:]
+        # The first 100 documents have a partner at about 90 %; all others are about 75 % alike.
+        texts += [" ".join(own), _edited(source, own, 3)] if i < 100 else [" ".join(own)]
+    rows = group_near_duplicates(make_documents(texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 if i < 200 else i for i in range(len(texts))}
+
+
 def test_one_document_of_each_group_stays_with_its_columns(make_documents):
     text = " ".join(f"word{i}" for i in range(100))
     documents = make_documents([(7, text), (3, text.upper()), (9, text + " end"), (None, text), (4, None), (5, "")])
