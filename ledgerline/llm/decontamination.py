@@ -8,8 +8,9 @@ piece stands unchanged in any such stretch. Exact hits of pieces are found in
 one pass over the text, and the stretch around a hit is measured by the
 bit-parallel edit distance.
 
-Items of fewer than ``LEAST_WORDS`` words are ordinary phrases and are not
-looked for. Null texts contain nothing. The benchmark is taken in blocks of
+Items of fewer than ``LEAST_WORDS`` words may be part of ordinary phrases, so
+they are only found unchanged and as whole words. In scripts without spaces
+every letter counts as a word here. Null texts contain nothing. The benchmark is taken in blocks of
 bounded size, with one pass over the documents for each.
 """
 
@@ -27,15 +28,21 @@ CHARACTERS_PER_EDIT = 20
 LEAST_WORDS = 5
 BLOCK_CHARACTERS = 5_000_000
 _WORDS = re.compile(r"\w+")
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uFF66-\uFF9F\U00020000-\U0003FFFF"
+_COUNTED = re.compile(rf"[{_UNSPACED}]|[^ {_UNSPACED}]+")
 
 
 def normalized(text: str | None) -> str:
     return " ".join(_WORDS.findall((text or "").lower()))
 
 
+def is_short(item: str) -> bool:
+    return len(_COUNTED.findall(item)) < LEAST_WORDS
+
+
 def pieces(item: str) -> list[tuple[int, str]]:
     """Start and text of the pieces: one more than the edits allowed."""
-    count = len(item) // CHARACTERS_PER_EDIT + 1
+    count = 1 if is_short(item) else len(item) // CHARACTERS_PER_EDIT + 1
     cuts = [len(item) * i // count for i in range(count + 1)]
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
@@ -68,6 +75,7 @@ class ItemFinder:
 
     def __init__(self, items: list[tuple[object, str]]) -> None:
         self.items = items
+        self.short = {number for number, (_, item) in enumerate(items) if is_short(item)}
         found: dict[str, list[tuple[int, int]]] = {}
         for number, (_, item) in enumerate(items):
             for start, piece in pieces(item):
@@ -91,6 +99,10 @@ class ItemFinder:
                 begin = end + 1 - length - start
                 if found.get(number) == 0 or (number, begin) in tried:
                     continue
+                if number in self.short:
+                    if text[begin - 1 : begin] in ("", " ") and text[end + 1 : end + 2] in ("", " "):
+                        found[number] = 0
+                    continue
                 tried.add((number, begin))
                 if text.startswith(item, max(begin, 0)):
                     found[number] = 0
@@ -105,7 +117,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, str]]]:
     block, size = [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
         item = normalized(row.text)
-        if row.item_id is None or item.count(" ") + 1 < LEAST_WORDS:
+        if row.item_id is None or not item:
             continue
         if block and size + len(item) > BLOCK_CHARACTERS:
             yield block

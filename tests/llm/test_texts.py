@@ -196,3 +196,11 @@ def test_edited_benchmark_items_are_found(spark, make_documents, odd_texts):
     kept = decontamination.remove_contaminated(documents, benchmark)
     assert kept.columns == documents.columns and kept.count() == 30 + len(odd_texts)
     assert decontamination.find_benchmark_items(documents, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_and_items_without_spaces_are_found(spark, make_documents):
+    items = ["Who wrote Faust?", "日本で一番高い山は何ですか", "山", "two words", "?!"]
+    texts = ["Quiz: who wrote  Faust", "問題、では日本で一番高い山は何ですかと聞く。", "two wordsmiths, forty-two words", "山。", "two words", "who wrote fausto"]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    rows = decontamination.find_benchmark_items(make_documents(texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in rows) == [(0, 0, 0), (1, 1, 0), (2, 3, 0), (3, 2, 0), (4, 3, 0)]
