@@ -1,27 +1,12 @@
-"""Shared fixtures: one local session, the test-table folders and a DuckDB
-runner that reads the same Parquet tables."""
+"""The session that all tests share."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
-from collections import Counter
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerline.sources.parquet import INPUT_TABLES
-
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -39,42 +24,3 @@ def spark() -> SparkSession:
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(checkpoints)
     yield session
-
-
-def duck(sql: str, folder: str) -> list[tuple]:
-    """Run a statement in DuckDB with the input tables as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def normalize(value):
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
-    if isinstance(value, Decimal):
-        return value.normalize()
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    return value
-
-
-def as_multiset(rows) -> Counter:
-    return Counter(tuple(normalize(v) for v in row) for row in rows)
-
-
-def assert_same_rows(spark_rows, duck_rows, label: str = "") -> None:
-    got, want = as_multiset(spark_rows), as_multiset(duck_rows)
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
-        raise AssertionError(
-            f"{label}: {sum(got.values())} rows vs {sum(want.values())} expected\n"
-            f"unexpected: {extra}\nmissing: {missing}"
-        )

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, tables_dir
+from support import assert_same_rows, duck, tables_dir
 from ledgerline import jobs
 from ledgerline.operators import align, staging
 from ledgerline.plans import (

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from support import tables_dir
 from ledgerline import jobs
 from ledgerline.plans import publish
 from ledgerline.plans.export import month_table

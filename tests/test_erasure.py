@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import as_multiset, tables_dir
+from support import as_multiset, tables_dir
 from ledgerline import jobs
 from ledgerline.operators.staging import stage_calls
 from ledgerline.plans import erasure, publish, refresh

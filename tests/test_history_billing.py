@@ -8,7 +8,7 @@ from decimal import Decimal
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import as_multiset, assert_same_rows, duck, tables_dir
+from support import as_multiset, assert_same_rows, duck, tables_dir
 from ledgerline import jobs
 from ledgerline.plans import history_billing
 from ledgerline.plans.dimensions import plan_changes

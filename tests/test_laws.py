@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from support import tables_dir
 from ledgerline import jobs
 from ledgerline.schemas import ALIGNED_COLUMNS
 

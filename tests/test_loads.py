@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_multiset, tables_dir
+from support import as_multiset, tables_dir
 from ledgerline.functions.columns import instant_from_micros
 from ledgerline.plans import incremental, ingest
 from ledgerline.sources import raw

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from conftest import tables_dir
+from support import tables_dir
 from ledgerline import jobs
 from ledgerline.sources.parquet import load_tables
 from ledgerline.sources.warehouse import Warehouse

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from support import tables_dir
 from ledgerline import jobs
 from ledgerline.operators.align import align_staged_feeds, align_staged_union, align_usage_feeds
 from ledgerline.operators.numbering import assign_sequential_ids

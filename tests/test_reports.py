@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from support import tables_dir
 from ledgerline.plans import dimensions, reports
 from ledgerline.plans.incremental import upsert_dimension_table
 from ledgerline.sources.parquet import load_table

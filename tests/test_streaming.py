@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from support import tables_dir
 from ledgerline import jobs
 from ledgerline.operators.staging import stage_calls
 from ledgerline.schemas import CALLS_SCHEMA
