@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from ledgerline.llm import (
     byte_bpe,
     decontamination,
+    lexical_search,
     license_scan,
     near_duplicates,
     personal_data,
     quality_classifier,
     quality_rules,
     secret_scan,
+    simhash_groups,
     spans,
     substring_dedup,
     url_filter,
@@ -152,3 +154,15 @@ def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFram
         F.sha2(spans.written(spans.of_kinds(F.col("spans"), kinds), kinds, by_kind=True), 256).alias("base_sha256"),
         spans.written(F.col("spans"), personal_data.KINDS, by_kind=True).alias("spans"),
     )
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of each document and the group of documents with close ones."""
+    found = simhash_groups.group_by_fingerprint(read_table(spark, tables_dir, "documents"))
+    written = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return found.select("doc_id", written, "component_id")
+
+
+def documents_for_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents closest in words to each benchmark item."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
