@@ -9,6 +9,9 @@ Near words are found over a reduced alphabet. Letters are hashed to a few
 symbols, and all strings one edit away from each reduced word are looked up
 among the reduced words: an edit of a word is the same edit of its reduced form,
 or leaves that unchanged. What is found is verified on the words themselves.
+Reduced strings are kept as 64-bit sums, from which those of all edits follow at
+once. A table of bits of fixed size tells most strings that are no reduced word
+before anything is joined.
 
 Null and empty texts have no words, repeated rows count as often as they stand,
 and ties between near words go to the smallest in code-point order. An empty
@@ -20,12 +23,16 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.broadcast import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm import known_keys
+from ledgerline.llm.hashing import mixed
 from ledgerline.session import ensure_checkpoint_dir
 
 LEAST_LETTERS = 5
@@ -33,17 +40,25 @@ LEAST_OCCURRENCES = 3
 TIMES_COMMONER = 2
 #: Words of more letters are looked up by their ends, as they have too many edits.
 MOST_LETTERS = 64
-SYMBOLS = "abcdefgh"
+SYMBOLS = 9
 _RUNS = re.compile("[A-Za-zÀ-ÿ]+")
-_SMALL = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
-_MOST_COUNTED = 200_000
+_MOST_COUNTED = 100_000
+_WORDS_AT_ONCE = 1_000
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = np.uint64(pow(_FACTOR, -1, 1 << 64))
+_POWERS = np.array([pow(_FACTOR, i, 1 << 64) for i in range(MOST_LETTERS + 2)], np.uint64)
+
+
+def lower_cased(text: str) -> str:
+    """The text with A-Z in lower case and all else as it is."""
+    return text.encode("utf-8", "replace").lower().decode()
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
     for batch in batches:
         for text in batch.column("text"):
-            counts.update(_RUNS.findall((text.as_py() or "").translate(_SMALL)))
+            counts.update(_RUNS.findall(lower_cased(text.as_py() or "")))
             if len(counts) > _MOST_COUNTED:
                 yield _table(counts)
                 counts.clear()
@@ -66,25 +81,52 @@ def vocabulary(documents: DataFrame) -> DataFrame:
     )
 
 
-def reduced(word: Column) -> Column:
-    """The word with every letter hashed to one of the symbols."""
-    letters = F.filter(F.split(word, ""), lambda letter: letter != "")
-    symbol = lambda letter: F.substr(F.lit(SYMBOLS), (F.pmod(F.xxhash64(letter), F.lit(len(SYMBOLS))) + 1).cast("int"), F.lit(1))
-    return F.array_join(F.transform(letters, symbol), "")
-
+def reduced_keys(words: list[str], edits: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the reduced words, or with ``edits`` of all strings up to one edit away.
 
-def one_edit_away(text: Column) -> Column:
-    """The text and all distinct strings over the symbols that one edit makes of it."""
-    symbols = F.array(F.lit(""), *[F.lit(s) for s in SYMBOLS])
-    places = F.sequence(F.lit(1), F.length(text) + 1)
-
-    def at(place: Column) -> Column:
-        before = F.substr(text, F.lit(1), place - 1)
-        replaced = F.transform(symbols, lambda s: F.concat(before, s, F.substr(text, place + 1)))
-        inserted = F.transform(symbols, lambda s: F.concat(before, s, F.substr(text, place)))
-        return F.concat(replaced, inserted)
-
-    return F.array_distinct(F.flatten(F.transform(places, at)))
+    Returns keys and the place in ``words`` of each; no word has a key twice.
+    """
+    keys, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    lengths = np.array([len(word) for word in words], np.int64)
+    for length in np.unique(lengths).tolist():
+        place = np.flatnonzero(lengths == length)
+        letters = np.frombuffer("".join([words[i] for i in place]).encode("utf-32-le"), "<u4").reshape(-1, length)
+        symbols = (letters % SYMBOLS + 1).astype(np.uint64)
+        terms = symbols * _POWERS[:length]
+        total = terms.sum(axis=1, dtype=np.uint64)[:, None]
+        found = total
+        if edits:
+            before = np.concatenate([np.zeros_like(total), np.cumsum(terms, axis=1, dtype=np.uint64)], axis=1)
+            after = total - before
+            ways = np.arange(1, SYMBOLS + 1, dtype=np.uint64)
+            deleted = before[:, :-1] + after[:, 1:] * _INVERSE
+            replaced = (total - terms)[:, :, None] + _POWERS[:length, None] * ways
+            inserted = (before + after * _POWERS[1])[:, :, None] + _POWERS[: length + 1, None] * ways
+            found = np.concatenate([total, deleted, *(part.reshape(len(place), -1) for part in (replaced, inserted))], axis=1)
+            found.sort(axis=1)
+        first = np.ones(found.shape, bool)
+        first[:, 1:] = found[:, 1:] != found[:, :-1]
+        rows, columns = np.nonzero(first)
+        keys.append(found[rows, columns])
+        places.append(place[rows])
+    return mixed(np.concatenate(keys)), np.concatenate(places)
+
+
+def _keyed(edits: bool, known: Broadcast | None = None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows once for each key; with ``known`` only for keys whose bit is set."""
+
+    def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, _WORDS_AT_ONCE):
+                batch = whole.slice(start, _WORDS_AT_ONCE)
+                keys, places = reduced_keys(batch.column("word").to_pylist(), edits)
+                if known is not None:
+                    kept = known_keys.may_occur(known.value, keys)
+                    keys, places = keys[kept], places[kept]
+                rows = batch.take(pa.array(places))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(keys.view(np.int64))], ["word", "n", "key"])
+
+    return keyed
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -92,9 +134,10 @@ def near_words(words: DataFrame) -> DataFrame:
     words = words.select("word", "n", F.length("word").alias("letters"))
     near = F.levenshtein("word", "near", 1) == 1
 
-    short = words.where(f"letters <= {MOST_LETTERS}").select("word", "n", reduced(F.col("word")).alias("short"))
-    around = short.select("word", "n", F.explode(one_edit_away(F.col("short"))).alias("short"))
-    pairs = around.join(short.toDF("near", "near_n", "short"), "short").where(near)
+    short = words.where(f"letters <= {MOST_LETTERS}").select("word", "n")
+    by_key = short.mapInArrow(_keyed(edits=False), "word string, n long, key long")
+    around = short.mapInArrow(_keyed(edits=True, known=known_keys.table_of(by_key.select("key"))), "word string, n long, key long")
+    pairs = around.join(by_key.toDF("near", "near_n", "key"), "key").where(near)
 
     # One edit leaves the first or the last third of a long word as it is.
     long = words.where(f"letters >= {MOST_LETTERS}")
