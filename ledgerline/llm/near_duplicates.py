@@ -14,9 +14,9 @@ of their union; linked documents, directly or through others, form a group.
 4. The signatures of candidates are compared, and what is left is confirmed on
    the full sets.
 5. In a crowd, pairs that are neither neighbours nor with a centre remain. So
-   nodes that share a region with another group are compared again: similar
-   sets always share one of their rarest members, and all pairs of different
-   groups that share one are candidates.
+   regions that still hold several groups are searched to the bottom: similar
+   sets always share one of their rarest members, by exact counts in the crowd.
+   A node with enough members that no other group has needs no further look.
 
 A null or empty text has an empty set and is linked with nothing; so is a row
 without an id, which is always kept. Rows that repeat an id are one document.
@@ -24,14 +24,16 @@ without an id, which is always kept. Rows that repeat an id are one document.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.broadcast import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm import known_keys
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.hashing import WordHashes, run_hashes
 from ledgerline.session import ensure_checkpoint_dir
@@ -43,8 +45,7 @@ TREE_VALUES = 8
 DEPTHS = (4, 6, 8)
 CENTRE_GROUPS = 4
 SIGNATURE_VALUES = TREES * TREE_VALUES
-COUNTERS = 1 << 20
-ID_BITS = 1 << 26
+_ROWS_AT_ONCE = 500
 #: Pairs at the limit of similarity agree in 109 of 128 values, with a standard deviation of 4.
 LEAST_EQUAL_VALUES = 88
 
@@ -92,23 +93,33 @@ def _neighbour_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
     The first and last node of the stretch always stay, since their other
     neighbour is in another stretch; their regions bring them together.
     """
-    table = pa.Table.from_batches(list(batches)).combine_chunks() if (batches := list(batches)) else None
-    if table is None or not table.num_rows:
-        return
-    tree = table["tree"].to_numpy()
-    values = np.frombuffer(b"".join(table["values"].to_pylist()), np.uint16).reshape(-1, TREE_VALUES)
+    # The last two rows are seen again with the next batch: one to be judged, one as its neighbour.
+    rows: pa.Table | None = None
+    judged = 0
+    for batch in batches:
+        if batch.num_rows:
+            arrived = pa.Table.from_batches([batch])
+            rows = arrived if rows is None else pa.concat_tables([rows, arrived])
+            yield from _near_neighbours(rows, judged, len(rows) - 1)
+            judged = min(len(rows) - 1, 1)
+            rows = rows.slice(len(rows) - 1 - judged)
+    if rows is not None:
+        yield from _near_neighbours(rows, judged, len(rows))
+
+
+def _near_neighbours(rows: pa.Table, first: int, end: int) -> list[pa.RecordBatch]:
+    """Those of the rows from ``first`` to ``end`` that stay, with the node ``before`` if it is near."""
+    tree = rows["tree"].to_numpy()
+    values = np.frombuffer(b"".join(rows["values"].to_pylist()), np.uint16).reshape(-1, TREE_VALUES)
     shared = np.cumprod(values[1:] == values[:-1], axis=1).sum(axis=1)
     close = (shared >= DEPTHS[0]) & (tree[1:] == tree[:-1])
     follows = np.concatenate([[False], close])
     stays = follows | np.concatenate([close, [False]])
     stays[[0, -1]] = True
-    node = table["node"].combine_chunks() if isinstance(table["node"], pa.ChunkedArray) else table["node"]
-    before = node.take(pa.array(np.maximum(np.arange(len(tree)) - 1, 0)))
-    before = pa.compute.if_else(pa.array(follows), before, pa.scalar(None, before.type))
-    yield (
-        pa.table({"tree": table["tree"], "values": table["values"], "node": node, "before": before})
-        .filter(pa.array(stays)).combine_chunks().to_batches()[0]
-    )
+    chosen = np.arange(first, end)[stays[first:end]]
+    node = rows["node"].to_pylist()
+    before = pa.array([node[i - 1] if follows[i] else None for i in chosen.tolist()], pa.binary())
+    return rows.select(["tree", "values", "node"]).take(pa.array(chosen)).append_column("before", before).combine_chunks().to_batches()
 
 
 def _alike_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,44 +134,6 @@ def _alike_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.select(["left", "right"]).filter(pa.array((left == right).sum(axis=1) >= LEAST_EQUAL_VALUES))
 
 
-def _linked_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose full sets are similar enough."""
-    for batch in batches:
-        keep = []
-        for left, right in zip(batch.column("left_set"), batch.column("right_set"), strict=True):
-            a, b = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
-            union = len(np.unique(np.concatenate([a, b])))
-            keep.append(100 * (len(a) + len(b) - union) >= LEAST_PERCENT * union)
-        yield batch.select(["left", "right"]).filter(pa.array(keep, pa.bool_()))
-
-
-def _set_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
-    for batch in batches:
-        sets = [shingles(text.as_py(), hashes).tobytes() for text in batch.column("text")]
-        keys = [xxhash.xxh3_128_digest(members) for members in sets]
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(sets, pa.binary())], ["set_key", "members"])
-
-
-def _counter_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many sets hold a member of each counter."""
-    hashes, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
-    for batch in batches:
-        for text in batch.column("text"):
-            np.add.at(counts, shingles(text.as_py(), hashes) % COUNTERS, 1)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used])], ["counter", "sets"])
-
-
-def rarest(members: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """So many of the set's rarest members that any similar enough set has one of them among its own.
-
-    This holds for any counts, as long as all sets are ordered by the same.
-    """
-    order = np.lexsort((members, counts[members % COUNTERS]))
-    return members[order[: len(members) * (100 - LEAST_PERCENT) // 100 + 1]]
-
-
 def forest(nodes: DataFrame) -> DataFrame:
     """``tree``, ``values``, ``node`` (``set_key``) and neighbour ``before`` of nodes near others."""
     trees = F.array(*[
@@ -214,23 +187,56 @@ def candidate_pairs(close: DataFrame) -> DataFrame:
     )
 
 
-def _texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """``text`` of the documents with these ids, and of a few others.
+def member_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``set_key`` and ``members`` of the documents with these ids, each set once, and of a few others.
 
     Only a table of bits goes to the texts, which are many times larger and stay where they are.
     """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)).cast("int").alias("bit")
-    places = ids.select(bit).distinct().toArrow()["bit"].to_numpy()
-    bits = np.zeros(ID_BITS // 8, np.uint8)
-    np.bitwise_or.at(bits, places >> 3, (1 << (places & 7)).astype(np.uint8))
-    shared = documents.sparkSession.sparkContext.broadcast(bits)
+    wanted = known_keys.table_of(ids.select(F.xxhash64("doc_id")))
+
+    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for whole in batches:
+            chosen = whole.filter(pa.array(known_keys.may_occur(wanted.value, whole.column("key").to_numpy())))
+            for start in range(0, chosen.num_rows, _ROWS_AT_ONCE):
+                found = [shingles(text.as_py(), hashes) for text in chosen.column("text").slice(start, _ROWS_AT_ONCE)]
+                ends = np.cumsum([0] + [len(members) for members in found]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([xxhash.xxh3_128_digest(members.tobytes()) for members in found], pa.binary()),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64))),
+                    ],
+                    ["set_key", "members"],
+                )
 
-    def chosen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (
+        documents.select("text", F.xxhash64("doc_id").alias("key"))
+        .mapInArrow(sets, "set_key binary, members array<long>")
+        .dropDuplicates(["set_key"])
+    )
+
+
+def _shared_members(table: Broadcast) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Members that other groups may have too, of the sets that have few of their own."""
+
+    def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("bit").to_numpy()
-            yield batch.select(["text"]).filter(pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+            members = batch.column("members")
+            sizes = members.value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            values = members.flatten().to_numpy()
+            common = known_keys.may_occur(table.value, values)
+            own = sizes - np.bincount(row[common], minlength=len(sizes))
+            common &= (own < _most_looked_at(sizes))[row]
+            rows = batch.select(["set_key", "group", "size"]).take(pa.array(row[common]))
+            yield rows.append_column("member", pa.array(values[common]))
+
+    return shared
 
-    return documents.select("text", bit).mapInArrow(chosen, "text string")
+
+def _most_looked_at(sizes: np.ndarray) -> np.ndarray:
+    """So many of a set's rarest members that any similar set has one of them."""
+    return sizes - (sizes * LEAST_PERCENT + 99) // 100 + 1
 
 
 def crowded_pairs(documents: DataFrame, close: DataFrame, of_sets: DataFrame) -> DataFrame:
@@ -244,33 +250,41 @@ def crowded_pairs(documents: DataFrame, close: DataFrame, of_sets: DataFrame) ->
         F.count("*").alias("size"), F.min("component").alias("lowest"), F.max("component").alias("highest")
     ).where("size > 2 AND lowest != highest")
     nodes = placed.join(crowded, "region", "left_semi").select("set_key", "doc_id", "component").distinct().checkpoint()
-    texts = _texts_of(documents, nodes)
-    counted = texts.mapInArrow(_counter_batches, "counter long, sets long").groupBy("counter").agg(F.sum("sets").alias("sets")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[counted["counter"].to_numpy()] = counted["sets"].to_numpy()
-    shared = documents.sparkSession.sparkContext.broadcast(counts)
-
-    def rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            keys, found = [], [np.empty(0, np.uint64)]
-            for text in batch.column("text"):
-                members = shingles(text.as_py(), hashes)
-                found.append(rarest(members, shared.value))
-                keys += [xxhash.xxh3_128_digest(members.tobytes())] * len(found[-1])
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(np.concatenate(found).view(np.int64))], ["set_key", "member"])
-
-    # Pairs inside a group are not needed. So the largest group that holds a
-    # member stands on one side only, and its nodes never meet each other.
-    sizes = nodes.groupBy("component").agg(F.count("*").alias("size"))
-    weighed = nodes.join(sizes, "component").select("set_key", F.struct("size", "component").alias("group"))
-    held = texts.mapInArrow(rare, "set_key binary, member long").join(weighed, "set_key").checkpoint()
-    largest = held.groupBy("member").agg(F.max("group").alias("largest"), F.min("group").alias("smallest")).where("largest != smallest")
-    left = held.join(largest, "member").where("group != largest").select("member", F.col("set_key").alias("node"), F.col("group").alias("own"))
+    groups = nodes.groupBy("component").agg(F.count("*").alias("nodes"))
+    grouped = nodes.join(groups, "component").select("set_key", F.struct("nodes", "component").alias("group"))
+    crowd = member_sets(documents, nodes).join(grouped, "set_key").withColumn("size", F.size("members").cast("long")).checkpoint()
+
+    shared = (
+        crowd.select("group", F.explode("members").alias("member"))
+        .groupBy("member")
+        .agg(F.count("*").alias("sets"), F.max("group").alias("largest"), F.min("group").alias("smallest"))
+        .where("largest != smallest")
+        .select("member", "sets", "largest")
+        .checkpoint()
+    )
+    of_set = Window.partitionBy("set_key")
+    rare = (
+        crowd.mapInArrow(_shared_members(known_keys.table_of(shared)), f"set_key binary, group {crowd.schema['group'].dataType.simpleString()}, size long, member long")
+        .join(shared, "member")
+        # Members that no other group has come first in a set's order.
+        .withColumn("place", F.col("size") - F.count("*").over(of_set) + F.row_number().over(of_set.orderBy("sets", "member")))
+        .where(f"place <= size - ceil(size * {LEAST_PERCENT} / 100) + 1")
+        .checkpoint()
+    )
+    # Of two similar sets the smaller has one of even fewer members in common with the larger.
+    # A member's largest group stands on one side only, so its nodes never meet each other.
+    overlap = 2 * LEAST_PERCENT / (100 + LEAST_PERCENT)
+    in_smaller = F.col("place") <= F.col("size") - F.floor(F.col("size") * overlap) + 1
+    both, one = F.array(F.lit(True), F.lit(False)), lambda smaller: F.array(F.lit(smaller))
+    left = rare.where("group != largest").withColumn("smaller", F.explode(F.when(in_smaller, both).otherwise(one(False))))
+    right = rare.withColumn("smaller", F.explode(F.when(in_smaller, both).otherwise(one(True))))
+    left = left.select("member", "smaller", *[F.col(c).alias(f"left_{c}") for c in ("set_key", "group", "size", "place")])
     return (
-        left.join(held, "member")
-        .where("own != group")
-        .select(F.least("node", "set_key").alias("left"), F.greatest("node", "set_key").alias("right"))
+        left.join(right, ["member", "smaller"])
+        .where("left_group != group AND IF(smaller, left_size <= size, left_size >= size)")
+        .where(f"100 * least(left_size, size) >= {LEAST_PERCENT} * greatest(left_size, size)")
+        .where(f"{100 + LEAST_PERCENT} * (1 + least(left_size - left_place, size - place)) >= {LEAST_PERCENT} * (left_size + size)")
+        .select(F.least("left_set_key", "set_key").alias("left"), F.greatest("left_set_key", "set_key").alias("right"))
         .distinct()
     )
 
@@ -289,16 +303,12 @@ def confirmed_links(documents: DataFrame, nodes: DataFrame, pairs: DataFrame) ->
         .checkpoint()
     )
     needed = alike.select(F.explode(F.array("left", "right")).alias("set_key")).distinct().join(nodes, "set_key")
-    sets = (
-        _texts_of(documents, needed)
-        .mapInArrow(_set_batches, "set_key binary, members binary")
-        .dropDuplicates(["set_key"])
-        .checkpoint()
-    )
+    sets = member_sets(documents, needed).checkpoint()
+    common = F.size(F.array_intersect("left_set", "right_set"))
     linked = (
         alike.join(sets.toDF("left", "left_set"), "left")
         .join(sets.toDF("right", "right_set"), "right")
-        .mapInArrow(_linked_batches, "left binary, right binary")
+        .where(100 * common >= LEAST_PERCENT * (F.size("left_set") + F.size("right_set") - common))
     )
     ids = nodes.select("set_key", "doc_id")
     return linked.join(ids.toDF("left", "a"), "left").join(ids.toDF("right", "b"), "right").select("a", "b")
