@@ -18,27 +18,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     combined minima and joins, never as one group.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, state = _kept(links)
-    while True:
+    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    while not _all_stars(links):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("smallest"))
-        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("smallest").alias("b")).distinct()
+        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("smallest").alias("b"))
         smallest = large.groupBy("a").agg(F.min("b").alias("smallest"))
-        small = (
+        links = (
             large.join(smallest, "a")
             .select(F.explode(F.array("a", "b")).alias("a"), F.col("smallest").alias("b"))
             .where("a != b")
             .distinct()
+            .checkpoint()
         )
-        links, new_state = _kept(small)
-        if new_state == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = new_state
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def _kept(links: DataFrame) -> tuple[DataFrame, tuple]:
-    """The links with their lineage cut, and a digest that changes when they do."""
-    links = links.checkpoint()
-    digest = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    return links, tuple(digest)
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has either one link, to a smaller node, or only links to larger ones."""
+    end = lambda column, up: F.struct(F.col(column).alias("node"), F.lit(up).alias("up"))
+    ends = links.select(F.inline(F.array(end("a", 1), end("b", 0))))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("links")).where("up > 0 AND links > 1").isEmpty()

@@ -9,8 +9,8 @@ of their union; linked documents, directly or through others, form a group.
    by its values; neighbours in that order with a long enough common prefix
    are candidates.
 3. Regions with a common prefix may be crowded with half-similar nodes that
-   separate true pairs. So each node is also paired with the most central node
-   of its region, at growing depths, found by combined maxima.
+   separate true pairs. So each node is also paired with the node in the middle
+   of its region, at growing depths: the one most alike its own neighbours.
 4. The signatures of candidates are compared, and what is left is confirmed on
    the full sets.
 5. In a crowd, pairs that are neither neighbours nor with a centre remain. So
@@ -43,7 +43,6 @@ LEAST_PERCENT = 85
 TREES = 16
 TREE_VALUES = 8
 DEPTHS = (4, 6, 8)
-CENTRE_GROUPS = 4
 SIGNATURE_VALUES = TREES * TREE_VALUES
 _ROWS_AT_ONCE = 500
 #: Pairs at the limit of similarity agree in 109 of 128 values, with a standard deviation of 4.
@@ -119,7 +118,11 @@ def _near_neighbours(rows: pa.Table, first: int, end: int) -> list[pa.RecordBatc
     chosen = np.arange(first, end)[stays[first:end]]
     node = rows["node"].to_pylist()
     before = pa.array([node[i - 1] if follows[i] else None for i in chosen.tolist()], pa.binary())
-    return rows.select(["tree", "values", "node"]).take(pa.array(chosen)).append_column("before", before).combine_chunks().to_batches()
+    # How much of the order the node shares with both neighbours: more in the middle of a crowd.
+    alike = np.concatenate([[0], shared * close]) + np.concatenate([shared * close, [0]])
+    found = rows.select(["tree", "values", "node"]).take(pa.array(chosen))
+    found = found.append_column("before", before).append_column("alike", pa.array(alike[chosen].astype(np.int32)))
+    return found.combine_chunks().to_batches()
 
 
 def _alike_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,11 +134,11 @@ def _alike_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             np.frombuffer(b"".join(batch.column(side).to_pylist()), np.uint16).reshape(-1, SIGNATURE_VALUES)
             for side in ("left_signature", "right_signature")
         )
-        yield batch.select(["left", "right"]).filter(pa.array((left == right).sum(axis=1) >= LEAST_EQUAL_VALUES))
+        yield batch.select(["left", "right", "a", "b"]).filter(pa.array((left == right).sum(axis=1) >= LEAST_EQUAL_VALUES))
 
 
 def forest(nodes: DataFrame) -> DataFrame:
-    """``tree``, ``values``, ``node`` (``set_key``) and neighbour ``before`` of nodes near others."""
+    """``tree``, ``values``, ``node`` (``set_key``), neighbour ``before`` and prefixes ``alike`` of nodes near others."""
     trees = F.array(*[
         F.struct(F.lit(t).alias("tree"), F.substring("signature", t * TREE_VALUES * 2 + 1, TREE_VALUES * 2).alias("values"))
         for t in range(TREES)
@@ -144,40 +147,20 @@ def forest(nodes: DataFrame) -> DataFrame:
         nodes.select(F.col("set_key").alias("node"), F.inline(trees))
         .repartitionByRange("tree", "values", "node")
         .sortWithinPartitions("tree", "values", "node")
-        .mapInArrow(_neighbour_batches, "tree int, values binary, node binary, before binary")
+        .mapInArrow(_neighbour_batches, "tree int, values binary, node binary, before binary, alike int")
         .checkpoint()
     )
 
 
 def candidate_pairs(close: DataFrame) -> DataFrame:
     """Distinct pairs ``left``, ``right`` of nodes that the forest brings together."""
-    regions = close.select(
-        "node", "tree", F.explode(F.array(*[F.lit(d) for d in DEPTHS])).alias("depth"), "values"
-    ).select(
-        "node",
-        F.expr(f"tree % {CENTRE_GROUPS}").alias("group"),
-        F.xxhash64("tree", "depth", F.expr("substring(values, 1, 2 * depth)")).alias("region"),
-    )
-    sizes = regions.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
-    members = regions.join(sizes, "region")
-    # A region has one centre by all trees and one by a few of them. The latter
-    # has many ties, broken anew in each region, so that over all regions a
-    # node meets many of the most central ones.
-    in_group = members.groupBy("node", "group").agg(F.sum("size").alias("in_group"))
-    central = in_group.groupBy("node").agg(F.sum("in_group").alias("in_all"))
-    centres = (
-        members.join(in_group, ["node", "group"])
-        .join(central, "node")
-        .groupBy("region")
-        .agg(
-            F.max(F.struct("in_all", "node"))["node"].alias("first"),
-            F.max(F.struct("in_group", F.xxhash64("node", "region"), "node"))["node"].alias("second"),
-        )
-    )
-    to_centres = members.join(centres, "region").select("node", "first", "second").distinct()
-    to_centres = to_centres.select("node", F.col("first").alias("other")).union(
-        to_centres.select("node", F.col("second").alias("other"))
+    middle = F.sum("alike").over(Window.partitionBy("node"))
+    regions = close.select("node", "tree", "values", middle.alias("middle")).select(
+        "node", "middle",
+        F.explode(F.array(*[F.xxhash64("tree", F.lit(d), F.substring("values", 1, 2 * d)) for d in DEPTHS])).alias("region"),
     )
+    centres = regions.groupBy("region").agg(F.max(F.struct("middle", "node"))["node"].alias("other"))
+    to_centres = regions.join(centres, "region").select("node", "other")
     neighbours = close.where("before IS NOT NULL").select("node", F.col("before").alias("other"))
     return (
         to_centres.union(neighbours)
@@ -291,27 +274,29 @@ def crowded_pairs(documents: DataFrame, close: DataFrame, of_sets: DataFrame) ->
 
 def confirmed_links(documents: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough, as smallest document ids ``a``, ``b``."""
-    sizes = nodes.select("set_key", "signature", "n_shingles")
-    left = sizes.toDF("left", "left_signature", "left_size")
-    right = sizes.toDF("right", "right_signature", "right_size")
+    columns = nodes.select("set_key", "signature", "n_shingles", "doc_id")
+    left = columns.toDF("left", "left_signature", "left_size", "a")
+    right = columns.toDF("right", "right_signature", "right_size", "b")
     alike = (
         pairs.join(left, "left")
         .join(right, "right")
         .where(f"100 * least(left_size, right_size) >= {LEAST_PERCENT} * greatest(left_size, right_size)")
-        .select("left", "right", "left_signature", "right_signature")
-        .mapInArrow(_alike_batches, "left binary, right binary")
+        .select("left", "right", "a", "b", "left_signature", "right_signature")
+        .mapInArrow(_alike_batches, f"left binary, right binary, a {_type_of(nodes)}, b {_type_of(nodes)}")
         .checkpoint()
     )
-    needed = alike.select(F.explode(F.array("left", "right")).alias("set_key")).distinct().join(nodes, "set_key")
-    sets = member_sets(documents, needed).checkpoint()
+    sets = member_sets(documents, alike.select(F.explode(F.array("a", "b")).alias("doc_id"))).checkpoint()
     common = F.size(F.array_intersect("left_set", "right_set"))
-    linked = (
+    return (
         alike.join(sets.toDF("left", "left_set"), "left")
         .join(sets.toDF("right", "right_set"), "right")
         .where(100 * common >= LEAST_PERCENT * (F.size("left_set") + F.size("right_set") - common))
+        .select("a", "b")
     )
-    ids = nodes.select("set_key", "doc_id")
-    return linked.join(ids.toDF("left", "a"), "left").join(ids.toDF("right", "b"), "right").select("a", "b")
+
+
+def _type_of(rows: DataFrame) -> str:
+    return rows.schema["doc_id"].dataType.simpleString()
 
 
 def _components_of_sets(nodes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -330,7 +315,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     that id is the one to keep.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    kind = _type_of(documents)
     sketches = (
         documents.select("doc_id", "text")
         .mapInArrow(_sketch_batches, f"doc_id {kind}, n_shingles long, set_key binary, signature binary")
