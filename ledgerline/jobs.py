@@ -10,6 +10,7 @@ line with ``python -m ledgerline <job> <tables_dir>``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +37,12 @@ from ledgerline.sources.parquet import load_table, load_tables, table_path
 from ledgerline.sources.parquet import scan_parquet as scan_parquet_path
 from ledgerline.sources.raw import read_raw
 from ledgerline.sources.warehouse import Warehouse
+from ledgerline.streaming import alerts as stream_alerts
 from ledgerline.streaming import ingest as stream_ingest
 from ledgerline.streaming import staging as stream_staging
 
+LOG = logging.getLogger(__name__)
+
 DIM_USERS = "gold.dim_users"
 DIM_PLANS = "gold.dim_plans"
 DIM_DATE = "gold.dim_date"
@@ -409,14 +413,19 @@ def publish_fact(spark: SparkSession, tables_dir: str, warehouse: Warehouse | No
 
 
 def fact_after_publishing(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The fact table after an attempt to publish, with its previous rows if
-    the new ones were refused."""
+    """The fact table after two publishes: the rows that pass every check, then
+    all rows. The second is refused if any row breaks a rule; the reason is
+    logged and the table keeps the accepted rows."""
     wh = warehouse or Warehouse.scratch(spark)
+    t = _tables(spark, tables_dir)
+    exact = _fact_exact(t)
+    dims = _dims(t, exact)
+    publish.publish_valid_fact(spark, exact, dims, wh)
     try:
-        return publish_fact(spark, tables_dir, wh)
-    except publish.PublishRefused:
-        publish.create_fact_table(spark, wh)
-        return publish.read_fact(spark, wh)
+        publish.publish_fact(spark, exact, dims, wh)
+    except publish.PublishRefused as refusal:
+        LOG.warning("the fact table keeps its rows: %s", refusal)
+    return publish.read_fact(spark, wh)
 
 
 def publish_valid_fact(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -589,6 +598,17 @@ def stream_stage_usage(spark: SparkSession, tables_dir: str, warehouse: Warehous
     )
 
 
+def stream_allowance_alerts(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stream all usage files and alert each subscriber whose minutes, messages
+    or megabytes of a month pass the plan's allowance."""
+    feeds = {
+        name: stream_ingest.read_feed_stream(spark, _stream_source(tables_dir, name), load_table(spark, tables_dir, name).schema)
+        for name in FEEDS
+    }
+    users, plans = load_table(spark, tables_dir, "users"), load_table(spark, tables_dir, "plans")
+    return stream_alerts.stream_allowance_alerts(spark, warehouse or Warehouse.scratch(spark), feeds, users, plans)
+
+
 # --- building blocks, each run over the input tables ---------------------------------------
 
 
@@ -744,6 +764,12 @@ def arpu_by_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.arpu_by_tenure(billed, dimensions.dim_users(t["users"]))
 
 
+def usage_on_plan_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls and minutes per month and plan, by the plan valid on the day of each call."""
+    t = _tables(spark, tables_dir)
+    return history_billing.usage_on_plan_of_day(t["calls"], t["users"], t["plans"])
+
+
 def rate_usage_by_plan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user-month billed once, on the plan the subscriber had at the time."""
     t = _tables(spark, tables_dir)

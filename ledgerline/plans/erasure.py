@@ -77,6 +77,9 @@ def erase_subscribers(spark: SparkSession, warehouse: Warehouse, user_ids: DataF
     )
     report.append(_erase(warehouse, DIM_USERS, warehouse.read(spark, DIM_USERS), owner(), ids, None)[0])
     for name in (publish.FACT_TABLE, publish.REJECT_TABLE):
+        if not warehouse.exists(spark, name):
+            report.append((name, 0, 0, 0))
+            continue
         rows = warehouse.read(spark, name)
         line, emptied = _erase(warehouse, name, rows, owner(), ids, "month_year")
         publish.empty_months(spark, warehouse.path(name), emptied, rows.schema)

@@ -48,6 +48,54 @@ def rate_usage_by_plan_history(
     return rate_revenue(usage, keep)
 
 
+def usage_on_plan_of_day(calls: DataFrame, users: DataFrame, plans: DataFrame) -> DataFrame:
+    """Calls and minutes per plan and month, each call under the plan its
+    subscriber had at the first instant (UTC) of that day.
+
+    Days before a user's first version take that version's plan. Calls without a
+    known user, day or plan are counted under a NULL plan. Calls are added up per
+    user and day before they meet the versions, so a fleet line is a row a day.
+    """
+    days = calls.groupBy("user_id", "call_date").agg(
+        F.count("*").alias("calls"), F.sum(F.coalesce(to_cents("duration", 12), F.lit(0))).alias("cents")
+    )
+    by_user = Window.partitionBy("user_id").orderBy("valid_from")
+    versions = user_plan_history(users).select(
+        F.col("user_id").alias("owner"), "plan", "valid_from", "valid_to", (F.row_number().over(by_user) == 1).alias("is_first")
+    )
+    day = F.make_timestamp(F.year("call_date"), F.month("call_date"), F.dayofmonth("call_date"), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    valid = (
+        (F.col("user_id") == F.col("owner"))
+        & (F.col("is_first") | (F.col("valid_from") <= F.col("day")))
+        & F.col("day").isNotNull()
+        & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("day")))
+    )
+    known = dim_plans(plans).select("plan_name")
+    return (
+        days.withColumn("day", day)
+        .join(versions, valid, "left")
+        .groupBy("plan", month_start("call_date").alias("month_year"))
+        .agg(F.sum("calls").alias("calls"), F.sum("cents").alias("cents"))
+        .join(known, F.col("plan") == F.col("plan_name"), "left")
+        .groupBy("plan_name", "month_year")
+        .agg(F.sum("calls").alias("calls"), from_cents(F.sum("cents"), 22).alias("minutes"))
+    )
+
+
+USAGE_ON_PLAN_OF_DAY_SQL = """
+WITH versions AS (
+  SELECT user_id, plan, updated_at AS valid_from, row_number() OVER w = 1 AS is_first, lead(updated_at) OVER w AS valid_to
+  FROM (SELECT DISTINCT user_id, plan, updated_at FROM users) WINDOW w AS (PARTITION BY user_id ORDER BY updated_at)
+)
+SELECT p.plan_name, CAST(date_trunc('month', call_date) AS DATE) AS month_year, count(*) AS calls,
+       CAST(sum(coalesce(CAST(duration AS DECIMAL(12,2)), 0)) AS DECIMAL(22,2)) AS minutes
+FROM calls c
+LEFT JOIN versions v ON c.user_id = v.user_id AND call_date IS NOT NULL
+  AND (is_first OR valid_from <= CAST(call_date AS TIMESTAMPTZ)) AND (valid_to IS NULL OR valid_to > CAST(call_date AS TIMESTAMPTZ))
+LEFT JOIN plans p ON v.plan = p.plan_name
+GROUP BY ALL"""
+
+
 def plan_change_revenue_effect(changes: DataFrame, bills: DataFrame) -> DataFrame:
     """Each plan change with the number and mean of its subscriber's bills in
     the months before and after the month (UTC) of the change."""

@@ -22,7 +22,7 @@ from ledgerline.operators.staging import stage_calls, stage_internet, stage_mess
 from ledgerline.plans.dimensions import upsert_dim_users
 from ledgerline.schemas import KEYS, spark_type
 from ledgerline.session import ensure_checkpoint_dir
-from ledgerline.sources.raw import read_raw, write_load
+from ledgerline.sources.raw import LOAD_ID, read_raw, write_load
 from ledgerline.sources.warehouse import Warehouse
 
 APPLIED_INCREMENTS = "state.applied_increments"
@@ -118,6 +118,17 @@ def record_increment(spark: SparkSession, warehouse: Warehouse, target: str, lab
     row.write.mode("append").parquet(warehouse.path(APPLIED_INCREMENTS))
 
 
+def unrecorded_loads(spark: SparkSession, warehouse: Warehouse, table: str, target: str) -> list[str]:
+    """Loads of ``raw.<table>`` since its full refresh that ``target`` has no record of."""
+    if not warehouse.exists(spark, f"raw.{table}"):
+        return []
+    loads = warehouse.read(spark, f"raw.{table}").select(LOAD_ID).where(F.col(LOAD_ID) != FIRST_LOAD).distinct()
+    ledger = warehouse.read_or_none(spark, APPLIED_INCREMENTS)
+    if ledger is not None:
+        loads = loads.join(ledger.where(F.col("target") == target), loads[LOAD_ID] == ledger["label"], "left_anti")
+    return sorted(row[LOAD_ID] for row in loads.collect())
+
+
 def forget_increments(spark: SparkSession, warehouse: Warehouse) -> None:
     """Empty the ledger, for staged tables that are rebuilt from all rows."""
     if warehouse.exists(spark, APPLIED_INCREMENTS):

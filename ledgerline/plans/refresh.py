@@ -29,14 +29,15 @@ from ledgerline.plans.incremental import (
     STAGE_FUNCTIONS,
     STAGED_TABLES,
     _materialise,
-    arrivals,
     forget_increments,
     ingest_since_watermark,
     latest_arrival,
     merge_staged_feed,
     read_staged,
+    record_increment,
     store_watermark,
     stored_watermark,
+    unrecorded_loads,
 )
 from ledgerline.sources.raw import read_raw, replace_loads
 from ledgerline.sources.warehouse import Warehouse
@@ -189,7 +190,7 @@ def daily_refresh(
     for until in sorted({begun, max([m for m in latest if m], default=since)}):
         if until > since:
             _write_runs(spark, warehouse, [(until, False)], "append")
-            _take_in(spark, warehouse, feeds, users, plans, since, until)
+            _take_in(spark, warehouse, feeds, users, plans, until)
             _write_runs(spark, warehouse, [(until, True)], "append")
             since = until
     return report(spark, warehouse, year)
@@ -201,15 +202,22 @@ def _take_in(
     feeds: dict[str, DataFrame],
     users: DataFrame,
     plans: DataFrame,
-    since: dt.datetime,
     until: dt.datetime,
 ) -> None:
-    """Land, stage and republish the usage of one arrival window."""
+    """Land, stage and republish the usage that arrived up to ``until``.
+
+    Each feed has its own mark, so one that lags behind the others is taken in
+    from where it stopped. Loads are recorded once their months are published;
+    a run that failed before that finds them again.
+    """
     touched: set = set()
+    taken = []
     for feed in FEEDS:
         ingest_since_watermark(spark, warehouse, feeds[feed], feed, until)
-        new_rows = arrivals(feeds[feed], since, until)
-        touched.update(merge_staged_feed(spark, warehouse, feed, new_rows, f"since {since.isoformat()}"))
+        for load_id in unrecorded_loads(spark, warehouse, feed, _published(feed)):
+            new_rows = read_raw(spark, warehouse, feed, feeds[feed].schema, load_id)
+            touched.update(merge_staged_feed(spark, warehouse, feed, new_rows, load_id))
+            taken.append((_published(feed), load_id))
     months = sorted(touched, key=lambda m: (m is not None, m))
     if months:
         staged = {feed: _in_months(read_staged(spark, warehouse, feed), months) for feed in FEEDS}
@@ -217,6 +225,13 @@ def _take_in(
         fact_exact = fact_from_staged(staged, users, plans, start_id=first_id)
         dims = _refreshed_dimensions(spark, warehouse, users, plans, fact_exact)
         publish.publish_valid_fact(spark, fact_exact, dims, warehouse, emptied_months=months)
+    for target, load_id in taken:
+        record_increment(spark, warehouse, target, load_id)
+
+
+def _published(feed: str) -> str:
+    """Name under which a feed's loads are recorded once the fact has them."""
+    return f"{publish.FACT_TABLE}/{feed}"
 
 
 def _refreshed_dimensions(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from support import tables_dir
 from ledgerline import jobs
-from ledgerline.plans import publish
+from ledgerline.plans import publish, refresh
+from ledgerline.plans.incremental import read_staged
 from ledgerline.schemas import FACT_COLUMNS
 from ledgerline.sources.parquet import load_tables
 from ledgerline.sources.warehouse import Warehouse
@@ -110,3 +111,24 @@ def test_writing_the_same_months_again_changes_nothing(spark, tmp_path):
     one_month = rows.filter(F.col("month_year") == dt.date(2025, 1, 1))
     publish.write_month_partitioned(one_month, path)
     assert sorted(tuple(r) for r in publish.read_fact(spark, wh).collect()) == first
+
+
+def test_publishing_all_rows_keeps_the_accepted_ones(spark, tmp_path):
+    folder = tables_dir("sf0.001")
+    accepted = jobs.publish_valid_fact(spark, folder, Warehouse(str(tmp_path / "valid")))
+    kept = jobs.fact_after_publishing(spark, folder, Warehouse(str(tmp_path / "both")))
+    assert kept.count() > 0 and _same(kept, accepted)
+
+
+def test_a_feed_that_lags_behind_is_taken_in_whole(spark, tmp_path):
+    t = load_tables(spark, tables_dir("sf0.001"))
+    early, late = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+    upto = lambda name, end: t[name].filter(F.col("loaded_at") < F.lit(end))
+    wh, full_wh = Warehouse(str(tmp_path / "daily")), Warehouse(str(tmp_path / "full"))
+    first = {"calls": upto("calls", late), "messages": upto("messages", early), "internet": upto("internet", late)}
+    refresh.warehouse_refresh(spark, wh, {**t, **first})
+    report = refresh.daily_refresh(spark, wh, {name: t[name] for name in refresh.FEEDS}, t["users"], t["plans"]).collect()
+    assert [tuple(r) for r in report] == [tuple(r) for r in refresh.warehouse_refresh(spark, full_wh, t).collect()]
+    for feed in refresh.FEEDS:
+        assert _same(read_staged(spark, wh, feed), read_staged(spark, full_wh, feed))
+    assert _same(publish.read_fact(spark, wh).select(*NO_ID), publish.read_fact(spark, full_wh).select(*NO_ID))
