@@ -15,6 +15,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from functools import cache
 
 import numpy as np
@@ -41,7 +42,7 @@ _SPELLED = re.compile(
 )
 _CONTEXT = re.compile(r"(?i)phone|mobile|call|tel|fax|card|visa|mail|contact|ip\b|address|server|host")
 _AMOUNT = re.compile(r"(?i)[$€£#]|no\.|order|version|page|price|total|isbn|date|year")
-_MOST_GROUPS = 6
+_MOST_DIGITS = 19
 
 
 def passes_luhn(digits: str) -> bool:
@@ -98,9 +99,12 @@ def candidates(text: str) -> Iterator[tuple[str, int, int]]:
             continue
         groups = [m.span() for m in _GROUP.finditer(text, run.start(), run.end())]
         for first in range(len(groups)):
-            for last in range(first, min(len(groups), first + _MOST_GROUPS)):
-                start, end = groups[first][0], groups[last][1]
-                if 7 <= len(_digits(text[start:end])) <= 19:
+            start, digits = groups[first][0], 0
+            for begin, end in islice(groups, first, None):
+                digits += len(_digits(text[begin:end]))
+                if digits > _MOST_DIGITS:
+                    break
+                if digits >= 7:
                     yield "number", start, end
 
 

@@ -6,7 +6,14 @@ judged by the log-likelihood ratio of two first-order Markov models, one of
 random strings and one of ordinary identifiers; runs that are far likelier
 random become spans of kind ``random``.
 
-A null text is treated as empty. Texts are scanned whole.
+The models are tables of character pairs, counted over all documents: the strings
+that the patterns mark are labelled secret, all others ordinary. Strings drawn
+evenly from the alphabets of keys are added to the secret ones, so that a corpus
+with few secrets has a model too.
+
+A null text is treated as empty. Texts are scanned whole. Repeated rows are each
+scanned, and counted as often as they stand. An empty table gives no rows. Only
+``doc_id`` and ``text`` are read, so other columns may have any name.
 """
 
 from __future__ import annotations
@@ -33,6 +40,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 _IDENTIFIER = re.compile(r"[A-Za-z0-9+/_=-]{4,}")
+_STRINGS_AT_ONCE = 100_000
 
 ALPHABETS = {
     "hexadecimal": "0123456789abcdef",
@@ -53,13 +61,18 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
-def transition_logs(strings: Iterable[str], smoothing: float = 0.5) -> np.ndarray:
+def pair_counts(strings: Iterable[str]) -> np.ndarray:
+    """How often each ASCII character follows each other one in the strings, as one row of 128 x 128."""
+    codes = np.frombuffer("\n".join(strings).encode("ascii"), np.uint8).astype(np.int64)
+    counts = np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128).reshape(128, 128)
+    counts[ord("\n")] = counts[:, ord("\n")] = 0
+    return counts.ravel()
+
+
+def transition_logs(counts: np.ndarray, smoothing: float = 0.0625) -> np.ndarray:
     """Log-probability of each next character given the one before it (128 x 128)."""
-    counts = np.full((128, 128), smoothing / 8)
-    for string in strings:
-        codes = np.frombuffer(string.encode("ascii"), np.uint8)
-        np.add.at(counts, (codes[:-1], codes[1:]), 1)
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    smoothed = counts.reshape(128, 128) + smoothing
+    return np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
 
 
 def random_strings(count: int, seed: int = 5) -> list[str]:
@@ -70,15 +83,19 @@ def random_strings(count: int, seed: int = 5) -> list[str]:
 
 
 class RandomnessModel:
-    """Log-likelihood ratio of a string under both models, per transition."""
+    """Log-likelihood ratio of a string under both models.
+
+    A pair that comes again in a string is no new evidence, so each counts once:
+    a string that repeats one pattern is not random, however long it is.
+    """
 
-    def __init__(self, ordinary: Iterable[str], secret: Iterable[str], threshold: float = 12.0) -> None:
-        self.ratios = transition_logs(secret) - transition_logs(ordinary)
+    def __init__(self, ordinary: np.ndarray, secret: np.ndarray, threshold: float = 12.0) -> None:
+        self.ratios = (transition_logs(secret) - transition_logs(ordinary)).ravel()
         self.threshold = threshold
 
     def score(self, string: str) -> float:
-        codes = np.frombuffer(string.encode("ascii"), np.uint8)
-        return float(self.ratios[codes[:-1], codes[1:]].sum())
+        codes = np.frombuffer(string.encode("ascii"), np.uint8).astype(np.int64)
+        return float(self.ratios[np.unique(codes[:-1] * 128 + codes[1:])].sum())
 
     def is_secret(self, string: str) -> bool:
         """Likelier random by the threshold, with letters and digits mixed as in keys."""
@@ -89,36 +106,37 @@ class RandomnessModel:
         )
 
 
-def _identifier_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pair_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Character pairs of one partition's marked and other strings."""
+    counts = np.zeros((2, 128 * 128), np.int64)
+    ordinary: list[str] = []
+    secret: list[str] = []
     for batch in batches:
-        found: set[str] = set()
-        for text in batch.column("text").to_pylist():
-            text = text or ""
-            marked = pattern_spans(text)
-            for match in _IDENTIFIER.finditer(text):
-                if not any(start < match.end() and match.start() < end for _, start, end in marked):
-                    found.add(match[0][:200])
-        yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["identifier"])
-
+        for text in batch.column("text"):
+            text = text.as_py() or ""
+            done = 0
+            for _, start, end in sorted(pattern_spans(text), key=lambda span: span[1:]):
+                secret += _CANDIDATE.findall(text[start:end])
+                ordinary += _IDENTIFIER.findall(text[done:start])
+                done = max(done, end)
+            ordinary += _IDENTIFIER.findall(text[done:])
+            if len(ordinary) > _STRINGS_AT_ONCE:
+                counts += pair_counts(ordinary), pair_counts(secret)
+                ordinary, secret = [], []
+    counts += pair_counts(ordinary), pair_counts(secret)
+    kind, pair = np.nonzero(counts)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(kind.astype(bool)), pa.array(pair), pa.array(counts[kind, pair])], ["secret", "pair", "times"]
+    )
 
-def train(documents: DataFrame, sample_documents: int = 1_000, sample_identifiers: int = 20_000) -> RandomnessModel:
-    """Learn ordinary identifiers from a bounded sample of documents.
 
-    Strings that the fixed patterns mark are left out of the ordinary class.
-    The random class is drawn from the alphabets in which keys are written.
-    """
-    ids = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
-    identifiers = (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(ids.distinct()), "doc_id")
-        .select("text")
-        .mapInArrow(_identifier_batches, "identifier string")
-        .distinct()
-        .orderBy(F.xxhash64("identifier"), "identifier")
-        .limit(sample_identifiers)
-        .collect()
-    )
-    return RandomnessModel([row.identifier for row in identifiers], random_strings(4_000))
+def train(documents: DataFrame) -> RandomnessModel:
+    """Count the character pairs of both classes over all documents."""
+    pairs = documents.select("text").mapInArrow(_pair_batches, "secret boolean, pair long, times long")
+    found = pairs.groupBy("secret", "pair").agg(F.sum("times").alias("times")).toArrow()
+    counts = np.zeros((2, 128 * 128), np.int64)
+    counts[found["secret"].to_numpy().astype(int), found["pair"].to_numpy()] = found["times"].to_numpy()
+    return RandomnessModel(counts[0], counts[1] + pair_counts(random_strings(4_000)))
 
 
 def find_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:

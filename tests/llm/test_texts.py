@@ -5,6 +5,7 @@ All credentials, numbers and addresses here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -13,7 +14,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, decontamination, license_scan, personal_data, secret_scan, spans, url_filter
+from ledgerline.llm import byte_bpe, decontamination, license_scan, personal_data, queries, secret_scan, spans, url_filter
 
 RANK_FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
 
@@ -204,3 +205,33 @@ def test_short_items_and_items_without_spaces_are_found(spark, make_documents):
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
     rows = decontamination.find_benchmark_items(make_documents(texts), benchmark).collect()
     assert sorted((r.doc_id, r.item_id, r.distance) for r in rows) == [(0, 0, 0), (1, 1, 0), (2, 3, 0), (3, 2, 0), (4, 3, 0)]
+
+
+def brute_secrets(text):
+    found = []
+    for m in re.finditer(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text or "", re.ASCII):
+        found += [(m.start(), 0, f"assign:{m.start()}:{m.end()}")] if len(m[1]) >= 8 else []
+    for rank, kind, pattern, least in ((1, "access", "AKIA[A-Z0-9]+", 16), (2, "hex", "[0-9a-f]+", 32)):
+        found += [(m.start(), rank, f"{kind}:{m.start()}:{m.end()}") for m in re.finditer(pattern, text or "") if len(m[0]) >= least]
+    return [name for *_, name in sorted(found)]
+
+
+def test_secret_columns_equal_a_direct_search(spark, odd_texts, tmp_path):
+    source = random.Random(51)
+    # Made-up credentials in pieces that join, overlap and fall short.
+    parts = ["password", "API_KEY", "token", '"', ": ", "=", " ", "é", "AKIA", "Q7" * 8, "ab01" * 5, "ab01" * 9, "Secret", "x.y_z-9", "\n", "ſecret"]
+    texts = odd_texts + ["".join(source.choices(parts, k=source.randint(1, 14))) for _ in range(400)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.secrets_in_documents(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        want = brute_secrets(texts[r.doc_id])
+        assert r.base_sha256 == hashlib.sha256(",".join(want).encode()).hexdigest()
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(w.startswith(k) for w in want) for k in ("assign", "access", "hex")]
+        assert [s for s in r.spans.split(",") if s and not s.startswith("random")] == want
+
+
+def test_a_number_in_many_groups_is_proposed_whole():
+    # A made-up phone number.
+    text = "call 00 33 6 12 34 56 78 now"
+    assert ("number", 5, 24) in set(personal_data.candidates(text))
