@@ -69,10 +69,15 @@ def pair_counts(strings: Iterable[str]) -> np.ndarray:
     return counts.ravel()
 
 
-def transition_logs(counts: np.ndarray, smoothing: float = 0.0625) -> np.ndarray:
-    """Log-probability of each next character given the one before it (128 x 128)."""
-    smoothed = counts.reshape(128, 128) + smoothing
-    return np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+def transition_logs(counts: np.ndarray, unseen: float = 0.02) -> np.ndarray:
+    """Log-probability of each next character given the one before it (128 x 128).
+
+    A fixed share goes to all characters evenly, so that a pair never seen weighs
+    the same in a large corpus as in a small one.
+    """
+    counts = counts.reshape(128, 128)
+    seen = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    return np.log((1 - unseen) * seen + unseen / 64)
 
 
 def random_strings(count: int, seed: int = 5) -> list[str]:
