@@ -10,8 +10,11 @@ bit-parallel edit distance.
 
 Items of fewer than ``LEAST_WORDS`` words may be part of ordinary phrases, so
 they are only found unchanged and as whole words. In scripts without spaces
-every letter counts as a word here. Null texts contain nothing. The benchmark is taken in blocks of
-bounded size, with one pass over the documents for each.
+every letter counts as a word here. Null texts contain nothing, and items
+without an id or without words are not looked for. An empty table on either
+side gives no finds. Repeated rows are each searched; columns other than
+``doc_id``, ``item_id`` and ``text`` are ignored. The benchmark is taken in
+blocks of bounded size, with one pass over the documents for each.
 """
 
 from __future__ import annotations
@@ -130,6 +133,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, str]]]:
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``distance`` (edits) of every item found in a document."""
     doc_type, item_type = documents.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
+    stored_item = benchmark.select("item_id").limit(0).toArrow().schema.field("item_id").type
 
     def matches(block: list[tuple[object, str]]) -> DataFrame:
         shared = documents.sparkSession.sparkContext.broadcast(block)
@@ -144,8 +148,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
                         items.append(finder.items[number][0])
                         distances.append(distance)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows, pa.int32())), pa.array(items), pa.array(distances, pa.int32())]
-                    if rows else [batch.column("doc_id").slice(0, 0), pa.array([], pa.int64()), pa.array([], pa.int32())],
+                    [batch.column("doc_id").take(pa.array(rows, pa.int32())), pa.array(items, stored_item), pa.array(distances, pa.int32())],
                     ["doc_id", "item_id", "distance"],
                 )
 
@@ -156,5 +159,21 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents``, with all their columns, in which no item was found."""
-    return documents.join(find_benchmark_items(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The rows of ``documents``, with all their columns, in which no item was found.
+
+    Each row is judged by its own text, whatever its ``doc_id``. Rows pass
+    through one filter per block of the benchmark and are never shuffled.
+    """
+
+    def without(kept: DataFrame, block: list[tuple[object, str]]) -> DataFrame:
+        shared = documents.sparkSession.sparkContext.broadcast(block)
+
+        def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            finder = ItemFinder(shared.value)
+            for batch in batches:
+                free = [not finder.find(normalized(text.as_py())) for text in batch.column("text")]
+                yield batch.filter(pa.array(free, pa.bool_()))
+
+        return kept.mapInArrow(clean, documents.schema)
+
+    return reduce(without, _blocks(benchmark), documents)

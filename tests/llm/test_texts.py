@@ -199,6 +199,43 @@ def test_edited_benchmark_items_are_found(spark, make_documents, odd_texts):
     assert decontamination.find_benchmark_items(documents, benchmark.limit(0)).count() == 0
 
 
+def test_search_equals_measuring_every_item_in_every_text(spark, make_documents):
+    source = random.Random(11)
+    letters = "abcde"
+    words = ["".join(source.choices(letters, k=source.randint(2, 5))) for _ in range(40)]
+    items = [" ".join(source.choices(words, k=source.randint(6, 16))) for _ in range(12)]
+    texts = [" ".join(source.choices(words, k=60)) for _ in range(20)]
+    for item in items * 3:
+        slipped = list(item)
+        for _ in range(source.randint(0, 4)):
+            slipped[source.randrange(len(slipped))] = source.choice(letters)
+        texts.append(" ".join(source.choices(words, k=10)) + " " + "".join(slipped) + " " + source.choice(words))
+    expected = {}
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            distance = decontamination.least_distance(item, decontamination.normalized(text))
+            if distance <= len(item) // decontamination.CHARACTERS_PER_EDIT:
+                expected[i, j] = distance
+    assert 12 <= len(expected) < 12 * len(texts)
+    documents = make_documents(texts)
+    for kind in ("int", "long", "string", "decimal(10,0)"):
+        benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+        benchmark = benchmark.withColumn("item_id", F.col("item_id").cast(kind))
+        rows = decontamination.find_benchmark_items(documents, benchmark).collect()
+        assert {(r.doc_id, int(r.item_id)): r.distance for r in rows} == expected
+
+
+def test_leaks_go_without_an_id_and_other_columns_stay(spark):
+    item = "the quick brown fox jumps over the lazy dog"
+    rows = [(None, item, 1, "a"), (None, "a clean text", 2, "b"), (7, item, 3, "c"), (7, None, 4, "d"), (7, None, 4, "d")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, item_id int, distance string")
+    benchmark = spark.createDataFrame([(1, item), (None, "a clean text"), (2, None)], "item_id int, text string")
+    kept = decontamination.remove_contaminated(documents, benchmark)
+    assert kept.schema == documents.schema
+    assert sorted(r.item_id for r in kept.collect()) == [2, 4, 4]
+    assert decontamination.remove_contaminated(documents.limit(0), benchmark).count() == 0
+
+
 def test_short_items_and_items_without_spaces_are_found(spark, make_documents):
     items = ["Who wrote Faust?", "日本で一番高い山は何ですか", "山", "two words", "?!"]
     texts = ["Quiz: who wrote  Faust", "問題、では日本で一番高い山は何ですかと聞く。", "two wordsmiths, forty-two words", "山。", "two words", "who wrote fausto"]
