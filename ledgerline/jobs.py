@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import align as align_ops
 from ledgerline.operators import enrich, staging
 from ledgerline.plans import (
+    allowance_pricing,
     analysis,
     dimensions,
     fact,
@@ -818,6 +819,18 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subscribers.cohort_retention(_aligned(t), dimensions.dim_users(t["users"]))
 
 
+def line_survival_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each plan's lines still open after each number of months."""
+    t = _tables(spark, tables_dir)
+    return subscribers.line_survival_by_plan(dimensions.dim_users(t["users"]), t["plans"])
+
+
+def overage_revenue_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each plan's revenue from extra minutes under every possible minute allowance."""
+    t = _tables(spark, tables_dir)
+    return allowance_pricing.overage_revenue_curve(staging.stage_calls(t["calls"]), t["users"], t["plans"])
+
+
 def usage_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribers in five groups of similar calling, messaging and data use."""
     return subscribers.usage_segments(_aligned(_tables(spark, tables_dir)))

@@ -22,13 +22,10 @@ from ledgerline.schemas import CALLS, INTERNET, KEYS, MESSAGES
 SUSPECT_FACTOR = 5
 
 
-def rate_usage_by_plan_history(
-    aligned: DataFrame, users: DataFrame, plans: DataFrame, keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """One bill per user-month, on the plan valid at the month's first instant
-    (UTC). Months before a user's first version take that version's plan.
-    User-months without a known user or plan have no bill. Columns of
-    ``aligned`` named in ``keep`` are passed through."""
+def with_plan_of_month(usage: DataFrame, users: DataFrame, plans: DataFrame) -> DataFrame:
+    """User-months with the tariff of the plan valid at the month's first
+    instant (UTC). Months before a user's first version take that version's
+    plan. User-months without a known user or plan are left out."""
     by_user = Window.partitionBy("user_id").orderBy("valid_from")
     versions = user_plan_history(users).select(
         "user_id",
@@ -38,14 +35,21 @@ def rate_usage_by_plan_history(
         (F.row_number().over(by_user) == 1).alias("is_first"),
     )
     first_instant = next_month_start_utc(F.add_months("month_year", -1))
-    usage = (
-        aligned.filter(F.col("month_year").isNotNull())
+    return (
+        usage.filter(F.col("month_year").isNotNull())
         .join(versions, "user_id")
         .filter(F.col("is_first") | (F.col("valid_from") <= first_instant))
         .filter(F.col("valid_to").isNull() | (F.col("valid_to") > first_instant))
         .join(dim_plans(plans), "plan_name")
     )
-    return rate_revenue(usage, keep)
+
+
+def rate_usage_by_plan_history(
+    aligned: DataFrame, users: DataFrame, plans: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One bill per user-month, on the plan of ``with_plan_of_month``. Columns
+    of ``aligned`` named in ``keep`` are passed through."""
+    return rate_revenue(with_plan_of_month(aligned, users, plans), keep)
 
 
 def usage_on_plan_of_day(calls: DataFrame, users: DataFrame, plans: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@ alike, and what goes unbilled because a plan name is typed differently."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +15,8 @@ from ledgerline.plans.dimensions import dim_plans
 from ledgerline.plans.fact import rate_revenue
 from ledgerline.schemas import PLAN_COLUMNS
 
+LAST_OBSERVED_DAY = dt.date(2025, 4, 30)
+
 
 def cohort_retention(aligned: DataFrame, dim_users: DataFrame) -> DataFrame:
     """Per sign-up month and number of months since: how many of the cohort's
@@ -38,6 +42,52 @@ def cohort_retention(aligned: DataFrame, dim_users: DataFrame) -> DataFrame:
     )
 
 
+def line_survival_by_plan(
+    dim_users: DataFrame, plans: DataFrame, last_day: dt.date = LAST_OBSERVED_DAY
+) -> DataFrame:
+    """Share of lines still open after each number of whole months, per plan.
+
+    A line still open on ``last_day`` counts as at risk only for the months it
+    has been seen (Kaplan-Meier), so young lines do not pass for loyal ones.
+    Lines that start later are left out. Lines on an unknown plan form a group
+    with a NULL name. Lines are counted by plan and month before any window, so
+    a window holds one row per month of a plan, however many lines there are.
+    """
+    observed = F.lit(last_day)
+    closed = F.coalesce(F.col("churn_date") <= observed, F.lit(False))
+    end = F.when(closed, F.col("churn_date")).otherwise(observed)
+    calendar_months = months_between_firsts(end, "reg_date")
+    is_whole = F.add_months("reg_date", calendar_months) <= end
+    months = F.greatest(F.when(is_whole, calendar_months).otherwise(calendar_months - 1), F.lit(0))
+    known = dim_plans(plans).select("plan_name")
+    counts = (
+        dim_users.filter(F.col("reg_date") <= observed)
+        .groupBy("plan", months.alias("after_months"))
+        .agg(F.count("*").alias("lines"), F.count_if(closed).alias("closed"))
+        .join(known, F.col("plan") == F.col("plan_name"), "left")
+        .select("plan_name", "after_months", "lines", "closed")
+    )
+    every_month = (
+        counts.groupBy("plan_name")
+        .agg(F.max("after_months").alias("last"))
+        .select("plan_name", F.explode(F.sequence(F.lit(0), "last")).alias("after_months"), F.lit(0).alias("lines"), F.lit(0).alias("closed"))
+    )
+    by_month = (
+        counts.unionByName(every_month)
+        .groupBy("plan_name", "after_months")
+        .agg(F.sum("lines").alias("lines"), F.sum("closed").alias("closed"))
+    )
+    plan = Window.partitionBy("plan_name")
+    later = plan.orderBy(F.desc("after_months"))
+    return by_month.withColumn("at_risk", F.sum("lines").over(later)).select(
+        "plan_name",
+        "after_months",
+        "at_risk",
+        "closed",
+        F.product(1 - F.col("closed") / F.col("at_risk")).over(plan.orderBy("after_months")).alias("survival"),
+    )
+
+
 def plain_plan_name(name: str) -> Column:
     """A plan name without case and without white space at its ends (tabs,
     line breaks and no-break spaces included)."""
@@ -146,3 +196,24 @@ WHERE a.month_year IS NOT NULL
   AND a.user_id NOT IN (SELECT x.user_id FROM users x JOIN plans q ON x.plan = q.plan_name)""",
     _CURRENT_USERS_SQL_CTE,
 )
+
+LINE_SURVIVAL_BY_PLAN_SQL = f"""
+WITH {_CURRENT_USERS_SQL_CTE},
+lines AS (
+  SELECT p.plan_name, coalesce(churn_date <= DATE '{LAST_OBSERVED_DAY}', false) AS is_closed,
+         (SELECT coalesce(max(n), 0) FROM range(0, 1200) r(n)
+          WHERE reg_date + to_months(CAST(n AS INTEGER)) <= least(churn_date, DATE '{LAST_OBSERVED_DAY}')) AS months
+  FROM current_users u LEFT JOIN (SELECT DISTINCT plan_name FROM plans) p ON u.plan = p.plan_name
+  WHERE reg_date <= DATE '{LAST_OBSERVED_DAY}'
+),
+steps AS (
+  SELECT l.plan_name, n AS after_months, count(*) FILTER (months >= n) AS at_risk,
+         count(*) FILTER (is_closed AND months = n) AS closed
+  FROM lines l JOIN (SELECT plan_name, max(months) AS last FROM lines GROUP BY 1) g
+    ON l.plan_name IS NOT DISTINCT FROM g.plan_name
+  JOIN range(0, 1200) r(n) ON n <= last GROUP BY 1, 2
+)
+SELECT a.plan_name, CAST(a.after_months AS INTEGER) AS after_months, any_value(a.at_risk) AS at_risk, any_value(a.closed) AS closed,
+       product(1 - b.closed / b.at_risk) AS survival
+FROM steps a JOIN steps b ON a.plan_name IS NOT DISTINCT FROM b.plan_name AND b.after_months <= a.after_months
+GROUP BY 1, 2"""

@@ -9,6 +9,7 @@ from support import assert_same_rows, duck, tables_dir
 from ledgerline import jobs
 from ledgerline.operators import align, staging
 from ledgerline.plans import (
+    allowance_pricing,
     analysis,
     dimensions,
     fact,
@@ -99,6 +100,8 @@ CASES = {
     "suspect_bills": history_billing.SUSPECT_BILLS_SQL,
     "cohort_retention": subscribers.COHORT_RETENTION_SQL,
     "recoverable_revenue": subscribers.RECOVERABLE_REVENUE_SQL,
+    "line_survival_by_plan": subscribers.LINE_SURVIVAL_BY_PLAN_SQL,
+    "overage_revenue_curve": allowance_pricing.OVERAGE_REVENUE_CURVE_SQL,
     "feed_arrival_gaps": monitoring.FEED_ARRIVAL_GAPS_SQL,
 }
 
