@@ -164,6 +164,18 @@ def test_names_are_split_into_their_likeliest_words():
     assert segmenter.of("cheappills.garden/12") == ["cheap", "pills", "garden", "00"]
 
 
+def test_long_and_rare_words_of_urls_count(spark):
+    long_word = "donaudampfschifffahrtsgesellschaft"
+    urls = [f"http://{long_word}.casino.net/{i}" for i in range(9)] + [f"http://garden{i}.net/{i}" for i in range(30)]
+    asked = [f"http://{long_word}.net/", "http://garden.net/", f"http://{'q' * 5000}.net/", "http://garden.net/", None]
+    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)] + [(None, u, "x") for u in asked], "page_id long, url string, name string")
+    rows = url_filter.judge_urls(pages).where("page_id IS NULL").collect()
+    assert sorted((r.host[:9], r.verdict) for r in rows) == [
+        ("", "allow"), ("donaudamp", "block"), ("garden.ne", "allow"), ("garden.ne", "allow"), ("qqqqqqqqq", "allow"),
+    ]
+    assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
 def brute_distance(item, text):
     column = list(range(len(item) + 1))
     least = column[-1]
