@@ -3,7 +3,8 @@
 Each rule says when a text fails. Their order does not change which texts are
 kept, only the work: a text is not tried on later rules once one rejects it.
 So every rule's running time and share of rejections are measured on a sample,
-and the rules are ordered by rejections per second.
+and the rules are ordered by rejections per second. Statistics that only one
+rule needs are part of that rule, so a text rejected before pays nothing for them.
 
 Words are runs of characters other than ASCII white space. A null text has no
 words. Everything runs as Spark SQL expressions over whole texts.
@@ -17,13 +18,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import ensure_checkpoint_dir
+
 _SPACE = r"[\x20\x09-\x0D]+"
 _SPACES = " \t\n\x0b\f\r"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A name and a SQL condition, over text statistics, under which a text fails."""
+    """A name and a SQL condition, over ``text`` and its statistics, under which a text fails."""
 
     name: str
     fails: str
@@ -38,8 +41,8 @@ RULES = [
     Rule("symbols", "10 * n_symbols > 3 * n_words"),
     Rule("repeated lines", "2 * n_dup_lines > n_lines"),
     Rule("word length", "word_chars < 2 * n_words OR word_chars > 20 * n_words"),
-    Rule("capitals", "2 * n_capitals > word_chars"),
-    Rule("few letters", "2 * n_letters < word_chars"),
+    Rule("capitals", r"2 * length(regexp_replace(text, r'[^\p{Lu}]+', '')) > word_chars"),
+    Rule("few letters", r"2 * length(regexp_replace(text, r'[^\p{L}]+', '')) < word_chars"),
 ]
 
 
@@ -54,7 +57,7 @@ def _number_of(text: Column, other_than: str) -> Column:
 
 
 def with_statistics(documents: DataFrame) -> DataFrame:
-    """``doc_id``, the text's statistics, and nothing else.
+    """``doc_id``, ``text`` (empty for null), its statistics, and nothing else.
 
     ``n_repeat_words`` counts the words in any run of three that occurs twice
     or more in the text, its first occurrence included.
@@ -82,24 +85,24 @@ def with_statistics(documents: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return texts.withColumn("lines", lines).select(
         "doc_id",
+        "text",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _number_of(F.col("text"), r"[^#*$%&|<>]").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap).cast("long").alias("n_repeat_words"),
         F.size("lines").alias("n_lines"),
-        _number_of(F.col("text"), r"[^\p{Lu}]").alias("n_capitals"),
-        _number_of(F.col("text"), r"[^\p{L}]").alias("n_letters"),
     )
 
 
 def ordered_by_yield(documents: DataFrame, rules: list[Rule], sample_rows: int = 1_000) -> list[Rule]:
     """The rules by rejections per second, most first, as measured on a sample.
 
-    Spark computes only the statistics that a rule uses, so that each is
-    charged with its own work.
+    The statistics that every text gets anyway are stored first, so that a rule
+    is charged only with its own work.
     """
-    statistics = with_statistics(documents.select("doc_id", "text").limit(sample_rows))
+    ensure_checkpoint_dir(documents.sparkSession)
+    statistics = with_statistics(documents.select("doc_id", "text").limit(sample_rows)).checkpoint()
     gains = {}
     for rule in rules:
         began = time.perf_counter()
@@ -118,8 +121,9 @@ def passes(rules: list[Rule]) -> Column:
 
 def judge(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """``doc_id``, the statistics, ``base_failed`` and ``kept`` of every row."""
-    return with_statistics(documents).select(
-        "*",
+    statistics = with_statistics(documents)
+    return statistics.select(
+        *[name for name in statistics.columns if name != "text"],
         (~passes(BASE_RULES)).alias("base_failed"),
         passes(ordered_by_yield(documents, rules)).alias("kept"),
     )

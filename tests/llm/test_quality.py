@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from ledgerline.llm import quality_classifier, quality_rules
 
@@ -95,3 +96,18 @@ def test_order_of_rules_follows_yield(make_documents):
     documents = make_documents(["short"] * 50)
     ordered = quality_rules.ordered_by_yield(documents, quality_rules.RULES)
     assert ordered[0].name == "few words" and sorted(r.name for r in ordered) == sorted(r.name for r in quality_rules.RULES)
+
+
+def test_rejected_texts_do_not_reach_later_rules(make_documents):
+    rules = [quality_rules.Rule("short", "n_words < 3"), quality_rules.Rule("broken", "CAST(raise_error(text) AS boolean)")]
+    short = quality_rules.with_statistics(make_documents(["a b", "", None]))
+    assert [r.kept for r in short.select(quality_rules.passes(rules).alias("kept")).collect()] == [False] * 3
+    with pytest.raises(Exception, match="one two three"):
+        quality_rules.with_statistics(make_documents(["one two three"])).select(quality_rules.passes(rules)).collect()
+
+
+def test_rules_on_capitals_and_letters(make_documents):
+    words = [f"{a}{b}" for a in "abcdefgh" for b in "ijklmnop"]
+    texts = [" ".join(words), " ".join(words).upper(), " ".join(str(1000 + i) for i in range(64)), None]
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(make_documents(texts)).collect()}
+    assert kept == {0: True, 1: False, 2: False, 3: False}
