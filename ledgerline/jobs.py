@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import align as align_ops
 from ledgerline.operators import enrich, staging
 from ledgerline.plans import (
+    activity,
     allowance_pricing,
     analysis,
     dimensions,
@@ -25,6 +26,7 @@ from ledgerline.plans import (
     history_billing,
     incremental,
     ingest,
+    level_shifts,
     monitoring,
     publish,
     quality,
@@ -49,6 +51,10 @@ DIM_PLANS = "gold.dim_plans"
 DIM_DATE = "gold.dim_date"
 BILL_RUNS = "gold.bill_runs"
 
+# Days covered by the usage feeds, and the period that active users are counted for.
+USAGE_DAYS = (dt.date(2024, 9, 1), dt.date(2025, 4, 30))
+ACTIVITY_PERIOD = (dt.date(2025, 1, 15), dt.date(2025, 3, 10))
+
 
 def _tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return load_tables(spark, tables_dir)
@@ -783,6 +789,12 @@ def plan_change_revenue_effect(spark: SparkSession, tables_dir: str) -> DataFram
     return history_billing.plan_change_revenue_effect(plan_changes(spark, tables_dir), bills)
 
 
+def revenue_change_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's change in revenue by reason: users who started or stopped being
+    billed, changed plan, or used more or less."""
+    return history_billing.revenue_change_reasons(rate_usage_by_plan_history(spark, tables_dir))
+
+
 def suspect_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bills more than five times a subscriber's usual bill, to review before sending."""
     return history_billing.suspect_bills(rate_usage_by_plan_history(spark, tables_dir))
@@ -831,6 +843,27 @@ def overage_revenue_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return allowance_pricing.overage_revenue_curve(staging.stage_calls(t["calls"]), t["users"], t["plans"])
 
 
+def active_users_any_period(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: dt.date = ACTIVITY_PERIOD[0],
+    last_day: dt.date = ACTIVITY_PERIOD[1],
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Active subscribers by plan and city in a period, from daily summaries that the
+    job stores first. ``activity.active_users`` answers other periods from them."""
+    t, wh = _tables(spark, tables_dir), warehouse or Warehouse.scratch(spark)
+    activity.store_daily_activity(wh, t, dimensions.dim_users(t["users"]))
+    return activity.active_users(spark, wh, first_day, last_day)
+
+
+def usage_level_shifts(
+    spark: SparkSession, tables_dir: str, first_day: dt.date = USAGE_DAYS[0], last_day: dt.date = USAGE_DAYS[1]
+) -> DataFrame:
+    """Days on which a subscriber's daily call minutes moved to a lasting new level."""
+    return level_shifts.usage_level_shifts(load_table(spark, tables_dir, "calls"), first_day, last_day)
+
+
 def usage_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribers in five groups of similar calling, messaging and data use."""
     return subscribers.usage_segments(_aligned(_tables(spark, tables_dir)))

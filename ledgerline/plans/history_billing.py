@@ -210,6 +210,35 @@ def monthly_bill_runs(
     ).filter(F.col("amount") != 0)
 
 
+def revenue_change_reasons(bills: DataFrame) -> DataFrame:
+    """Each month's change in revenue against the calendar month before, by reason.
+
+    ``bills`` has one row per user and month. Users are billed for the first time or
+    again ('started'), no longer ('stopped'), on another plan ('changed_plan') or for
+    other use ('usage'). A month's rows add up to its whole change, also in the month
+    after the last bill. Each bill counts once for its month and once, taken away,
+    for the next, so the months meet in one aggregation instead of a join.
+    """
+    bill = F.struct("plan_name", "total_revenue")
+    none = F.lit(None).cast("struct<plan_name:string,total_revenue:decimal(12,2)>")
+    now = bills.select("user_id", "month_year", bill.alias("now"), none.alias("before"))
+    later = bills.select("user_id", F.add_months("month_year", 1).alias("month_year"), none.alias("now"), bill.alias("before"))
+    reason = (
+        F.when(F.col("before").isNull(), "started")
+        .when(F.col("now").isNull(), "stopped")
+        .when(F.col("now.plan_name") != F.col("before.plan_name"), "changed_plan")
+        .otherwise("usage")
+    )
+    change = F.coalesce("now.total_revenue", F.lit(0)) - F.coalesce("before.total_revenue", F.lit(0))
+    return (
+        now.union(later)
+        .groupBy(*KEYS)
+        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+        .groupBy("month_year", reason.alias("reason"))
+        .agg(F.count("*").alias("subscribers"), F.sum(change).cast("decimal(22,2)").alias("revenue_change"))
+    )
+
+
 def _bills_sql(select: str, extra_ctes: str = "") -> str:
     from ledgerline.plans.fact import _with_fact
 
@@ -248,3 +277,14 @@ HAVING b.total_revenue > 5 * CAST(median(e.total_revenue) AS DECIMAL(13,3))"""
 
 # Every user-month's bill over all usage, to which the runs' amounts add up.
 TOTAL_BILLS_SQL = _bills_sql("SELECT user_id, month_year, total_revenue FROM history_bills WHERE total_revenue <> 0")
+
+REVENUE_CHANGE_REASONS_SQL = _bills_sql(
+    """SELECT month_year, reason, count(*) AS subscribers, CAST(sum(change) AS DECIMAL(22,2)) AS revenue_change
+FROM (SELECT coalesce(n.month_year, CAST(b.month_year + INTERVAL 1 MONTH AS DATE)) AS month_year,
+             CASE WHEN b.user_id IS NULL THEN 'started' WHEN n.user_id IS NULL THEN 'stopped'
+                  WHEN n.plan_name <> b.plan_name THEN 'changed_plan' ELSE 'usage' END AS reason,
+             coalesce(n.total_revenue, 0) - coalesce(b.total_revenue, 0) AS change
+      FROM history_bills n FULL JOIN history_bills b
+        ON n.user_id = b.user_id AND n.month_year = CAST(b.month_year + INTERVAL 1 MONTH AS DATE)) x
+GROUP BY 1, 2"""
+)
