@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import month_start, next_month_start_utc, utc_date
 from ledgerline.operators.enrich import customer_plan_status
+from ledgerline.operators.spreading import partitions_for
 from ledgerline.schemas import ALIGNED_COLUMNS, FEEDS, Feed
 
 
@@ -24,11 +25,12 @@ def _feed_profile(rows: DataFrame, feed: Feed, known_users: DataFrame) -> DataFr
 
     The feed is shuffled once, by record id. Every later grouping (by whole
     row, then by record) contains the record id, so Spark reuses that
-    partitioning instead of shuffling the feed again. Unknown-user rows are
+    partitioning instead of shuffling the feed again. The partitions are so
+    many that a task's share of a large feed fits in memory. Unknown-user rows are
     counted per user id (combined map-side) before the join with customer ids.
     """
     cols = rows.columns
-    keyed = rows.repartition(feed.record_id)
+    keyed = rows.repartition(partitions_for(rows), feed.record_id)
     by_value = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
 
     def copies_where(cond):

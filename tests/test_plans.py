@@ -7,6 +7,9 @@ import io
 
 from support import tables_dir
 from ledgerline import jobs
+from ledgerline.operators import spreading
+from ledgerline.plans import monitoring
+from ledgerline.schemas import CALLS
 from ledgerline.sources.parquet import load_tables
 from ledgerline.sources.warehouse import Warehouse
 
@@ -53,3 +56,17 @@ def test_top_callers_limit_each_task_before_the_shuffle(spark):
 def test_repricing_needs_no_join(spark):
     text = plan_text(jobs.cheapest_plan_by_user_month(spark, tables_dir("sf0.01")), "simple")
     assert "Join" not in text and "CartesianProduct" not in text
+
+
+def test_profile_of_a_larger_feed_takes_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_PARTITION", 10)
+    rows = spark.range(370).selectExpr(
+        "string(id % 350) AS call_id", "id % 5 AS user_id", "DATE'2025-01-01' AS call_date", "1.5D AS duration",
+        "TIMESTAMP'2025-01-02 00:00:00' AS loaded_at",
+    )
+    known = spark.range(4).withColumnRenamed("id", "user_id")
+    profile = monitoring._feed_profile(rows, CALLS, known)
+    assert "37), REPARTITION_BY_NUM" in plan_text(profile, "simple")
+    (row,) = profile.collect()
+    # The last 20 rows repeat the ids, users and values of the first 20.
+    assert (row.rows, row.distinct_records, row.exact_repeat_rows, row.unknown_user_rows) == (370, 350, 20, 74)
