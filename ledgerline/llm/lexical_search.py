@@ -39,7 +39,9 @@ BLOCK_ITEMS = 2_000
 _TERM_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 _BAG = np.dtype([("term", "<i4"), ("count", "<i4")])
 _CLASSES_AT_ONCE = 256
+_PLACES_AT_ONCE = 500_000
 _PENDING = 100_000
+_ROWS_AT_ONCE = 1_000
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -123,30 +125,56 @@ def _best(rows: pa.Table) -> pa.Table:
     return rows.filter(pa.array(np.arange(len(item)) - np.searchsorted(item, item) < RESULTS))
 
 
+def _slices(costs: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of classes that are scored together: few classes, with few places in the items."""
+    part = np.cumsum(costs) // _PLACES_AT_ONCE
+    start = 0
+    for end in [*(np.flatnonzero(np.diff(part)) + 1).tolist(), len(costs)]:
+        while start < end:
+            yield start, min(end, start + _CLASSES_AT_ONCE)
+            start = min(end, start + _CLASSES_AT_ONCE)
+
+
 def _scores(shared: object) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
-    """The best classes of one partition for every item."""
+    """The best classes of one partition for every item.
+
+    A class may be among the best of many items, so its bag is kept once and
+    the items' lists refer to it by its place.
+    """
 
     def scored(batches: Batches) -> Iterator[pa.RecordBatch]:
         items, weights = shared.value
         number_of_items = len(items.ids)
         least = np.ones(number_of_items, np.int64)
         best: pa.Table | None = None
+        classes: pa.Table | None = None
         for whole in batches:
-            for start in range(0, whole.num_rows, _CLASSES_AT_ONCE):
-                batch = whole.slice(start, _CLASSES_AT_ONCE)
-                entries, row = _joined(batch.column("bag"))
-                term, count = entries["term"], entries["count"].astype(np.int64)
-                length = batch.column("m").to_numpy()[row]
+            if not whole.num_rows:
+                continue
+            before = len(classes) if classes else 0
+            added = pa.Table.from_batches([whole])
+            classes = pa.concat_tables([classes, added]) if classes else added
+            entries, row = _joined(whole.column("bag"))
+            held = (items.first[1:] - items.first[:-1])[entries["term"]]
+            ends = np.searchsorted(row, np.arange(whole.num_rows + 1))
+            for start, end in _slices(np.bincount(row, held, whole.num_rows).astype(np.int64)):
+                here = slice(ends[start], ends[end])
+                term, count = entries["term"][here], entries["count"][here].astype(np.int64)
+                length = whole.column("m").to_numpy()[row[here]]
                 value = weights[term] * (1_000_000_000 * count // (1000 * count + 12 * length))
                 # Every entry counts for all items that hold its term.
-                holders = items.first[term + 1] - items.first[term]
+                holders = held[here]
                 entry = np.repeat(np.arange(len(term)), holders)
                 place = np.arange(len(entry)) - np.repeat(np.cumsum(holders) - holders, holders) + items.first[term][entry]
-                scores = np.zeros((batch.num_rows, number_of_items), np.int64)
-                np.add.at(scores, (row[entry], items.item[place]), value[entry] * items.times[place])
+                scores = np.zeros((end - start, number_of_items), np.int64)
+                np.add.at(scores, (row[here][entry] - start, items.item[place]), value[entry] * items.times[place])
                 at, item = np.nonzero(scores >= least)
-                found = batch.take(pa.array(at)).append_column("item", pa.array(item.astype(np.int32)))
-                found = pa.Table.from_batches([found.append_column("score", pa.array(scores[at, item]))])
+                found = pa.table({
+                    "item": pa.array(item.astype(np.int32)),
+                    "score": pa.array(scores[at, item]),
+                    "first_id": whole.column("first_id").take(pa.array(at + start)),
+                    "class": pa.array(at + start + before),
+                })
                 best = found if best is None else pa.concat_tables([best, found])
                 if len(best) > _PENDING or start == 0:
                     best = _best(best)
@@ -154,8 +182,15 @@ def _scores(shared: object) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
                     last = np.cumsum(size) - 1
                     full = size == RESULTS
                     least[items_full[full]] = best["score"].to_numpy()[last[full]]
-        if best is not None:
-            yield from _best(best).select(["item", "score", "first_id", "m", "bag"]).to_batches()
+            best = _best(best)
+            used, place = np.unique(best["class"].to_numpy(), return_inverse=True)
+            classes = classes.take(pa.array(used)).combine_chunks()
+            best = best.set_column(3, "class", pa.array(place))
+        for start in range(0, len(best) if best else 0, _ROWS_AT_ONCE):
+            part = best.slice(start, _ROWS_AT_ONCE).combine_chunks()
+            rows = classes.take(part["class"])
+            whole = pa.table([part["item"], part["score"], part["first_id"], rows["m"], rows["bag"]], ["item", "score", "first_id", "m", "bag"])
+            yield from whole.combine_chunks().to_batches()
 
     return scored
 

@@ -6,10 +6,13 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import Row
 
 from ledgerline.llm import lexical_search, simhash_groups, spelling_variants
 
@@ -120,6 +123,31 @@ def test_search_of_empty_tables(spark, make_documents):
     assert lexical_search.search(make_documents([(None, "word")]), items).count() == 0
 
 
+@pytest.fixture
+def arrow_pool():
+    """Counts Arrow's memory during a test; outlives all that the test allocates."""
+    usual = pa.default_memory_pool()
+    pool = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(pool)
+    yield pool
+    pa.set_memory_pool(usual)
+
+
+def test_scoring_keeps_one_copy_of_a_class_that_many_items_find(arrow_pool):
+    items = lexical_search.Items([Row(item_id=i, text=f"common word{i}") for i in range(400)])
+    bag = np.ones(401, lexical_search._BAG)
+    bag["term"] = np.arange(401)
+    lengths = list(range(100, 700))
+    columns = [pa.array(lengths), pa.array([bag.tobytes()] * len(lengths), pa.binary()), pa.array(range(len(lengths)))]
+    classes = pa.RecordBatch.from_arrays(columns, ["m", "bag", "first_id"])
+    score = lexical_search._scores(SimpleNamespace(value=(items, np.full(401, 1_000))))
+    found = pa.Table.from_batches(score([classes.slice(0, 300), classes.slice(300)])).to_pylist()
+    assert {(row["item"], row["first_id"]) for row in found} == {(item, i) for item in range(400) for i in range(20)}
+    assert all(row["m"] == 100 + row["first_id"] and row["bag"] == bag.tobytes() for row in found)
+    # 240,000 matches of bags of 3 KB.
+    assert arrow_pool.max_memory() < 60_000_000
+
+
 def one_edit(a, b):
     if abs(len(a) - len(b)) > 1 or a == b:
         return False
