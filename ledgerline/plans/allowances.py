@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import from_cents, month_start, to_cents, utc_date
+from ledgerline.operators.spreading import partitions_for
 from ledgerline.plans.dimensions import dim_plans, dim_users
 from ledgerline.schemas import FEEDS
 
@@ -25,6 +26,7 @@ RESOURCES: dict[str, tuple[str, str, str | None]] = {
     "internet": ("megabytes", "mb_included", "mb_used"),
 }
 ARRIVAL_KEYS = ["user_id", "month_year", "resource"]
+DAY_KEYS = [*ARRIVAL_KEYS, "day"]
 ARRIVALS_DDL = "user_id bigint, resource string, loaded_at timestamp, amount bigint"
 ALERTS_DDL = "user_id bigint, resource string, allowance int, used decimal(14,2), exceeded_at timestamp"
 
@@ -46,9 +48,15 @@ def usage_arrivals(feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(of, feeds))
 
 
-def by_arrival(arrivals: DataFrame) -> DataFrame:
-    """Amounts that arrived at the same time, added up."""
-    return arrivals.groupBy(*ARRIVAL_KEYS, "loaded_at").agg(F.sum("amount").alias("amount"))
+def by_arrival(arrivals: DataFrame, partitions: int) -> DataFrame:
+    """Amounts that arrived at the same time, added up, with the ``day`` of arrival.
+    All that arrived on a day for a user's month and resource is in one partition."""
+    return (
+        arrivals.withColumn("day", utc_date("loaded_at"))
+        .repartition(partitions, *DAY_KEYS)
+        .groupBy(*DAY_KEYS, "loaded_at")
+        .agg(F.sum("amount").alias("amount"))
+    )
 
 
 def user_allowances(users: DataFrame, plans: DataFrame) -> DataFrame:
@@ -66,28 +74,24 @@ def allowance_alerts(arrivals: DataFrame, allowances: DataFrame) -> DataFrame:
 
     The result depends on the rows alone, not on how they are divided or ordered.
     """
-    day = [*ARRIVAL_KEYS, "day"]
-    running = F.sum("amount").over(Window.partitionBy(*day).orderBy("loaded_at"))
-    moments = (
-        by_arrival(arrivals)
-        .join(allowances, ["user_id", "resource"])
-        .withColumn("day", utc_date("loaded_at"))
-        .withColumn("running", running)
-    )
+    partitions = partitions_for(arrivals)
+    running = F.sum("amount").over(Window.partitionBy(*DAY_KEYS).orderBy("loaded_at"))
+    moments = by_arrival(arrivals, partitions).withColumn("running", running)
+    days = moments.groupBy(*DAY_KEYS).agg(F.sum("amount").alias("total"), F.max("running").alias("highest"))
     earlier = Window.partitionBy(*ARRIVAL_KEYS).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     passed = (
-        moments.groupBy(*day, "allowance")
-        .agg(F.sum("amount").alias("total"), F.max("running").alias("highest"))
+        days.repartition(partitions, "user_id", "resource")
+        .join(allowances, ["user_id", "resource"])
         .withColumn("before", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
         .where("before + highest > 100L * allowance")
-        .groupBy(*ARRIVAL_KEYS)
+        .groupBy(*ARRIVAL_KEYS, "allowance")
         .agg(F.min(F.struct("day", "before")).alias("first"))
-        .select(*ARRIVAL_KEYS, "first.day", "first.before")
+        .select(*ARRIVAL_KEYS, "allowance", "first.day", "first.before")
     )
     return (
-        moments.join(passed, day)
+        moments.join(passed, DAY_KEYS)
         .where("before + running > 100L * allowance")
-        .groupBy(*ARRIVAL_KEYS, "allowance")
+        .groupBy(*DAY_KEYS, "allowance")
         .agg(F.min(F.struct("loaded_at", (F.col("before") + F.col("running")).alias("used"))).alias("first"))
         .select(*ARRIVAL_KEYS, "allowance", from_cents("first.used", 14).alias("used"), F.col("first.loaded_at").alias("exceeded_at"))
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.spreading import partitions_for
 from ledgerline.plans import allowances
 from ledgerline.plans.incremental import _materialise, _month_in
 from ledgerline.plans.publish import empty_months
@@ -24,13 +25,14 @@ ALERTS = "gold.allowance_alerts"
 
 def _take_in(warehouse: Warehouse, limits: DataFrame, batch: DataFrame, number: int) -> None:
     spark = batch.sparkSession
-    arrived = _materialise(allowances.by_arrival(batch))
+    partitions = partitions_for(batch)
+    arrived = _materialise(allowances.by_arrival(batch, partitions).drop("day"))
     months = [row.month_year for row in arrived.select("month_year").distinct().collect()]
     if not months:
         return
     (
         arrived.withColumn("batch", F.lit(number))
-        .hint("rebalance", "month_year")
+        .repartitionByRange(partitions, "month_year", "loaded_at")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month_year", "batch")

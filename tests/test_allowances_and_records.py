@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from support import as_multiset, assert_same_rows, duck, tables_dir
 
 from ledgerline import jobs
+from ledgerline.operators import spreading
 from ledgerline.plans import allowances, erasure, history_billing, subscriber_records
 from ledgerline.sources.parquet import load_tables
 from ledgerline.sources.warehouse import Warehouse
@@ -50,6 +51,18 @@ def test_a_total_that_falls_keeps_its_alert(spark):
     assert allowances.allowance_alerts(arrivals, limits).count() == 0
 
 
+def test_alerts_of_more_arrivals_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_PARTITION", 10)
+    arrivals = spark.range(370).selectExpr(
+        "id % 7 AS user_id", "DATE'2025-01-01' AS month_year", "'minutes' AS resource",
+        "timestamp_seconds(1735700000 + 9000 * id) AS loaded_at", "100L AS amount",
+    )
+    limits = spark.createDataFrame([(user, "minutes", 20) for user in range(7)], "user_id bigint, resource string, allowance int")
+    alerts_found = allowances.allowance_alerts(arrivals, limits)
+    assert "37), REPARTITION_BY_NUM" in alerts_found._jdf.queryExecution().executedPlan().toString()
+    assert {(row.user_id, row.used) for row in alerts_found.collect()} == {(user, 21) for user in range(7)}
+
+
 def test_usage_on_the_plan_of_the_day_equals_a_lookup_per_call(spark):
     for name in ("odd", "sf0.001"):
         folder = tables_dir(name)
